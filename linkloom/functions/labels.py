@@ -5,6 +5,7 @@ token of an entity, which keeps neighbouring entities of one class apart.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,34 +25,30 @@ def _labelled(token: Column, label: Column, begins: Column) -> Column:
     return F.struct(token.alias("token"), label.alias("label"), begins.alias("begins"))
 
 
-def sentence_labels(sentence: Column, classes: Sequence[str]) -> Column:
-    """The labelled tokens of a tagged sentence. Braces around entities are dropped."""
+def _unescaped(token: Column, word: Column) -> Column:
+    return F.when(word.startswith("-"), recode(token, PARENTHESIS_NAMES, token)).otherwise(token)
 
-    def split_suffix(word: Column) -> Column:
-        suffix = F.substring_index(word, "_", -1)
-        stem_length = F.length(word) - F.length(suffix) - 1
-        is_entity = word.contains("_") & suffix.isin(*labels_of(classes)) & (stem_length > 0)
-        entity = F.struct(F.left(word, stem_length).alias("token"), suffix.alias("label"))
-        return F.when(is_entity, entity).otherwise(F.struct(word.alias("token"), F.lit(None).alias("label")))
 
-    def resolve_braces(words: Column) -> Column:
-        def is_entity(index: Column) -> Column:
-            return F.get(words, index)["label"].isNotNull()
+def sentence_labels(sentence: Column, classes: Sequence[str]) -> Column:
+    """The labelled tokens of a tagged sentence. Braces around entities are dropped."""
+    suffixes = [f"_{label}" for label in labels_of(classes)]
 
-        def is_brace(index: Column, brace: str) -> Column:
-            return F.get(words, index)["token"].eqNullSafe(brace) & ~is_entity(index)
+    def label_of(word: Column) -> Column:
+        return F.coalesce(*(F.when(word.endswith(suffix) & (word != suffix), suffix[1:]) for suffix in suffixes))
 
+    def resolve_braces(words: Column, labels: Column) -> Column:
         def resolve(word: Column, index: Column) -> Column:
-            opens = is_brace(index, "{") & is_entity(index + 1)
-            closes = is_brace(index, "}") & is_entity(index - 1)
-            token = recode(word["token"], PARENTHESIS_NAMES, word["token"])
-            begins = is_entity(index) & is_brace(index - 1, "{")
-            label = F.coalesce(word["label"], F.lit(OUTSIDE))
-            return F.when(~(opens | closes), _labelled(token, label, begins))
+            label = labels[index]
+            stem = F.left(word, F.length(word) - F.length(label) - 1)
+            opens = (word == "{") & F.get(labels, index + 1).isNotNull()
+            closes = (word == "}") & F.get(labels, index - 1).isNotNull()
+            inside = _labelled(_unescaped(stem, word), label, F.get(words, index - 1).eqNullSafe("{"))
+            outside = _labelled(_unescaped(word, word), F.lit(OUTSIDE), F.lit(False))
+            return F.when(label.isNotNull(), inside).when(~(opens | closes), outside)
 
         return F.array_compact(F.transform(words, resolve))
 
-    return let(F.transform(F.split(sentence, " "), split_suffix), resolve_braces)
+    return let(F.split(sentence, " "), lambda words: let(F.transform(words, label_of), partial(resolve_braces, words)))
 
 
 def gold_labels(markup: Column) -> Column:

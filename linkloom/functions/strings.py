@@ -42,7 +42,7 @@ def replace_literals(text: Column, replacements: Mapping[str, str]) -> Column:
 def recode(value: Column, mapping: Mapping[str, str], default: Column) -> Column:
     """Look a whole value up in a small mapping."""
     table = F.create_map(*(F.lit(item) for pair in mapping.items() for item in pair))
-    return F.coalesce(F.try_element_at(table, value), default)
+    return F.coalesce(table[value], default)
 
 
 def interleave(gaps: Column, fillers: Column) -> Column:

@@ -45,7 +45,8 @@ def annotate(articles: DataFrame, winners: DataFrame, pool_by_iri: bool = True)
     ``(iri, cls)`` per entity. An article is kept if it has a typed link or, with ``pool_by_iri``,
     if any article with its IRI has one.
     """
-    classed = link_classes(articles, winners)
+    # The last join implies this filter for one use of the table; stating it lets both share one shuffle.
+    classed = link_classes(articles.where(F.col("article_id").isNotNull()), winners)
     kept = classed.where(F.exists("classes", F.isnotnull))
     if pool_by_iri:
         kept = lookup(classed, kept.select("iri").distinct(), "iri", "left_semi")

@@ -9,6 +9,9 @@ from linkloom.functions.triples import class_name, in_ontology, wanted_class
 from linkloom.operators.columns import with_computed
 from linkloom.operators.joins import lookup
 
+# The classes of an entity are the bits of one number.
+MAX_CLASSES = 63
+
 
 def class_inventory(types: DataFrame) -> DataFrame:
     """Every class of the type triples with its numbers of lines and of distinct instances."""
@@ -45,7 +48,7 @@ def class_bits(direct: DataFrame, redirects: DataFrame, classes: Sequence[str])
     Classes are folded before the join, so repeated type and redirect lines don't multiply each other.
     """
     bit = F.coalesce(*(F.when(F.col("cls") == name, 1 << rank) for rank, name in enumerate(classes)))
-    own = direct.groupBy("iri").agg(F.bit_or(bit.cast("long")).alias("bits")).where(F.col("iri").isNotNull())
+    own = direct.groupBy("iri").agg(F.bit_or(bit.cast("long")).alias("bits"))
     inherited = lookup(redirects, own.withColumnRenamed("iri", "target"), "target").select("source", "bits")
     return own.union(inherited).groupBy("iri").agg(F.bit_or("bits").alias("bits"))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.joins import lookup
-from linkloom.storage.scratch import RollingTable, materialize
+from linkloom.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour that comes first in a pseudo-random order. That shrinks the graph by a constant factor,
     so even a long chain takes few iterations and their total work is linear in the edges.
     """
-    graph = RollingTable(_simple(edges))
-    merges = []
-    while not merges or not graph.rows.isEmpty():
-        merges.append(materialize(_representatives(graph.rows)))
-        graph.advance(_simple(_renamed(_renamed(graph.rows, "source", merges[-1]), "target", merges[-1])))
+    graph, merges = materialize(_simple(edges)), []
+    while not merges or not graph.isEmpty():
+        merges.append(_representatives(graph))
+        graph = materialize(_simple(_renamed(_renamed(graph, "source", merges[-1]), "target", merges[-1])))
     components = merges.pop()
     while merges:
         components = _renamed(merges.pop(), "component", components)

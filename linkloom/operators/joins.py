@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _HASH, _SALT = "_key_hash", "_salt"
 _HOT_SHARE = 0.005
+_SALTS_PER_PARTITION = 4
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,10 +39,13 @@ def _splits_hot_partitions(spark: SparkSession) -> bool:
 
 
 def _salt_hot_keys(rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key's rows by the partition they come from, and copy its table rows to every salt."""
-    salts = shuffle_width(rows.sparkSession)
+    """Spread each hot key's rows over all salts, and copy its table rows to every salt.
+
+    A row's salt depends on its content and its partition, so a task that is run again gives the same.
+    """
+    salts = _SALTS_PER_PARTITION * shuffle_width(rows.sparkSession)
     is_hot = F.col(_HASH).isin(rows.freqItems([_HASH], _HOT_SHARE).first()[0])
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)).otherwise(0)
     all_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return rows.withColumn(_SALT, own_salt), table.withColumn(_SALT, F.explode(all_salts))
 

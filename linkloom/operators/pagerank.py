@@ -1,4 +1,14 @@
-"""PageRank over the page link graph."""
+"""PageRank over the page link graph.
+
+IRIs are replaced by numbers, and each node's targets are packed into chunks that stay where they are for
+all iterations. Only scores and partial sums are shuffled, and a page with a huge number of links is
+spread over as many tasks as it has chunks.
+
+Dead ends share their score among all nodes. So that no iteration has to stop for a global sum, an extra
+node, the pool, links to every node and is credited with a copy of whatever the dead ends receive.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,58 +16,69 @@ from pyspark.sql import functions as F
 from linkloom.operators.joins import lookup, shuffle_width
 from linkloom.storage.scratch import RollingTable, materialize
 
+_POOL = -1
+_ITERATIONS_PER_SAVE = 4
+
 
 def pagerank(
     links: DataFrame, iterations: int = 20, damping: float = 0.85, chunk_size: int = 4096
 ) -> DataFrame:
     """``(iri, score)`` for every end of a ``(source, target)`` link; the scores average 1.
 
-    Repeated links count once and self-links not at all. A node without outgoing links shares its
-    score among all nodes.
-
-    IRIs are replaced by numbers, and each node's targets are packed into chunks of about ``chunk_size``
-    that stay where they are for all iterations. Only scores and partial sums are shuffled, and a page
-    with a huge number of links is spread over as many tasks as it has chunks.
+    Repeated links count once and self-links not at all.
     """
     edges = materialize(links.select("source", "target").where(F.col("source") != F.col("target")).distinct())
-    ends = edges.select("source", F.lit(1)).union(edges.select("target", F.lit(0))).toDF("iri", "degree")
-    degrees = ends.groupBy("iri").agg(F.sum("degree").alias("degree"))
-    nodes = materialize(degrees.withColumn("node", F.monotonically_increasing_id()))
-    n_chunks = F.ceil(F.col("degree") / chunk_size)
-    chunks = _target_chunks(edges, nodes, n_chunks).persist()
+    nodes = materialize(_numbered_nodes(edges, chunk_size))
+    n_nodes = nodes.count()
+    pool = _node(F.lit(_POOL), F.lit(math.ceil(n_nodes / chunk_size)))
+    chunks = _target_chunks(edges, nodes, pool, n_nodes).persist()
+    share = damping * F.col("score") / F.col("degree") + F.when(F.col("id") == _POOL, 1 - damping).otherwise(0)
+    each_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
     try:
-        scores = RollingTable(nodes.select("node", "degree", F.lit(1.0).alias("score")))
-        for _ in range(iterations):
-            scores.advance(_next_scores(scores.rows, chunks, n_chunks, damping))
+        # The pool hands out the starting scores, which also credits it with those of the dead ends.
+        saved = RollingTable(_received(chunks.where(F.col("id") == _POOL), F.lit(1.0)))
+        scores = saved.rows
+        for iteration in range(1, iterations + 1):
+            copies = scores.where("n_chunks > 0").withColumn("chunk", each_chunk)
+            scores = _received(chunks.join(copies.hint("merge"), ["id", "chunk"]), share)
+            if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
+                saved.advance(scores)
+                scores = saved.rows
     finally:
         chunks.unpersist()
-    return nodes.join(scores.rows, "node").select("iri", "score")
+    return nodes.select("iri", "node.id").join(scores, "id").select("iri", "score")
+
 
+def _node(number: Column, n_chunks: Column) -> Column:
+    """A node's number, with the count of chunks that its score has to be sent to."""
+    return F.struct(number.cast("long").alias("id"), n_chunks.cast("int").alias("n_chunks"))
 
-def _target_chunks(edges: DataFrame, nodes: DataFrame, n_chunks: Column) -> DataFrame:
-    numbered = lookup(edges, nodes.select("iri", "node").toDF("target", "receiver"), "target")
-    numbered = lookup(numbered, nodes.withColumnRenamed("iri", "source"), "source")
+
+def _numbered_nodes(edges: DataFrame, chunk_size: int) -> DataFrame:
+    ends = edges.select("source", F.lit(1)).union(edges.select("target", F.lit(0))).toDF("iri", "degree")
+    node = _node(F.monotonically_increasing_id(), F.ceil(F.col("degree") / chunk_size))
+    return ends.groupBy("iri").agg(F.sum("degree").alias("degree")).withColumn("node", node)
+
+
+def _target_chunks(edges: DataFrame, nodes: DataFrame, pool: Column, n_nodes: int) -> DataFrame:
+    """``(id, chunk, degree, receivers, n_dead_ends)``, partitioned and sorted for the join with the scores."""
+    receivers = nodes.select("iri", "node", F.col("degree") == 0).toDF("target", "receiver", "is_dead_end")
+    numbered = lookup(lookup(edges, receivers, "target"), nodes.withColumnRenamed("iri", "source"), "source")
+    from_pool = receivers.withColumns({"node": pool, "degree": F.lit(n_nodes)})
     return (
-        numbered.select("node", F.pmod(F.xxhash64("receiver"), n_chunks).alias("chunk"), "receiver")
-        .repartition(shuffle_width(edges.sparkSession), "node", "chunk")
-        .groupBy("node", "chunk")
-        .agg(F.collect_list("receiver").alias("receivers"))
-        .sortWithinPartitions("node", "chunk")
+        numbered.drop("source")
+        .unionByName(from_pool)
+        .withColumns({"id": F.col("node.id"), "chunk": F.pmod(F.hash("receiver.id"), F.col("node.n_chunks"))})
+        .repartition(shuffle_width(edges.sparkSession), "id", "chunk")
+        .groupBy("id", "chunk", "degree")
+        .agg(F.collect_list("receiver").alias("receivers"), F.count_if("is_dead_end").alias("n_dead_ends"))
+        .withColumn("receivers", F.concat("receivers", F.array(pool)))
+        .sortWithinPartitions("id", "chunk")
     )
 
 
-def _next_scores(scores: DataFrame, chunks: DataFrame, n_chunks: Column, damping: float) -> DataFrame:
-    degree, score = F.col("degree"), F.col("score")
-    shares = scores.where(degree > 0).select(
-        "node", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("chunk"), (score / degree).alias("share")
-    )
-    passed = chunks.join(shares, ["node", "chunk"]).select(F.explode("receivers").alias("node"), "share")
-    from_dead_ends = scores.select(F.avg(F.when(degree == 0, score).otherwise(0.0))).scalar()
-    received = (
-        passed.unionByName(scores.select("node", "degree", F.lit(0.0).alias("share")), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("degree").alias("degree"), F.sum("share").alias("share"))
-    )
-    return received.select(
-        "node", "degree", (1 - damping + damping * (F.col("share") + from_dead_ends)).alias("score")
-    )
+def _received(chunks: DataFrame, share: Column) -> DataFrame:
+    """``(id, n_chunks, score)`` when each chunk passes ``share`` to each of its receivers."""
+    passed = chunks.select(share.alias("share"), "n_dead_ends", F.inline("receivers"))
+    copies = F.when(F.col("id") == _POOL, F.col("n_dead_ends")).otherwise(1)
+    return passed.groupBy("id", "n_chunks").agg(F.sum(copies * F.col("share")).alias("score"))

@@ -13,6 +13,7 @@ from linkloom.functions.full_markup import full_grammar
 from linkloom.functions.markup import basic_grammar
 from linkloom.functions.sentences import SentenceRules
 from linkloom.functions.treebank import TreebankRules
+from linkloom.operators.classes import MAX_CLASSES
 from linkloom.operators.triples import require_well_formed
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.plans.inputs import InputFiles
@@ -72,6 +73,8 @@ class CorpusJob:
     def __post_init__(self) -> None:
         if not isinstance(self.filter_pages, bool):
             raise ValueError(f"the page filter flag must be true or false, not {self.filter_pages!r}")
+        if not 0 < len(set(self.classes)) <= MAX_CLASSES:
+            raise ValueError(f"there must be between 1 and {MAX_CLASSES} classes")
         for option, choices in (("sentences", SENTENCE_CHOICES), ("grammar", GRAMMARS), ("tokeniser", TOKENISERS)):
             if getattr(self, option) not in choices:
                 raise ValueError(f"{option} must be one of {tuple(choices)}, not {getattr(self, option)!r}")

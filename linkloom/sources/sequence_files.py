@@ -23,6 +23,9 @@ def read_articles(spark: SparkSession, folder: Folder | str) -> DataFrame:
 def write_articles(articles: DataFrame, folder: Folder | str) -> None:
     """Write ``(title, body)`` to a new folder. The format has no nulls, so rows with one are left out."""
     pairs = articles.select("title", "body").dropna().rdd.map(tuple)
+    if pairs.getNumPartitions() == 0:
+        # A folder without any part file could not be read back.
+        pairs = pairs.context.parallelize([], 1)
     Folder(articles.sparkSession, folder).publish(
         lambda path: pairs.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, _TEXT, _TEXT)
     )

@@ -11,7 +11,6 @@ from linkloom.storage.files import Folder
 from linkloom.storage.outputs import read_subfolders
 
 _BASE = "base"
-_MIN_BATCHES_TO_COMPACT = 16
 
 
 class KeyedTable:
@@ -22,10 +21,11 @@ class KeyedTable:
     rows. There must be one writer at a time.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str]):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], batches_per_compaction: int = 16):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
+        self.batches_per_compaction = batches_per_compaction
         self._fields = StructType.fromDDL(schema).fields
 
     def exists(self) -> bool:
@@ -70,7 +70,7 @@ class KeyedTable:
         self._publish(changes.withColumn("_version", F.lit(self._next_version())), f"batch-{batch}")
         base, batches = self._live_versions()
         # Waiting until the batches outweigh the full copy keeps the rewritten bytes within twice those written.
-        if len(batches) >= _MIN_BATCHES_TO_COMPACT and self._size(batches) > self._size(base):
+        if len(batches) >= self.batches_per_compaction and self._size(batches) > self._size(base):
             self.compact()
 
     def add(self, batch: str, counts: DataFrame) -> None:
