@@ -54,6 +54,7 @@ def corpus(spark: SparkSession, args: argparse.Namespace) -> None:
         strict=args.strict,
         grammar=args.grammar,
         tokeniser=args.tokeniser,
+        tag_repeats=args.tag_repeats,
         work=args.work,
     )
     result = job.run(spark)
@@ -113,6 +114,7 @@ def _add_corpus_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on a malformed triple line")
     parser.add_argument("--grammar", choices=GRAMMARS, default="basic")
     parser.add_argument("--tokeniser", choices=TOKENISERS, default="simple")
+    parser.add_argument("--tag-repeats", action="store_true", help="also tag bare repeats of linked names")
     parser.add_argument("--work", help="where restartable stages are kept; by default spark.checkpoint.dir")
 
 

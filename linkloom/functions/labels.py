@@ -34,7 +34,8 @@ def sentence_labels(sentence: Column, classes: Sequence[str]) -> Column:
     suffixes = [f"_{label}" for label in labels_of(classes)]
 
     def label_of(word: Column) -> Column:
-        return F.coalesce(*(F.when(word.endswith(suffix) & (word != suffix), suffix[1:]) for suffix in suffixes))
+        named = (F.when(word.endswith(suffix) & (word != suffix), suffix[1:]) for suffix in suffixes)
+        return F.when(word.contains("_"), F.coalesce(*named))
 
     def resolve_braces(words: Column, labels: Column) -> Column:
         def resolve(word: Column, index: Column) -> Column:
@@ -73,6 +74,20 @@ def gold_labels(markup: Column) -> Column:
     return F.flatten(F.zip_with(gaps, entities, gap_then_entity))
 
 
+def entity_names(tokens: Column) -> Column:
+    """The entities among labelled tokens, as an array of ``(label, name)`` with spaces between the tokens."""
+
+    def piece(item: Column) -> Column:
+        return F.concat(F.when(item["begins"], F.format_string("\n%s\t", item["label"])).otherwise(" "), item["token"])
+
+    def parts(line: Column) -> Column:
+        label, name = F.substring_index(line, "\t", 1), F.substring_index(line, "\t", -1)
+        return F.struct(label.alias("label"), name.alias("name"))
+
+    lines = F.array_join(F.transform(F.filter(tokens, lambda item: item["label"] != OUTSIDE), piece), "")
+    return F.transform(find_all(lines, r"\n([^\n]*)", 1), parts)
+
+
 def column_block(tokens: Column, iob: bool = False) -> Column:
     """One ``token<TAB>label`` line per token. With ``iob``, entity labels get a ``B-`` or ``I-`` prefix."""
 

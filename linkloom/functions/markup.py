@@ -4,6 +4,8 @@ The conversion is a sequence of steps, each one pass over the text from left to
 nested or never closed is left as it is; ``full_markup`` has the steps that resolve it.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -92,6 +94,7 @@ EXTERNAL_LINKS = substitution(r"\[https?://[^\[\]\n ]*+(?: ([^\[\]\n]*+))?\]", "
 INLINE = (TAGS, substitution("''+", " ", needs="''"), _plain_spaces, EXTERNAL_LINKS)
 
 
+@cache
 def basic_grammar(edition: Edition) -> tuple[TextStep, ...]:
     """All steps of the conversion, in order."""
     layout = (*BLOCKS, *IMAGES, *TEMPLATES, *HEADINGS_AND_LISTS, *TABLES, *INLINE)

@@ -1,6 +1,6 @@
 """Cutting tagged text into tokenised sentences."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,14 +11,19 @@ from linkloom.functions.strings import any_of, find_all, let, recode
 from linkloom.functions.tokens import BRACKET_NAMES, TOKEN
 
 
+@dataclass(frozen=True)
 class SentenceRules:
     """The default conventions: a sentence ends at every ``.``, ``!`` or ``?`` that a space follows.
 
     Subclass it to plug in another splitter or tokeniser, as ``treebank.TreebankRules`` does.
     """
 
-    def __init__(self, classes: Sequence[str] = ENTITY_CLASSES):
-        self.suffix = "_" + any_of(labels_of(classes))
+    classes: tuple[str, ...] = ENTITY_CLASSES
+
+    @property
+    def suffix(self) -> str:
+        """A pattern for the label suffix of a tagged token."""
+        return "_" + any_of(labels_of(self.classes))
 
     def tag(self, typed_text: Column) -> Column:
         """Tokenise the typed links of a text and give each of their tokens its label as a suffix."""

@@ -28,9 +28,12 @@ def is_triple(line: Column, fields: Column) -> Column:
     return (F.size(fields) == _FIELDS_PER_TRIPLE) & ~F.substring(line, 1, 1).isin(*_WHITE_SPACE)
 
 
-def strip_brackets(term: Column) -> Column:
-    """Remove every angle bracket, wherever it stands."""
-    return replace_literals(term, {"<": "", ">": ""})
+def term_of(fields: Column, index: int) -> Column:
+    """One of the fields without any angle brackets, wherever they stand.
+
+    A missing field is empty and not null, which spares joins the null checks that would compute it twice.
+    """
+    return replace_literals(F.coalesce(F.get(fields, index), F.lit("")), {"<": "", ">": ""})
 
 
 def in_ontology(class_iri: Column) -> Column:

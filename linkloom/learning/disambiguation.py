@@ -67,30 +67,33 @@ def _form_summaries(usage: DataFrame) -> DataFrame:
 
 
 def _cues(links: DataFrame) -> DataFrame:
-    """One row per link and ``cue``."""
+    """One row per link and ``cue``, the hash of its article's IRI or of an entity linked nearby."""
     nearby = Window.partitionBy("article_id").orderBy("link_no").rowsBetween(-_REACH, _REACH)
-    cues = F.array_union(F.collect_list("entity").over(nearby), F.array("iri"))
-    return links.withColumn("cue", cues).withColumn("cue", F.explode("cue"))
+    entity_hash = F.when(F.col("entity").isNotNull(), F.xxhash64("entity"))
+    hashed = links.withColumns({"entity_hash": entity_hash, "page_hash": F.xxhash64("iri")})
+    cues = F.array_union(F.collect_list("entity_hash").over(nearby), F.array("page_hash"))
+    return hashed.withColumn("cue", cues).withColumn("cue", F.explode("cue"))
 
 
 def _cue_votes(training: DataFrame, usage: DataFrame, forms: DataFrame) -> DataFrame:
     """``(form, cue, entity, n, vote)``: the candidate that the cue favours, its uses, and the vote's weight."""
-    cued = _cues(training).where((F.col("cue") != F.col("entity")) | (F.col("cue") == F.col("iri")))
-    together = materialize(cued.groupBy("entity", "cue").agg(F.count("*").alias("n_together")))
+    cue = F.col("cue")
+    cued = _cues(training).where((cue != F.col("entity_hash")) | (cue == F.col("page_hash")))
+    together = materialize(cued.groupBy("entity_hash", "cue").agg(F.count("*").alias("n_together")))
     total = together.select(F.sum("n_together")).scalar()
     pairs = together
-    for side in ("entity", "cue"):
-        pairs = lookup(pairs, together.groupBy(side).agg(F.sum("n_together").alias(f"n_{side}")), side)
+    for side, count in (("entity_hash", "n_entity"), ("cue", "n_cue")):
+        pairs = lookup(pairs, together.groupBy(side).agg(F.sum("n_together").alias(count)), side)
     lift = F.col("n_together") / F.col("n_entity") * total / F.col("n_cue")
-    evidence = pairs.select("entity", "cue", lift.alias("lift")).where(F.col("lift") >= _MIN_LIFT)
+    evidence = pairs.select("entity_hash", "cue", lift.alias("lift")).where(F.col("lift") >= _MIN_LIFT)
 
     candidates = lookup(usage.where("is_example"), forms.where(F.col("n_candidates") > 1), "form", "left_semi")
     candidates = lookup(candidates, usage.groupBy("entity").agg(F.sum("n").alias("n_all")), "entity")
     usual_names = candidates.where(F.col("n") >= _MIN_NAME_SHARE * F.col("n_all"))
     best = F.max(F.struct((F.col("n") * F.col("lift")).alias("vote"), "entity", "n"))
     return (
-        lookup(evidence, usual_names, "entity")
-        .groupBy("form", "cue")
+        lookup(evidence, usual_names.withColumn("entity_hash", F.xxhash64("entity")), "entity_hash")
+        .groupBy("cue", "form")
         .agg(best.alias("best"))
         .select("form", "cue", "best.*")
     )

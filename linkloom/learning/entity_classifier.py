@@ -1,7 +1,5 @@
 """Proposing a class for an article from its title and text."""
 
-from collections.abc import Sequence
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
@@ -70,18 +68,19 @@ def _pipeline() -> Pipeline:
     )
 
 
-def predict_classes(articles: DataFrame, labels: DataFrame, classes: Sequence[str], edition: Edition) -> DataFrame:
+def predict_classes(articles: DataFrame, labels: DataFrame, edition: Edition) -> DataFrame:
     """``(iri, label, held_out, predicted)`` for each IRI of articles that are cut at their links.
 
     A naive Bayes model is trained on the labelled articles that are not held out.
     """
-    names = F.lit([*classes, OTHER])
     label = F.col("label")
     examples = _article_terms(articles, edition).join(labels, "iri", "left")
     examples = materialize(examples.withColumn("held_out", label.isNotNull() & is_held_out(F.col("iri"))))
     training = examples.where(label.isNotNull() & ~F.col("held_out"))
-    if training.isEmpty():
+    class_names = sorted(training.agg(F.collect_set(label)).first()[0])
+    if not class_names:
         return examples.select("iri", "label", "held_out", F.lit(OTHER).alias("predicted"))
+    names = F.lit(class_names)
     model = _pipeline().fit(training.withColumn("label_no", F.array_position(names, label) - 1))
     predicted = F.get(names, F.col("prediction").cast("int"))
     return model.transform(examples).select("iri", "label", "held_out", predicted.alias("predicted"))

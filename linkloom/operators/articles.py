@@ -10,7 +10,7 @@ from linkloom.functions.links import link_gaps, marked_links
 from linkloom.functions.markup import basic_grammar
 from linkloom.functions.strings import TextStep, interleave
 from linkloom.functions.titles import starts_as_redirect, title_iri
-from linkloom.operators.columns import numbered, rewrite_text, with_computed
+from linkloom.operators.columns import applied, numbered, rewrite_text, with_computed
 
 Grammar = Callable[[Edition], Iterable[TextStep]]
 ArticleStep = Callable[[Column, Column], tuple[Column, Column]]
@@ -22,7 +22,7 @@ def is_content(edition: Edition) -> Column:
 
 
 def with_iri(articles: DataFrame, edition: Edition) -> DataFrame:
-    return with_computed(articles, "iri", title_iri(F.col("title"), edition))
+    return with_computed(articles, "iri", applied(articles, title_iri, "title", edition))
 
 
 def content_articles(articles: DataFrame, edition: Edition) -> DataFrame:
@@ -46,8 +46,8 @@ def cut_at_links(plain: DataFrame) -> DataFrame:
     Nothing is lost, and a step that needs only the link targets, or only the words, reads just that
     column of a stored table.
     """
-    text = F.col("text")
-    return plain.withColumns({"gaps": link_gaps(text), "links": marked_links(text)}).drop("text")
+    parts = {"gaps": applied(plain, link_gaps, "text"), "links": applied(plain, marked_links, "text")}
+    return plain.withColumns(parts).drop("text")
 
 
 def with_article_id(articles: DataFrame) -> DataFrame:

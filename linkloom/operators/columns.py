@@ -1,13 +1,27 @@
-"""Adding expensive columns without having Spark compute them twice."""
+"""Adding expensive columns without building or computing them twice."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
+from functools import lru_cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.strings import TextStep
 
 
+def applied(rows: DataFrame, function: Callable[..., Column], name: str, *arguments: Hashable) -> Column:
+    """``function(col(name), *arguments)``, built once per session.
+
+    A text expression takes hundreds of calls into the JVM to build, and a stream needs it for every batch.
+    """
+    return _built(rows.sparkSession, function, name, arguments)
+
+
+@lru_cache(maxsize=256)
+def _built(session: SparkSession, function: Callable[..., Column], name: str, arguments: tuple) -> Column:
+    return function(F.col(name), *arguments)
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters and joins on the column read it instead of recomputing it.
 
@@ -20,7 +34,7 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def rewrite_text(rows: DataFrame, name: str, steps: Iterable[TextStep]) -> DataFrame:
     """Pass a text column through the steps in order, each seeing the outcome of the last as a plain column."""
     for step in steps:
-        rows = rows.withColumn(name, step(F.col(name)))
+        rows = rows.withColumn(name, applied(rows, step, name))
     return with_computed(rows, name, F.col(name))
 
 

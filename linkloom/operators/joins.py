@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table, helpers + keys, how).drop(*helpers)
 
 
+def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps the rows that agree with a row of ``keys`` in all of its columns."""
+    return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -10,7 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.functions.tokens import tokens_of
+from linkloom.functions.labels import entity_names
+from linkloom.functions.strings import find_all, interleave
+from linkloom.functions.tokens import TOKEN, tokens_of
 from linkloom.operators.annotation import mentions, with_classes
 from linkloom.operators.articles import running_text
 from linkloom.operators.classes import strongest_class
@@ -97,16 +99,60 @@ def names_in_articles(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     )
 
 
-def bare_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """``(iri, name, cls, n_repeats)``: names that a stored article links in one place and not in others."""
+def _unlinked_words() -> Column:
+    # Plain text has no line feeds, so one in a link's place is a token that no match can cross.
+    return F.array_join("gaps", "\n")
+
+
+def _repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
     linked = with_classes(mentions(articles, "article_id").withColumnRenamed("form", "name"), winners)
     own_names = materialize(name_dictionary(linked, classes, scope=["article_id"]))
-    # Plain text has no line feeds, so one in a link's place is a token that no match can cross.
-    unlinked = tokens_of(F.array_join("gaps", "\n"))
-    documents = materialize(articles.select("article_id", unlinked.alias("tokens")))
-    matches = match_names(documents, own_names, "article_id")
+    documents = materialize(articles.select("article_id", tokens_of(_unlinked_words()).alias("tokens")))
+    return match_names(documents, own_names, "article_id")
+
+
+def bare_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """``(iri, name, cls, n_repeats)``: names that a stored article links in one place and not in others."""
     return (
-        matches.join(articles.select("article_id", "iri"), "article_id")
+        _repeats(articles, winners, classes)
+        .join(articles.select("article_id", "iri"), "article_id")
         .groupBy("iri", "name", "cls")
         .agg(F.count("*").alias("n_repeats"))
     )
+
+
+def type_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
+    """The stored articles with each of their ``bare_repeats`` written as a typed link inside the ``gaps``."""
+    pieces, repeats = F.col("pieces"), F.col("repeats")
+
+    def stretch(start: Column, end: Column) -> Column:
+        return F.array_join(F.slice(pieces, start, end - start), "")
+
+    def between(previous: Column, following: Column) -> Column:
+        return stretch(F.coalesce(previous["end"], F.lit(1)), F.coalesce(following["token_no"], F.size(pieces) + 1))
+
+    def typed(repeat: Column) -> Column:
+        link = F.format_string("<[$0|%s]>", repeat["cls"])
+        return F.regexp_replace(stretch(repeat["token_no"], repeat["end"]), F.lit("[^ ].*"), link)
+
+    span = F.struct("token_no", (F.col("token_no") + F.col("n_tokens")).alias("end"), "cls")
+    found = _repeats(articles, winners, classes).groupBy("article_id").agg(F.collect_list(span).alias("repeats"))
+    # Tokens with the spaces before them add up to the text, and are numbered like the tokens alone.
+    spaced = attach(articles, found, "article_id", "left").withColumns(
+        {"pieces": find_all(_unlinked_words(), rf" *(?:{TOKEN}|\z)"), "repeats": F.sort_array(repeats)}
+    )
+    text = interleave(F.zip_with(F.array_prepend(repeats, None), repeats, between), F.transform(repeats, typed))
+    gaps = F.when(repeats.isNull(), F.col("gaps")).otherwise(F.split(text, "\n"))
+    return spaced.withColumn("gaps", gaps).select(*articles.columns)
+
+
+def name_coverage(gold: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Per genre and label of labelled gold documents, how many entities the dictionary knows, and as what."""
+    entities = gold.select("genre", F.inline(entity_names(F.col("tokens")))).groupBy("genre", "label", "name").count()
+    agrees = F.upper("cls") == F.col("label")
+    outcomes = {"n_same_class": agrees, "n_other_class": ~agrees, "n_unknown": agrees.isNull()}
+    return (
+        lookup(entities, dictionary, "name", "left")
+        .groupBy("genre", "label")
+        .agg(*(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in outcomes.items()))
+    )

@@ -31,7 +31,12 @@ def pagerank(
     nodes = materialize(_numbered_nodes(edges, chunk_size))
     n_nodes = nodes.count()
     pool = _node(F.lit(_POOL), F.lit(math.ceil(n_nodes / chunk_size)))
-    chunks = _target_chunks(edges, nodes, pool, n_nodes).persist()
+    chunks = (
+        materialize(_target_chunks(edges, nodes, pool, n_nodes))
+        .repartition(shuffle_width(links.sparkSession), "id", "chunk")
+        .sortWithinPartitions("id", "chunk")
+        .persist()
+    )
     share = damping * F.col("score") / F.col("degree") + F.when(F.col("id") == _POOL, 1 - damping).otherwise(0)
     each_chunk = F.explode(F.sequence(F.lit(0), F.col("n_chunks") - 1))
     try:
@@ -40,7 +45,7 @@ def pagerank(
         scores = saved.rows
         for iteration in range(1, iterations + 1):
             copies = scores.where("n_chunks > 0").withColumn("chunk", each_chunk)
-            scores = _received(chunks.join(copies.hint("merge"), ["id", "chunk"]), share)
+            scores = _received(chunks.join(copies, ["id", "chunk"]), share)
             if iteration % _ITERATIONS_PER_SAVE == 0 or iteration == iterations:
                 saved.advance(scores)
                 scores = saved.rows
@@ -61,7 +66,7 @@ def _numbered_nodes(edges: DataFrame, chunk_size: int) -> DataFrame:
 
 
 def _target_chunks(edges: DataFrame, nodes: DataFrame, pool: Column, n_nodes: int) -> DataFrame:
-    """``(id, chunk, degree, receivers, n_dead_ends)``, partitioned and sorted for the join with the scores."""
+    """``(id, chunk, degree, receivers, n_dead_ends)``; the pool is the last receiver of every chunk."""
     receivers = nodes.select("iri", "node", F.col("degree") == 0).toDF("target", "receiver", "is_dead_end")
     numbered = lookup(lookup(edges, receivers, "target"), nodes.withColumnRenamed("iri", "source"), "source")
     from_pool = receivers.withColumns({"node": pool, "degree": F.lit(n_nodes)})
@@ -69,11 +74,9 @@ def _target_chunks(edges: DataFrame, nodes: DataFrame, pool: Column, n_nodes: in
         numbered.drop("source")
         .unionByName(from_pool)
         .withColumns({"id": F.col("node.id"), "chunk": F.pmod(F.hash("receiver.id"), F.col("node.n_chunks"))})
-        .repartition(shuffle_width(edges.sparkSession), "id", "chunk")
         .groupBy("id", "chunk", "degree")
         .agg(F.collect_list("receiver").alias("receivers"), F.count_if("is_dead_end").alias("n_dead_ends"))
         .withColumn("receivers", F.concat("receivers", F.array(pool)))
-        .sortWithinPartitions("id", "chunk")
     )
 
 

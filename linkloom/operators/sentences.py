@@ -2,21 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.labels import gold_labels, sentence_labels
 from linkloom.functions.sentences import SentenceRules, is_tagged, last_tagged_sentence, may_be_tagged
-from linkloom.operators.columns import numbered, with_computed
+from linkloom.operators.columns import applied, numbered, with_computed
 
 
 def _other_columns(rows: DataFrame, name: str) -> list[str]:
     return [column for column in rows.columns if column != name]
 
 
+def _tagged_text(text: Column, rules: SentenceRules) -> Column:
+    return rules.tag(text)
+
+
 def tag_articles(typed: DataFrame, rules: SentenceRules) -> DataFrame:
     """Rewrite the typed links in ``text`` as brace groups of labelled tokens."""
-    return typed.withColumn("text", rules.tag(F.col("text")))
+    return typed.withColumn("text", applied(typed, _tagged_text, "text", rules))
 
 
 def _pieces(tagged: DataFrame, rules: SentenceRules) -> DataFrame:
@@ -41,18 +45,19 @@ def tagged_sentences(tagged: DataFrame, rules: SentenceRules) -> DataFrame:
 
 def last_sentences(tagged: DataFrame, rules: SentenceRules) -> DataFrame:
     """Replace ``text`` by ``sentence``: the last one that holds an entity, or the empty string."""
-    return with_computed(tagged, "sentence", last_tagged_sentence(F.col("text"), rules)).drop("text")
+    return with_computed(tagged, "sentence", applied(tagged, last_tagged_sentence, "text", rules)).drop("text")
 
 
 def label_sentences(sentences: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Replace ``sentence`` by ``tokens``, its array of labelled tokens."""
-    return sentences.withColumn("tokens", sentence_labels(F.col("sentence"), classes)).drop("sentence")
+    tokens = applied(sentences, sentence_labels, "sentence", tuple(classes))
+    return sentences.withColumn("tokens", tokens).drop("sentence")
 
 
-def label_gold_documents(documents: DataFrame) -> DataFrame:
-    """``(gold_id, tokens)`` for every hand-annotated document that has a token."""
-    labelled = with_computed(documents, "tokens", gold_labels(F.col("markup")))
-    return labelled.where(F.size("tokens") > 0).select("gold_id", "tokens")
+def label_gold_documents(documents: DataFrame, *kept: str) -> DataFrame:
+    """``(gold_id, *kept, tokens)`` for every hand-annotated document that has a token."""
+    labelled = with_computed(documents, "tokens", applied(documents, gold_labels, "markup"))
+    return labelled.where(F.size("tokens") > 0).select("gold_id", *kept, "tokens")
 
 
 def token_rows(labelled: DataFrame) -> DataFrame:

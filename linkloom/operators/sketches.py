@@ -50,11 +50,10 @@ def hot_targets(page_links: DataFrame, share: float = 0.005, tolerance: float =
         .groupBy("group")
         .agg(F.expr(f"approx_top_k_accumulate(target, {counters})").alias("sketch"), F.count("*").alias("n"))
     )
-    merged = partial.agg(
+    # Without a grouping key, tasks that have no rows would hand over an untyped sketch, which fails.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("n").alias("n_total")
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {int(1 / (share - tolerance)) + 1})")
-    return (
-        merged.select(F.inline(leaders).alias("target", "n_links"), "n_total")
-        .where(F.col("n_links") >= threshold * F.col("n_total"))
-    )
+    counted = merged.select(F.inline(leaders).alias("target", "n_links"), "n_total")
+    return counted.where(F.col("n_links") >= threshold * F.col("n_total"))

@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.triples import fields_of, is_comment, is_triple, strip_brackets
-from linkloom.operators.columns import with_computed
+from linkloom.functions.triples import fields_of, is_comment, is_triple, term_of
+from linkloom.operators.columns import applied, with_computed
 
 TERMS = ("subject", "predicate", "object")
 
@@ -22,8 +22,7 @@ class MalformedTripleError(ValueError):
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add ``n_fields`` and ``is_triple`` to rows with a ``line``, and the three terms of the triples."""
     line, fields = F.col("line"), F.col("fields")
-    # Terms that can never be null spare later joins the null checks that would compute them twice.
-    terms = {term: strip_brackets(F.coalesce(F.get(fields, index), F.lit(""))) for index, term in enumerate(TERMS)}
+    terms = {term: applied(lines, term_of, "fields", index) for index, term in enumerate(TERMS)}
     checks = {"n_fields": F.size(fields), "is_triple": ~is_comment(line) & is_triple(line, fields)}
     return with_computed(lines, "fields", fields_of(line)).withColumns(checks | terms).drop("fields")
 

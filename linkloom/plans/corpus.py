@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from linkloom.edition import Edition
 from linkloom.functions.markup import basic_grammar
 from linkloom.functions.sentences import SentenceRules
-from linkloom.operators import annotation, names
+from linkloom.operators import annotation, matching, names
 from linkloom.operators import articles as article_operators
 from linkloom.operators import sentences as sentence_operators
 from linkloom.operators.articles import Grammar
@@ -32,6 +32,7 @@ class CorpusPlan:
     filter_pages: bool = True
     grammar: Grammar = basic_grammar
     sentence_rules: type[SentenceRules] = SentenceRules
+    tag_repeats: bool = False
     store: Callable[[DataFrame], DataFrame] = materialize
 
     @cached_property
@@ -84,7 +85,10 @@ class CorpusPlan:
     @cached_property
     def typed(self) -> DataFrame:
         """``(iri, text)`` with links to entities written ``<[form|Class]>``."""
-        return annotation.annotate(self.stored, self.knowledge.winners).drop("article_id")
+        articles, winners = self.stored, self.knowledge.winners
+        if self.tag_repeats:
+            articles = materialize(matching.type_repeats(articles, winners, self.knowledge.classes))
+        return annotation.annotate(articles, winners).drop("article_id")
 
     @cached_property
     def tagged(self) -> DataFrame:

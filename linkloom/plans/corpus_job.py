@@ -55,6 +55,7 @@ class CorpusJob:
     strict:           fail on a malformed triple line instead of quarantining it
     grammar:          one of ``GRAMMARS``
     tokeniser:        one of ``TOKENISERS``
+    tag_repeats:      also tag a name where an article that links it elsewhere leaves it bare
     work:             where stages are kept; by default under ``spark.checkpoint.dir``
     """
 
@@ -68,6 +69,7 @@ class CorpusJob:
     strict: bool = False
     grammar: str = "basic"
     tokeniser: str = "simple"
+    tag_repeats: bool = False
     work: str | None = None
 
     def __post_init__(self) -> None:
@@ -119,6 +121,7 @@ class CorpusJob:
             self.filter_pages,
             GRAMMARS[self.grammar],
             TOKENISERS[self.tokeniser],
+            self.tag_repeats,
             store=lambda texts: staged("plain_texts", lambda: texts),
         )
         rows = staged("sentences", lambda: self._lines_of(plan))

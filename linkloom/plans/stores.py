@@ -14,12 +14,12 @@ from linkloom.edition import Edition
 from linkloom.operators import changes
 from linkloom.operators import classes as class_operators
 from linkloom.operators.articles import with_iri
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import among, lookup
 from linkloom.operators.triples import TERMS
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.storage.files import Folder
-from linkloom.storage.keyed_table import KeyedTable
+from linkloom.storage.keyed_table import KeyedTable, KeyFilter
 from linkloom.storage.outputs import append_batch
 from linkloom.storage.scratch import materialize, scratch_scope
 
@@ -43,9 +43,9 @@ class ArticleStore:
         newer = changes.effective_changes(edits, self.table.read(), ["title"], ["edited_at", "rev_id"])
         self.table.replace(batch, newer)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
         """``(title, body, rev_id)``; ``rev_id`` is null for rows of the snapshot."""
-        return self.table.read().where(~F.col("deleted")).select("title", "body", "rev_id")
+        return self.table.read(narrow).where(~F.col("deleted")).select("title", "body", "rev_id")
 
 
 class TypeStore:
@@ -72,9 +72,9 @@ class TypeStore:
         newer = changes.effective_changes(valid, self.table.read(), TERMS, ["changed_at", "change_id"])
         self.table.replace(batch, newer)
 
-    def read(self) -> DataFrame:
+    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
         """``(subject, predicate, object, change_id)``; ``change_id`` is null for triples of the snapshot."""
-        return self.table.read().where("present").select(*TERMS, "change_id")
+        return self.table.read(narrow).where("present").select(*TERMS, "change_id")
 
 
 class ClassStore:
@@ -102,9 +102,9 @@ class ClassStore:
             followers = class_operators.links_to_entities(self.redirects, touched).select("source")
             affected = materialize(touched.union(followers).distinct())
             # A redirect may have a second target, untouched by this batch, whose classes still count.
-            redirects = lookup(self.redirects, affected.toDF("source"), "source", "left_semi")
-            consulted = affected.union(redirects.select("target")).toDF("subject")
-            winners = self._winners(lookup(self.types.read(), consulted, "subject", "left_semi"), redirects)
+            redirects = materialize(lookup(self.redirects, affected.toDF("source"), "source", "left_semi"))
+            consulted = affected.union(redirects.select("target")).toDF("subject").distinct()
+            winners = self._winners(self.types.read(among(consulted)), redirects)
             self.table.replace(batch, lookup(winners, affected, "iri", "left_semi"), cleared_keys=affected)
 
     def read(self) -> DataFrame:
@@ -143,7 +143,7 @@ class CorpusStore:
         self.articles.merge(edits, batch)
         with scratch_scope():
             touched = materialize(with_iri(edits.select("title"), self.edition).select("iri").distinct())
-            current = lookup(with_iri(self.articles.read(), self.edition), touched, "iri", "left_semi")
+            current = self.articles.read(lambda rows: with_iri(rows, self.edition).transform(among(touched)))
             self.table.replace(batch, self._corpus_of(current), cleared_keys=touched)
 
     def read(self) -> DataFrame:

@@ -1,5 +1,7 @@
 """The corpus of a snapshot, and figures that describe it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.edition import labels_of
@@ -16,6 +18,11 @@ def snapshot_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return selected_plan(spark, folder).last_sentences
 
 
+def corpus_with_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All tagged sentences when bare repeats of linked names are tagged too, as editors link a name only once."""
+    return replace(selected_plan(spark, folder), tag_repeats=True).tagged_sentences
+
+
 def corpus_column_format(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The tagged sentences token by token, also written as ``corpus-columns`` for tagger trainers."""
     labelled = selected_plan(spark, folder).labelled_sentences

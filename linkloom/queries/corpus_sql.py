@@ -8,6 +8,7 @@ from linkloom.queries.annotation_sql import (
     sentences_of,
     simplified,
     tokens_of,
+    with_row_id,
 )
 from linkloom.queries.knowledge_sql import CLASS_PRECEDENCE, of_selected_pages
 from linkloom.queries.markup_sql import ARTICLES, PLAIN_ARTICLES, SQUEEZED, content_of
@@ -34,7 +35,7 @@ CORPUS_COLUMN_FORMAT = using(
            label, label <> 'O' AND previous_word = '{' AS begins
     FROM neighbours WHERE NOT (word = '{' AND next_label <> 'O') AND NOT (word = '}' AND previous_label <> 'O')
     """,
-    sentences=f"SELECT row_number() OVER () AS row_id, *, string_split(sentence, ' ') AS words FROM ({TAGGED_SENTENCES})",
+    sentences=with_row_id(f"SELECT *, string_split(sentence, ' ') AS words FROM ({TAGGED_SENTENCES})"),
     words="""
     SELECT *, regexp_replace(word, '^(.+)_(PERSON|ORGANISATION|PLACE)$', '\\1') AS stem,
            coalesce(nullif(regexp_extract(word, '._(PERSON|ORGANISATION|PLACE)$', 1), ''), 'O') AS label

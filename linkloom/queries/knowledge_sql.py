@@ -70,7 +70,9 @@ SELECT subject AS iri, object AS url
 FROM ({triples_of("wikipedia_links")} AND contains(line, 'isPrimaryTopicOf'))
 """
 
-LINKED_CLASSES = f"SELECT DISTINCT subject AS iri, cls FROM ({PAGE_LINKS}) JOIN ({INSTANCE_CLASSES}) c ON object = c.iri"
+LINKED_CLASSES = f"""
+SELECT DISTINCT subject AS iri, cls FROM ({PAGE_LINKS}) JOIN ({INSTANCE_CLASSES}) classes ON object = classes.iri
+"""
 
 
 def pages_linking_to(entities: str) -> str:

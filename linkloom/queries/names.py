@@ -59,6 +59,13 @@ def gazetteer_gold_score(spark: SparkSession, folder: str) -> DataFrame:
     return span_scores(entity_spans(token_rows(gold), "gold_id"), found, labels_of(plan.knowledge.classes))
 
 
+def gold_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre and label, how many hand-annotated names the gazetteer knows: where the corpus can help at all."""
+    plan = selected_plan(spark, folder)
+    gold = label_gold_documents(read_table(spark, folder, "gold_docs"), "genre")
+    return matching.name_coverage(gold, matching.name_dictionary(plan.entity_names, plan.knowledge.classes))
+
+
 def repeat_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """The names that an article links once and elsewhere leaves bare, which the corpus leaves untagged."""
     plan = whole_plan(spark, folder)

@@ -92,11 +92,17 @@ def _matches(documents: str, entries: str) -> str:
 
 
 _SHARED_ENTRIES = f"SELECT 0 AS scope, name, cls FROM ({GAZETTEER})"
+_ENTITY_TOKENS = f"""
+SELECT *, count(*) FILTER (begins) OVER (PARTITION BY gold_id ORDER BY token_no) AS entity_no
+FROM ({GOLD_COLUMN_FORMAT}) WHERE label <> 'O'
+"""
 
 GAZETTEER_MATCH = using(
     "SELECT iri, token_no::INT AS token_no, name, cls FROM matches JOIN texts ON document = row_id",
     texts=with_row_id(UNLINKED_TEXT),
-    matches=_matches(f"SELECT row_id AS document, 0 AS scope, {tokens_of('text')} AS tokens FROM texts", _SHARED_ENTRIES),
+    matches=_matches(
+        f"SELECT row_id AS document, 0 AS scope, {tokens_of('text')} AS tokens FROM texts", _SHARED_ENTRIES
+    ),
 )
 
 GAZETTEER_GOLD_SCORE = using(
@@ -110,11 +116,7 @@ GAZETTEER_GOLD_SCORE = using(
           FROM (SELECT unnest(['PERSON', 'ORGANISATION', 'PLACE']) AS wanted))
     """,
     gold=GOLD_COLUMN_FORMAT,
-    entities="""
-    SELECT gold_id, min(token_no), count(*), label
-    FROM (SELECT *, count(*) FILTER (begins) OVER (PARTITION BY gold_id ORDER BY token_no) AS entity_no FROM gold)
-    WHERE label <> 'O' GROUP BY gold_id, entity_no, label
-    """,
+    entities=f"SELECT gold_id, min(token_no), count(*), label FROM ({_ENTITY_TOKENS}) GROUP BY 1, 4, entity_no",
     matches=_matches(
         "SELECT gold_id AS document, 0 AS scope, list(token ORDER BY token_no) AS tokens FROM gold GROUP BY gold_id",
         _SHARED_ENTRIES,
@@ -122,6 +124,19 @@ GAZETTEER_GOLD_SCORE = using(
     found="SELECT document, token_no, n_tokens, upper(cls) AS label FROM matches",
 )
 
+GOLD_NAME_COVERAGE = using(
+    """
+    SELECT genre, label, count(*) FILTER (upper(cls) = label) AS n_same_class,
+           count(*) FILTER (upper(cls) <> label) AS n_other_class, count(*) - count(cls) AS n_unknown
+    FROM entities JOIN gold_docs USING (gold_id) LEFT JOIN dictionary USING (parts) GROUP BY genre, label
+    """,
+    entities=f"""
+    SELECT gold_id, label, list(token ORDER BY token_no) AS parts
+    FROM ({_ENTITY_TOKENS}) GROUP BY gold_id, entity_no, label
+    """,
+    dictionary=f"SELECT {tokens_of('name')} AS parts, min(cls) AS cls FROM ({GAZETTEER}) GROUP BY parts",
+)
+
 REPEAT_MENTIONS = using(
     "SELECT iri, name, cls, count(*) AS n_repeats FROM matches JOIN texts ON scope = row_id GROUP BY ALL",
     texts=with_row_id(PLAIN_ARTICLES),

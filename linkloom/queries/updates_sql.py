@@ -19,7 +19,7 @@ MERGE_TYPE_CHANGES = using(
     UNION SELECT *, NULL FROM types ANTI JOIN latest USING (subject, predicate, object)
     """,
     types=TYPES,
-    changes=f"SELECT {TERMS}, op, change_id, changed_at FROM type_changes WHERE {IS_TRIPLE} AND op IN ('add', 'remove')",
+    changes=f"SELECT {TERMS}, * FROM type_changes WHERE {IS_TRIPLE} AND op IN ('add', 'remove')",
     latest="""
     FROM changes
     QUALIFY row_number() OVER (PARTITION BY subject, predicate, object ORDER BY changed_at DESC, change_id DESC) = 1

@@ -1,14 +1,17 @@
 """A Parquet table that takes upserts and deletes in batches."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import among, lookup
 from linkloom.storage.files import Folder
 from linkloom.storage.outputs import read_subfolders
+from linkloom.storage.scratch import materialize, scratch_scope
+
+KeyFilter = Callable[[DataFrame], DataFrame]
 
 _BASE = "base"
 
@@ -26,7 +29,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.batches_per_compaction = batches_per_compaction
-        self._fields = StructType.fromDDL(schema).fields
+        self._struct = StructType.fromDDL(schema)
 
     def exists(self) -> bool:
         return bool(self.folder.children())
@@ -40,13 +43,17 @@ class KeyedTable:
             raise FileExistsError(f"{self.folder} already holds a table")
         self._publish(self._conform(rows), _BASE)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later batches don't affect the returned DataFrame."""
+    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
+        """The current rows. Later batches don't affect the returned DataFrame.
+
+        ``narrow`` picks keys straight after the scan, so that only their rows are compared and shuffled.
+        """
+        narrow = narrow or (lambda rows: rows)
         base, batches = self._live_versions()
-        rows = self._scan(base, self.schema)
+        rows = narrow(self._scan(base, self.schema))
         if not batches:
-            return rows
-        changes = self._scan(batches, f"{self.schema}, _removed boolean, _version int")
+            return self._conform(rows)
+        changes = narrow(self._scan(batches, f"{self.schema}, _removed boolean, _version int"))
         newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
         current = changes.where(~F.col("_removed"))
         if len(batches) > 1:
@@ -75,17 +82,21 @@ class KeyedTable:
 
     def add(self, batch: str, counts: DataFrame) -> None:
         """Add a batch's counts, one row per key, to the stored ones. All other columns must be counts."""
-        measures = [column for column in counts.columns if column not in self.keys]
-        stored = self.read().select(*self.keys, F.struct(*measures).alias("stored"))
-        sums = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in measures}
-        self.replace(batch, counts.join(stored, self.keys, "left").withColumns(sums))
+        if self.has_batch(batch):
+            return
+        with scratch_scope():
+            if self.exists():
+                counts = materialize(counts)
+                sums = (F.sum(column).alias(column) for column in counts.columns if column not in self.keys)
+                counts = counts.unionByName(self.read(among(counts.select(*self.keys)))).groupBy(*self.keys).agg(*sums)
+            self.replace(batch, counts)
 
     def compact(self) -> None:
         """Write a new full copy. Older folders are no longer read, but they stay as the record of batches."""
         self._publish(self.read(), _BASE)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._fields))
+        return rows.to(self._struct)
 
     def _live_versions(self) -> tuple[list[str], list[str]]:
         """The newest full copy, if there is one, and the batches after it."""

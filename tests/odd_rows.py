@@ -75,7 +75,8 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         return rows + rng.sample(rows, len(rows) // 5)
 
     subclass = "http://rdf.example/schema#subClassOf"
-    ladder = ["Person", *(f"Deep{number}" for number in range(10))]
+    ladder = [f"{ONTOLOGY}Person", *(f"{ONTOLOGY}Deep{number}" for number in range(10))]
+    operations = ["save", "save", "save", "delete"]
     chain = [(f"Via {number}", f"#REDIRECT [[Via {number + 1}]]") for number in range(20)]
     return {
         "articles": redelivered([(rng.choice(TITLES), body()) for _ in range(600)]) + chain,
@@ -83,11 +84,11 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "redirects_transitive": redelivered([(_line(rng, page(), "redirects", page()),) for _ in range(20)]),
         "wikipedia_links": [(_line(rng, page(), "isPrimaryTopicOf", "http://a.example/"),) for _ in range(70)],
         "page_links": redelivered([(_line(rng, page(), "links", page()),) for _ in range(250)]),
-        "class_tree": [(f"<{ONTOLOGY}{low}> <{subclass}> <{ONTOLOGY}{high}> .",) for high, low in zip(ladder, ladder[1:])],
+        "class_tree": [(f"<{low}> <{subclass}> <{high}> .",) for high, low in zip(ladder, ladder[1:])],
         "dump_pages": [],
         "gold_docs": [(-number, "".join(rng.choices(_GOLD, k=number % 30))) for number in range(1, 120)],
         "article_edits": redelivered(
-            [(number, *times(), rng.choice(TITLES[:25]), rng.choice(["save"] * 3 + ["delete"]), body()) for number in range(120)]
+            [(number, *times(), rng.choice(TITLES[:25]), rng.choice(operations), body()) for number in range(120)]
         ),
         "type_changes": redelivered(
             [(number, *times(), rng.choice(["add", "remove", "remove", "ADD"]), type_line()) for number in range(400)]

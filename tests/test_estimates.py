@@ -29,6 +29,10 @@ def test_hot_targets_among_more_targets_than_counters(spark):
     assert_hot_targets(hot_targets(links).collect(), {"hot": 333_000, "warm": 5_000, "cool": 3_000}, 1_000_000)
 
 
+def test_no_links_give_no_hot_targets(spark):
+    assert hot_targets(spark.range(8).where("id * id < 0").selectExpr("string(id) AS target")).collect() == []
+
+
 def test_name_counts_of_a_snapshot(spark, snapshot, duck):
     exact = duck.sql(
         f"""
@@ -48,10 +52,10 @@ def test_distinct_counts_beyond_the_exact_range(spark):
 
 
 def test_sentence_length_percentiles(spark, snapshot, duck):
-    statement = f"SELECT tagged, list_sort(list(len(string_split(sentence, ' ')))) FROM ({ARTICLE_SENTENCES}) GROUP BY 1"
+    statement = f"SELECT tagged, list(len(string_split(sentence, ' '))) FROM ({ARTICLE_SENTENCES}) GROUP BY 1"
     lengths = dict(duck.sql(statement).fetchall())
     rows = approx_sentence_lengths(spark, snapshot).collect()
     assert len(rows) == 12
     for tagged, pct, n_tokens, n_sentences in rows:
         assert n_sentences == len(lengths[tagged])
-        assert n_tokens == lengths[tagged][(pct * n_sentences - 1) // 100]
+        assert n_tokens == sorted(lengths[tagged])[(pct * n_sentences - 1) // 100]

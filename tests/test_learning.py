@@ -75,6 +75,23 @@ def test_silver_tagger_beats_looking_tokens_up(spark, tables, silver, gold, tmp_
     assert {row.label for row in spark.read.parquet(f"{tmp_path}/scores").collect()} == set(LABELS)
 
 
+def test_entity_scores_count_whole_spans(spark, snapshot, duck):
+    def spans(rows):
+        found = []
+        for gold_id, token_no, label, begins in sorted(rows):
+            if found and not begins and found[-1][:3] == (label, gold_id, token_no - 1):
+                found[-1] = (label, gold_id, token_no, found[-1][3])
+            else:
+                found.append((label, gold_id, token_no, token_no))
+        return set(found)
+
+    gold = spans(duck.sql(f"SELECT * EXCLUDE (token) FROM ({GOLD_COLUMN_FORMAT})").fetchall())
+    found = spans((*row[:2], row.predicted, False) for row in learning.silver_tagger(spark, snapshot).collect())
+    counts = [Counter(span[0] for span in group) for group in (gold, found, gold & found)]
+    scores = learning.tagger_entity_scores(spark, snapshot).select("label", "n_gold", "n_found", "n_correct")
+    assert bag(scores) == bag((label, *(count[label] for count in counts)) for label in LABELS)
+
+
 def test_cross_validation_beats_looking_tokens_up(spark, tables, silver, gold, tmp_path):
     rows = learning.tagger_cross_validation(spark, tables, str(tmp_path)).collect()
     for training, extra in (("gold", []), ("gold_silver", silver)):
@@ -118,8 +135,8 @@ def test_self_training_returns_every_corpus_token(spark, snapshot, duck):
 def test_entity_classifier_beats_the_majority_class(spark, tables, fetch):
     rows = learning.predict_entity_classes(spark, tables).collect()
     labels = {row[0]: "Other" for row in fetch(TYPES)} | {row[0]: row[1] for row in fetch(CLASS_PRECEDENCE)}
-    iris = {iri for iri, _ in fetch(PLAIN_ARTICLES)}
-    assert bag(row[:3] for row in rows) == bag((iri, labels.get(iri), iri in labels and is_held_out(iri)) for iri in iris)
+    expected = {(iri, labels.get(iri), iri in labels and is_held_out(iri)) for iri, _ in fetch(PLAIN_ARTICLES)}
+    assert bag(row[:3] for row in rows) == bag(expected)
     assert {row.predicted for row in rows} == {*ENTITY_CLASSES, "Other"}
     held_out = [row for row in rows if row.held_out]
     majority = max(Counter(row.label for row in held_out).values())

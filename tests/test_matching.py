@@ -1,10 +1,16 @@
 """Dictionary matching against a plain scan."""
 
 import random
+import re
 
 from linkloom.edition import ENTITY_CLASSES
-from linkloom.operators.matching import match_names, name_dictionary
-from tests.helpers import bag, frame
+from linkloom.operators.matching import match_names, name_dictionary, type_repeats
+from linkloom.plans.corpus import CorpusPlan
+from linkloom.queries.corpus import corpus_with_repeats
+from linkloom.queries.corpus_sql import TAGGED_SENTENCES
+from linkloom.queries.names_sql import REPEAT_MENTIONS
+from linkloom.queries.snapshot import whole_plan
+from tests.helpers import EDITION, bag, connect, frame, knowledge_base, type_line
 
 
 def scan(tokens, names):
@@ -29,3 +35,34 @@ def test_overlapping_names_of_all_lengths(spark):
 def test_names_with_equal_tokens_share_their_strongest_class(spark):
     entries = frame(spark, "name string, cls string", [("Bo (sul)", "Place"), ("Bo( sul )", "Person"), (" ", "Place")])
     assert bag(name_dictionary(entries, ENTITY_CLASSES)) == bag([("Bo ( sul )", "Person")])
+
+
+def test_bare_repeats_become_typed_links(spark):
+    body = "Vila  Bo, Ka e [[Vila Bo]] Vila [[Bo]] ([[Ka]]) Kas Vila Bo"
+    articles = frame(spark, "title string, body string", [("A", body), ("B", "Ka em [[Vila Bo]]")])
+    knowledge = knowledge_base(spark, instance_types=[type_line("Vila Bo", "Place"), type_line("Ka", "Person")])
+    plan = CorpusPlan(articles, knowledge, EDITION, filter_pages=False, tag_repeats=True)
+    assert [row.text for row in sorted(plan.typed.collect())] == [
+        "<[Vila Bo|Place]>, <[Ka|Person]> e <[Vila Bo|Place]> Vila Bo ( <[Ka|Person]> ) Kas <[Vila Bo|Place]>",
+        "Ka em <[Vila Bo|Place]>",
+    ]
+
+
+def test_typing_repeats_marks_each_one_and_changes_nothing_else(spark, snapshot, duck):
+    closer = r"\|(?:Person|Place|Organisation)\]>"
+
+    def bare(articles):
+        return {row.article_id: [re.sub(rf"{closer}|[<\[]", "", gap) for gap in row.gaps] for row in articles}
+
+    plan = whole_plan(spark, snapshot)
+    typed = type_repeats(plan.stored, plan.knowledge.winners, ENTITY_CLASSES).collect()
+    assert bare(typed) == bare(plan.stored.collect())
+    n_marked = sum(len(re.findall(closer, gap)) for row in typed for gap in row.gaps)
+    assert [(n_marked,)] == duck.sql(f"SELECT sum(n_repeats) FROM ({REPEAT_MENTIONS})").fetchall()
+
+
+def test_tagging_repeats_adds_sentences_to_the_same_articles(spark, data_folder):
+    folder = str(data_folder / "sf0.001")
+    enriched, plain = corpus_with_repeats(spark, folder).collect(), connect(folder).sql(TAGGED_SENTENCES).fetchall()
+    assert {row[0] for row in enriched} == {row[0] for row in plain}
+    assert len(enriched) > len(plain)
