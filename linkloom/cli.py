@@ -3,17 +3,18 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from linkloom.edition import DEFAULT_HOST, ENTITY_CLASSES, REDIRECT_KEYWORDS, Edition
+from linkloom.edition import ENTITY_CLASSES, REDIRECT_KEYWORDS, Edition
 from linkloom.operators.sentences import label_gold_documents, label_sentences
 from linkloom.plans import exports
 from linkloom.plans.corpus_job import GRAMMARS, SENTENCE_CHOICES, TOKENISERS, CorpusJob
-from linkloom.plans.inputs import ARTICLE_FORMATS, InputFiles
+from linkloom.plans.inputs import ARTICLE_FORMATS, TRIPLE_FORMATS, InputFiles
 from linkloom.session import start_session
 from linkloom.sources.tables import SCHEMAS
-from linkloom.sources.triple_files import TYPES, read_lines, resource_host, triple_path
+from linkloom.sources.triple_files import TYPES, read_lines, resource_host
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -36,9 +37,10 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> InputFiles:
-    host = args.host or resource_host(read_lines(spark, triple_path(args.triples, TYPES, args.language)), args.language)
-    edition = Edition(args.language, host or DEFAULT_HOST, args.redirect_keywords)
-    return InputFiles(edition, args.articles, args.triples, args.article_format)
+    edition = Edition(args.language, redirect_keywords=args.redirect_keywords)
+    inputs = InputFiles(edition, args.articles, args.triples, args.article_format, args.triple_format)
+    host = args.host or resource_host(inputs.read_lines(spark, TYPES), args.language) or edition.host
+    return replace(inputs, edition=replace(edition, host=host))
 
 
 def corpus(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -102,6 +104,7 @@ def _add_input_arguments(parser: argparse.ArgumentParser, page_filter: bool = Tr
         explanation = "true (default) to use only articles that link to an entity, or false"
         parser.add_argument("filter_pages", nargs="?", type=parse_flag, default=True, help=explanation)
     parser.add_argument("--article-format", choices=ARTICLE_FORMATS, default="sequence")
+    parser.add_argument("--triple-format", choices=TRIPLE_FORMATS, default="text")
     parser.add_argument("--host", help="the host in resource IRIs; by default the one that the type file uses")
     parser.add_argument("--redirect-keywords", type=_names, default=REDIRECT_KEYWORDS, help="comma-separated")
 

@@ -16,11 +16,12 @@ from linkloom.functions.treebank import TreebankRules
 from linkloom.operators.classes import MAX_CLASSES
 from linkloom.operators.triples import require_well_formed
 from linkloom.plans.corpus import CorpusPlan
-from linkloom.plans.inputs import InputFiles
+from linkloom.plans.inputs import InputFiles, require_choice
+from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.sources import xml_export
 from linkloom.sources.triple_files import REDIRECTS, TRIPLE_FILES, TYPES
 from linkloom.storage.files import Folder
-from linkloom.storage.outputs import stage, write_lines
+from linkloom.storage.outputs import Stages, stage, write_lines
 from linkloom.storage.scratch import shared_folder
 
 GRAMMARS = {"basic": basic_grammar, "full": full_grammar}
@@ -77,9 +78,9 @@ class CorpusJob:
             raise ValueError(f"the page filter flag must be true or false, not {self.filter_pages!r}")
         if not 0 < len(set(self.classes)) <= MAX_CLASSES:
             raise ValueError(f"there must be between 1 and {MAX_CLASSES} classes")
-        for option, choices in (("sentences", SENTENCE_CHOICES), ("grammar", GRAMMARS), ("tokeniser", TOKENISERS)):
-            if getattr(self, option) not in choices:
-                raise ValueError(f"{option} must be one of {tuple(choices)}, not {getattr(self, option)!r}")
+        require_choice("sentences", self.sentences, SENTENCE_CHOICES)
+        require_choice("grammar", self.grammar, GRAMMARS)
+        require_choice("tokeniser", self.tokeniser, TOKENISERS)
 
     def run(self, spark: SparkSession, progress: Callable[[str], None] = _log_progress) -> CorpusResult:
         """Build the corpus, failing if its folder exists. ``progress`` hears of each finished stage.
@@ -87,46 +88,51 @@ class CorpusJob:
         Stages are filed under a fingerprint of the arguments and the input files. A run that was stopped
         therefore continues after its last finished stage, and a run with anything changed starts afresh.
         """
-        language = self.inputs.edition.language
-        folder = Folder(spark, self.output) / f"{language}-sentences"
+        output, language = Folder(spark, self.output), self.inputs.edition.language
+        folder = output / f"{language}-sentences"
         folder.require_absent()
-        triple_files = TRIPLE_FILES if self.filter_pages else (TYPES, REDIRECTS)
-        run_id = hashlib.sha256(repr((self, self.inputs.fingerprint(spark, triple_files))).encode()).hexdigest()[:16]
-        stages = Folder(spark, self.work or shared_folder(spark)) / f"corpus-{run_id}"
-        quarantine = Folder(spark, self.output) / f"{language}-quarantine" / run_id
+        run_id = self._fingerprint(spark)
+        stages = Stages(Folder(spark, self.work or shared_folder(spark)) / f"corpus-{run_id}", progress)
+        quarantine = output / f"{language}-quarantine" / run_id
 
-        def staged(name: str, build: Callable[[], DataFrame]) -> DataFrame:
-            rows = stage(stages / name, build)
-            progress(name)
-            return rows
+        plan = CorpusPlan(
+            knowledge=self._checked_knowledge(spark, quarantine).with_stored_entities(stages.folder / "entities"),
+            articles=self._checked_articles(spark, stages, quarantine),
+            edition=self.inputs.edition,
+            filter_pages=self.filter_pages,
+            grammar=GRAMMARS[self.grammar],
+            sentence_rules=TOKENISERS[self.tokeniser],
+            tag_repeats=self.tag_repeats,
+            store=lambda texts: stages.table("plain_texts", lambda: texts),
+        )
+        rows = stages.table("sentences", lambda: self._lines_of(plan))
+        write_lines(rows, "sentence", folder)
+        return CorpusResult(folder, rows, quarantine)
 
+    @property
+    def _triple_files(self) -> tuple[str, ...]:
+        return TRIPLE_FILES if self.filter_pages else (TYPES, REDIRECTS)
+
+    def _fingerprint(self, spark: SparkSession) -> str:
+        identity = repr((self, self.inputs.fingerprint(spark, self._triple_files)))
+        return hashlib.sha256(identity.encode()).hexdigest()[:16]
+
+    def _checked_knowledge(self, spark: SparkSession, quarantine: Folder) -> KnowledgeBase:
         classes = tuple(dict.fromkeys(self.classes)) if self.keep_class_order else by_precedence(self.classes)
         knowledge = self.inputs.knowledge(spark, classes)
+        rejects = knowledge.rejects(self._triple_files)
         if self.strict:
-            require_well_formed(knowledge.rejects(triple_files))
+            require_well_formed(rejects)
         else:
-            stage(quarantine / "triple_lines", lambda: knowledge.rejects(triple_files))
-
-        if self.inputs.article_format == "xml":
-            pages = staged("pages", lambda: xml_export.read_pages(spark, self.inputs.articles))
-            stage(quarantine / "pages", lambda: xml_export.rejected_pages(pages))
-            articles = xml_export.usable_pages(pages).drop("page_id")
-        else:
-            articles = self.inputs.read_articles(spark)
-
-        plan = CorpusPlan(
-            articles,
-            knowledge.with_stored_entities(stages / "entities"),
-            self.inputs.edition,
-            self.filter_pages,
-            GRAMMARS[self.grammar],
-            TOKENISERS[self.tokeniser],
-            self.tag_repeats,
-            store=lambda texts: staged("plain_texts", lambda: texts),
-        )
-        rows = staged("sentences", lambda: self._lines_of(plan))
-        write_lines(rows, "sentence", folder)
-        return CorpusResult(folder, rows, quarantine)
+            stage(quarantine / "triple_lines", lambda: rejects)
+        return knowledge
+
+    def _checked_articles(self, spark: SparkSession, stages: Stages, quarantine: Folder) -> DataFrame:
+        if self.inputs.article_format != "xml":
+            return self.inputs.read_articles(spark)
+        pages = stages.table("pages", lambda: xml_export.read_pages(spark, self.inputs.articles))
+        stage(quarantine / "pages", lambda: xml_export.rejected_pages(pages))
+        return xml_export.usable_pages(pages).drop("page_id")
 
     def _lines_of(self, plan: CorpusPlan) -> DataFrame:
         rows = plan.tagged_sentences if self.sentences == "all" else plan.last_sentences

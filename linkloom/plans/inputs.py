@@ -1,7 +1,8 @@
 """The files that the batch jobs read."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,24 +11,31 @@ from linkloom.edition import ENTITY_CLASSES, Edition
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.sources import sequence_files, xml_export
-from linkloom.sources.tables import SCHEMAS
+from linkloom.sources.tables import SCHEMAS, read_for_text_work, read_table, table_path
 from linkloom.sources.triple_files import read_lines, triple_path
 
 ARTICLE_FORMATS = ("sequence", "xml", "parquet")
+TRIPLE_FORMATS = ("text", "parquet")
+
+
+def require_choice(option: str, value: object, choices: Iterable) -> None:
+    if value not in choices:
+        raise ValueError(f"{option} must be one of {tuple(choices)}, not {value!r}")
 
 
 @dataclass(frozen=True)
 class InputFiles:
-    """An edition's articles, in one of the ``ARTICLE_FORMATS``, and the folder with its triple files."""
+    """An edition's articles, and the folder with its triples: text files, or the tables of a snapshot."""
 
     edition: Edition
     articles: str
     triples: str
     article_format: str = "sequence"
+    triple_format: str = "text"
 
     def __post_init__(self) -> None:
-        if self.article_format not in ARTICLE_FORMATS:
-            raise ValueError(f"the article format must be one of {ARTICLE_FORMATS}, not {self.article_format!r}")
+        require_choice("article_format", self.article_format, ARTICLE_FORMATS)
+        require_choice("triple_format", self.triple_format, TRIPLE_FORMATS)
 
     def read_articles(self, spark: SparkSession) -> DataFrame:
         """``(title, body)``. Pages of an XML export that cannot be used are left out."""
@@ -35,14 +43,24 @@ class InputFiles:
             return sequence_files.read_articles(spark, self.articles)
         if self.article_format == "xml":
             return xml_export.usable_pages(xml_export.read_pages(spark, self.articles)).drop("page_id")
-        return spark.read.schema(SCHEMAS["articles"]).parquet(self.articles)
+        return read_for_text_work(spark, self.articles, SCHEMAS["articles"])
+
+    def read_lines(self, spark: SparkSession, name: str) -> DataFrame:
+        """The column ``line`` of one triple file."""
+        if self.triple_format == "parquet":
+            return read_table(spark, self.triples, name)
+        return read_lines(spark, self._triple_path(name))
 
     def knowledge(self, spark: SparkSession, classes: Sequence[str] = ENTITY_CLASSES) -> KnowledgeBase:
-        return KnowledgeBase(lambda name: read_lines(spark, self._triple_path(name)), classes)
+        return KnowledgeBase(partial(self.read_lines, spark), classes)
 
     def plan(self, spark: SparkSession, filter_pages: bool = True) -> CorpusPlan:
         """The corpus of these files with the default classes and conventions."""
-        return CorpusPlan(self.read_articles(spark), self.knowledge(spark), self.edition, filter_pages)
+        knowledge = self.knowledge(spark)
+        if filter_pages:
+            # The entities are needed both to select the pages and to type their links.
+            knowledge = knowledge.with_stored_entities()
+        return CorpusPlan(self.read_articles(spark), knowledge, self.edition, filter_pages)
 
     def fingerprint(self, spark: SparkSession, triple_files: Sequence[str]) -> int | None:
         """A number that changes when an input file is added, removed or rewritten. No content is read."""
@@ -53,4 +71,6 @@ class InputFiles:
         return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
     def _triple_path(self, name: str) -> str:
+        if self.triple_format == "parquet":
+            return table_path(self.triples, name)
         return triple_path(self.triples, name, self.edition.language)

@@ -1,6 +1,7 @@
 """The relations that a corpus draws from the knowledge base."""
 
 from collections.abc import Callable, Iterable, Sequence
+from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -31,6 +32,12 @@ class KnowledgeBase:
         stored.entities = stage(folder, lambda: self.entities) if folder else materialize(self.entities)
         return stored
 
+    def with_stored_selection(self) -> "KnowledgeBase":
+        """The same views, with ``selected_pages`` computed once, as a scratch table."""
+        stored = copy(self)
+        stored.selected_pages = materialize(self.selected_pages)
+        return stored
+
     def rejects(self, files: Iterable[str] = TRIPLE_FILES) -> DataFrame:
         """``(file, line, n_fields)`` for every line that a job would have to parse and cannot."""
         parsed = {name: self.lines(name) for name in files}

@@ -1,5 +1,6 @@
 """Reports that look at several stages of a corpus at once."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import changes
 from linkloom.operators import classes as class_operators
 from linkloom.operators.annotation import annotate
-from linkloom.operators.articles import article_links, is_content
+from linkloom.operators.articles import article_links, is_content, with_iri
 from linkloom.operators.joins import lookup
 from linkloom.operators.sentences import last_sentences, tag_articles
 from linkloom.plans.corpus import CorpusPlan
@@ -17,10 +18,12 @@ from linkloom.storage.scratch import materialize
 
 def funnel(plan: CorpusPlan) -> DataFrame:
     """``(stage, n_rows)``: how many articles each stage of the corpus job leaves."""
-    rows = F.count("*")
+    plan = replace(plan, knowledge=plan.knowledge.with_stored_selection(), filter_pages=True)
+    titles = with_iri(plan.articles.select("title", is_content(plan.edition).alias("is_content")), plan.edition)
+    flagged = lookup(titles, plan.knowledge.selected_pages.withColumn("is_selected", F.lit(True)), "iri", "left")
+    rows, content, selected = F.count("*"), F.col("is_content"), F.col("is_content") & F.col("is_selected")
     counts = (
-        plan.articles.agg(rows.alias("read"), F.count_if(is_content(plan.edition)).alias("content")),
-        plan.content.agg(rows.alias("selected")),
+        flagged.agg(rows.alias("read"), F.count_if(content).alias("content"), F.count_if(selected).alias("selected")),
         plan.stored.agg(rows.alias("plain")),
         plan.last_sentences.agg(rows.alias("typed"), F.count_if(F.col("sentence") != "").alias("sentence")),
     )

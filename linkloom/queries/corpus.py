@@ -8,8 +8,9 @@ from linkloom.edition import labels_of
 from linkloom.operators import sketches, statistics
 from linkloom.operators.sentences import label_gold_documents, token_rows
 from linkloom.plans import reports
+from linkloom.plans.corpus_job import CorpusJob
 from linkloom.plans.exports import export_columns
-from linkloom.queries.snapshot import output_folder, selected_plan, whole_plan
+from linkloom.queries.snapshot import inputs_of, output_folder, selected_plan, whole_plan
 from linkloom.sources.tables import read_table
 
 
@@ -18,6 +19,21 @@ def snapshot_corpus(spark: SparkSession, folder: str) -> DataFrame:
     return selected_plan(spark, folder).last_sentences
 
 
+def corpus_all_sentences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The main job keeping every tagged sentence of an article, with its number among all the article's sentences."""
+    return CorpusJob(inputs_of(spark, folder), output_folder(spark, output).path, sentences="all").run(spark).rows
+
+
+def corpus_custom_classes(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    classes: tuple[str, ...] = ("Event", "Place", "Species", "Work"),
+) -> DataFrame:
+    """The main job for another class list, which then decides both the pages selected and the links tagged."""
+    return CorpusJob(inputs_of(spark, folder), output_folder(spark, output).path, classes=classes).run(spark).rows
+
+
 def corpus_with_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All tagged sentences when bare repeats of linked names are tagged too, as editors link a name only once."""
     return replace(selected_plan(spark, folder), tag_repeats=True).tagged_sentences

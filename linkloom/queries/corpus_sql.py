@@ -5,12 +5,19 @@ from linkloom.queries.annotation_sql import (
     ARTICLE_SENTENCES,
     EXTRACT_LINKS,
     SELECTED_ARTICLES,
+    annotated,
     sentences_of,
     simplified,
     tokens_of,
     with_row_id,
 )
-from linkloom.queries.knowledge_sql import CLASS_PRECEDENCE, of_selected_pages
+from linkloom.queries.knowledge_sql import (
+    CLASS_PRECEDENCE,
+    direct_classes,
+    of_selected_pages,
+    pages_linking_to,
+    precedence,
+)
 from linkloom.queries.markup_sql import ARTICLES, PLAIN_ARTICLES, SQUEEZED, content_of
 from linkloom.queries.sql_text import using
 
@@ -26,7 +33,13 @@ def last_sentences(typed: str, labels: str = "PERSON|ORGANISATION|PLACE") -> str
 
 UNFILTERED_CORPUS = last_sentences(ANNOTATE_ARTICLES)
 SNAPSHOT_CORPUS = of_selected_pages(UNFILTERED_CORPUS)
-TAGGED_SENTENCES = f"SELECT iri, sentence_no, sentence FROM ({of_selected_pages(ARTICLE_SENTENCES)}) WHERE tagged"
+CORPUS_ALL_SENTENCES = f"SELECT iri, sentence_no, sentence FROM ({of_selected_pages(ARTICLE_SENTENCES)}) WHERE tagged"
+
+_CUSTOM_WINNERS = precedence(direct_classes(classes="Event|Place|Species|Work"))
+CORPUS_CUSTOM_CLASSES = of_selected_pages(
+    last_sentences(annotated(PLAIN_ARTICLES, _CUSTOM_WINNERS), "EVENT|PLACE|SPECIES|WORK"),
+    pages_linking_to(_CUSTOM_WINNERS),
+)
 
 CORPUS_COLUMN_FORMAT = using(
     """
@@ -35,7 +48,7 @@ CORPUS_COLUMN_FORMAT = using(
            label, label <> 'O' AND previous_word = '{' AS begins
     FROM neighbours WHERE NOT (word = '{' AND next_label <> 'O') AND NOT (word = '}' AND previous_label <> 'O')
     """,
-    sentences=with_row_id(f"SELECT *, string_split(sentence, ' ') AS words FROM ({TAGGED_SENTENCES})"),
+    sentences=with_row_id(f"SELECT *, string_split(sentence, ' ') AS words FROM ({CORPUS_ALL_SENTENCES})"),
     words="""
     SELECT *, regexp_replace(word, '^(.+)_(PERSON|ORGANISATION|PLACE)$', '\\1') AS stem,
            coalesce(nullif(regexp_extract(word, '._(PERSON|ORGANISATION|PLACE)$', 1), ''), 'O') AS label

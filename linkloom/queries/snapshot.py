@@ -4,8 +4,9 @@ from pyspark.sql import SparkSession
 
 from linkloom.edition import Edition
 from linkloom.plans.corpus import CorpusPlan
+from linkloom.plans.inputs import InputFiles
 from linkloom.plans.knowledge import KnowledgeBase
-from linkloom.sources.tables import read_table
+from linkloom.sources.tables import table_path
 from linkloom.storage.files import Folder
 from linkloom.storage.scratch import scratch_folder
 
@@ -17,20 +18,22 @@ def edition_of(spark: SparkSession) -> Edition:
     )
 
 
+def inputs_of(spark: SparkSession, folder: str) -> InputFiles:
+    return InputFiles(edition_of(spark), table_path(folder, "articles"), folder, "parquet", "parquet")
+
+
 def knowledge_of(spark: SparkSession, folder: str) -> KnowledgeBase:
-    return KnowledgeBase(lambda name: read_table(spark, folder, name))
+    return inputs_of(spark, folder).knowledge(spark)
 
 
 def whole_plan(spark: SparkSession, folder: str) -> CorpusPlan:
     """The corpus of all articles."""
-    articles = read_table(spark, folder, "articles")
-    return CorpusPlan(articles, knowledge_of(spark, folder), edition_of(spark), filter_pages=False)
+    return inputs_of(spark, folder).plan(spark, filter_pages=False)
 
 
 def selected_plan(spark: SparkSession, folder: str) -> CorpusPlan:
     """The corpus of the articles that pass the page filter."""
-    articles = read_table(spark, folder, "articles")
-    return CorpusPlan(articles, knowledge_of(spark, folder).with_stored_entities(), edition_of(spark))
+    return inputs_of(spark, folder).plan(spark)
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Folder:

@@ -26,14 +26,22 @@ _SMALLEST_SLICE_BYTES = 128 * 1024
 _AMPLE_BYTES_PER_CORE = 16 * 1024 * 1024
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table of the snapshot.
+    """One table of the snapshot."""
+    return read_for_text_work(spark, table_path(folder, name), SCHEMAS[name])
+
+
+def read_for_text_work(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table, in enough partitions to keep all cores busy.
 
     Text work costs far more per byte than Spark assumes when it splits files. A table too small to give
     every core a split is therefore dealt out evenly; larger ones are read without a shuffle.
     """
-    path = Folder(spark, f"{folder}/{name}.parquet")
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path.path)
-    cores, size = spark.sparkContext.defaultParallelism, path.size()
+    rows = spark.read.schema(schema).parquet(path)
+    cores, size = spark.sparkContext.defaultParallelism, Folder(spark, path).size()
     slices = min(cores, size // _SMALLEST_SLICE_BYTES)
     return rows.repartition(slices) if slices > 1 and size < cores * _AMPLE_BYTES_PER_CORE else rows

@@ -1,6 +1,7 @@
 """Finished outputs. Each folder appears only when it is complete and is never overwritten."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
@@ -25,6 +26,19 @@ def stage(folder: Folder, build: Callable[[], DataFrame]) -> DataFrame:
     return write_table(build(), folder)
 
 
+@dataclass(frozen=True)
+class Stages:
+    """The stages of one run of a job. ``on_finished`` hears the name of each, whether built or reused."""
+
+    folder: Folder
+    on_finished: Callable[[str], None]
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        rows = stage(self.folder / name, build)
+        self.on_finished(name)
+        return rows
+
+
 def append_batch(rows: DataFrame, table: Folder, batch: str) -> None:
     """Add the partition ``batch`` to a Parquet table, unless an earlier attempt already did."""
     partition = table / f"batch={batch}"

@@ -7,7 +7,7 @@ from linkloom.edition import ENTITY_CLASSES
 from linkloom.operators.matching import match_names, name_dictionary, type_repeats
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.queries.corpus import corpus_with_repeats
-from linkloom.queries.corpus_sql import TAGGED_SENTENCES
+from linkloom.queries.corpus_sql import CORPUS_ALL_SENTENCES
 from linkloom.queries.names_sql import REPEAT_MENTIONS
 from linkloom.queries.snapshot import whole_plan
 from tests.helpers import EDITION, bag, connect, frame, knowledge_base, type_line
@@ -63,6 +63,7 @@ def test_typing_repeats_marks_each_one_and_changes_nothing_else(spark, snapshot,
 
 def test_tagging_repeats_adds_sentences_to_the_same_articles(spark, data_folder):
     folder = str(data_folder / "sf0.001")
-    enriched, plain = corpus_with_repeats(spark, folder).collect(), connect(folder).sql(TAGGED_SENTENCES).fetchall()
+    enriched = corpus_with_repeats(spark, folder).collect()
+    plain = connect(folder).sql(CORPUS_ALL_SENTENCES).fetchall()
     assert {row[0] for row in enriched} == {row[0] for row in plain}
     assert len(enriched) > len(plain)
