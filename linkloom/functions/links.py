@@ -5,10 +5,13 @@
 ``{Vila_PLACE Bo_PLACE}``   a tagged name
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linkloom.functions.strings import TextStep, find_all, interleave, let, rewrite_matches, split_after_last
+from linkloom.edition import ENTITY_CLASSES, labels_of
+from linkloom.functions.strings import TextStep, find_all, interleave, let, recode, rewrite_matches, split_after_last
 from linkloom.functions.tokens import form_tokens
 
 _MARKER = r"(?s)\{\[((?>.[^|]*)\|.[^\]]*+.*?)\]\}"
@@ -52,13 +55,21 @@ def typed_text(gaps: Column, forms: Column, classes: Column) -> Column:
     return interleave(gaps, F.zip_with(forms, classes, link))
 
 
-def tag_names(text: Column, tokeniser: TextStep = form_tokens) -> Column:
+def class_label(cls: Column, classes: Sequence[str] = ENTITY_CLASSES) -> Column:
+    """A class name in upper case. Known names are looked up, as Spark takes seconds to load its case tables."""
+    return recode(cls, dict(zip(classes, labels_of(classes))), F.upper(cls))
+
+
+def tag_names(text: Column, classes: Sequence[str] = ENTITY_CLASSES, tokeniser: TextStep = form_tokens) -> Column:
     """Turn typed links into tagged names. A span without a bar or a closer only loses its brackets."""
 
     def tagged(span: Column) -> Column:
         bar = F.instr(span, "|")
-        label = F.upper(F.substr(span, bar + 1, F.length(span) - bar - 2))
-        tokens = F.transform(tokeniser(F.left(span, bar - 1)), lambda token: F.concat_ws("_", token, label))
+
+        def suffixed(label: Column) -> Column:
+            return F.transform(tokeniser(F.substring_index(span, "|", 1)), lambda token: F.concat_ws("_", token, label))
+
+        tokens = let(class_label(F.substr(span, bar + 1, F.length(span) - bar - 2), classes), suffixed)
         return (
             F.when(~span.endswith("]>"), span)
             .when(bar == 0, F.left(span, F.length(span) - 2))

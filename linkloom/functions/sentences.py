@@ -27,7 +27,7 @@ class SentenceRules:
 
     def tag(self, typed_text: Column) -> Column:
         """Tokenise the typed links of a text and give each of their tokens its label as a suffix."""
-        return tag_names(typed_text)
+        return tag_names(typed_text, self.classes)
 
     def split(self, text: Column) -> Column:
         """The pieces of a tagged text that become its sentences. None of them is blank."""

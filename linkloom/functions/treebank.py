@@ -68,7 +68,7 @@ def treebank_tokens(text: Column, kept_whole: str | None = None) -> Column:
 
 class TreebankRules(SentenceRules):
     def tag(self, typed_text: Column) -> Column:
-        return tag_names(typed_text, treebank_tokens)
+        return tag_names(typed_text, self.classes, treebank_tokens)
 
     def split(self, text: Column) -> Column:
         return F.filter(F.split(text, _SENTENCE_BREAK), lambda piece: F.trim(piece) != "")

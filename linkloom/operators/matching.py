@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.labels import entity_names
+from linkloom.functions.links import class_label
 from linkloom.functions.strings import find_all, interleave
 from linkloom.functions.tokens import TOKEN, tokens_of
 from linkloom.operators.annotation import mentions, with_classes
@@ -149,7 +150,7 @@ def type_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]
 def name_coverage(gold: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Per genre and label of labelled gold documents, how many entities the dictionary knows, and as what."""
     entities = gold.select("genre", F.inline(entity_names(F.col("tokens")))).groupBy("genre", "label", "name").count()
-    agrees = F.upper("cls") == F.col("label")
+    agrees = class_label(F.col("cls")) == F.col("label")
     outcomes = {"n_same_class": agrees, "n_other_class": ~agrees, "n_unknown": agrees.isNull()}
     return (
         lookup(entities, dictionary, "name", "left")

@@ -13,11 +13,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup, shuffle_width
+from linkloom.operators.joins import lookup
 from linkloom.storage.scratch import RollingTable, materialize
 
 _POOL = -1
-_ITERATIONS_PER_SAVE = 4
+_ITERATIONS_PER_SAVE = 5
+_EDGES_PER_PARTITION = 4_000_000
 
 
 def pagerank(
@@ -29,11 +30,12 @@ def pagerank(
     """
     edges = materialize(links.select("source", "target").where(F.col("source") != F.col("target")).distinct())
     nodes = materialize(_numbered_nodes(edges, chunk_size))
-    n_nodes = nodes.count()
+    n_nodes, n_edges = nodes.agg(F.count("*"), F.coalesce(F.sum("degree"), F.lit(0))).first()
     pool = _node(F.lit(_POOL), F.lit(math.ceil(n_nodes / chunk_size)))
+    n_partitions = max(links.sparkSession.sparkContext.defaultParallelism, n_edges // _EDGES_PER_PARTITION)
     chunks = (
         materialize(_target_chunks(edges, nodes, pool, n_nodes))
-        .repartition(shuffle_width(links.sparkSession), "id", "chunk")
+        .repartition(n_partitions, "id", "chunk")
         .sortWithinPartitions("id", "chunk")
         .persist()
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.edition import labels_of
+from linkloom.functions.links import class_label
 from linkloom.learning.scores import entity_spans, span_scores
 from linkloom.operators import matching, names
 from linkloom.operators.articles import article_links
@@ -55,7 +56,7 @@ def gazetteer_gold_score(spark: SparkSession, folder: str) -> DataFrame:
     dictionary = materialize(matching.name_dictionary(plan.entity_names, plan.knowledge.classes))
     gold = materialize(label_gold_documents(read_table(spark, folder, "gold_docs")))
     matches = matching.match_names(gold.withColumn("tokens", F.col("tokens.token")), dictionary, "gold_id")
-    found = matches.select("gold_id", "token_no", "n_tokens", F.upper("cls").alias("label"))
+    found = matches.select("gold_id", "token_no", "n_tokens", class_label(F.col("cls")).alias("label"))
     return span_scores(entity_spans(token_rows(gold), "gold_id"), found, labels_of(plan.knowledge.classes))
 
 

@@ -46,6 +46,7 @@ CASES = {
     "entity in a target": ("[[A &amp; B]]", link("A & B", "A & B")),
     "rules and switches": ("a\n----\n__NOTOC__b", "a b"),
     "marker look-alikes": ("{[0]} <[a]> [[Ka]]", "{ [0] } < [a] > " + link("Ka", "Ka")),
+    "empty link between brackets": ("{[[]][a", "{ [a"),
     "long table": ("{|\n" + "| a || b\n|-\n" * 20_000 + "|}", " ".join(["a b"] * 20_000)),
 }
 
