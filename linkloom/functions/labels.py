@@ -58,7 +58,7 @@ def gold_labels(markup: Column) -> Column:
     def labelled(text: Column, label: Column) -> Column:
         return F.transform(
             tokens_of(squeeze_spaces(text)),
-            lambda token, index: _labelled(token, label, (index == 0) & (label != OUTSIDE)),
+            lambda token, index: _labelled(token, label, (index == 0) & label.isin(*GOLD_CATEGORIES.values())),
         )
 
     def gap_then_entity(gap: Column, entity: Column) -> Column:

@@ -23,6 +23,11 @@ def fields_of(line: Column) -> Column:
     return find_all(line, r"\S+")
 
 
+def is_tidy_triple(line: Column) -> Column:
+    """A test that nearly all triples pass and nothing else does, at half the cost of finding the fields."""
+    return line.rlike(r"\A[!-\uD7FF]+ [!-\uD7FF]+ [!-\uD7FF]+ \.\z")
+
+
 def is_triple(line: Column, fields: Column) -> Column:
     """Whether a line is a triple: three terms and a terminator, without indentation."""
     return (F.size(fields) == _FIELDS_PER_TRIPLE) & ~F.substring(line, 1, 1).isin(*_WHITE_SPACE)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.triples import fields_of, is_comment, is_triple, term_of
+from linkloom.functions.triples import fields_of, is_comment, is_tidy_triple, is_triple, term_of
 from linkloom.operators.columns import applied, with_computed
 
 TERMS = ("subject", "predicate", "object")
@@ -44,7 +44,8 @@ def address_lines(lines: DataFrame) -> DataFrame:
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``(line, n_fields)`` for every line that is neither a comment nor a triple."""
-    checked = split_lines(lines.where(~is_comment(F.col("line"))))
+    line = F.col("line")
+    checked = split_lines(lines.where(~is_comment(line) & ~is_tidy_triple(line)))
     return checked.where(~F.col("is_triple")).select("line", "n_fields")
 
 

@@ -115,6 +115,14 @@ def test_tagger_without_training_data_finds_nothing(spark):
     assert [row.predicted for row in tagged.collect()] == ["O", "O"]
 
 
+def test_weights_too_many_to_broadcast_give_the_same_tags(spark):
+    tokens = tokens_of(spark, ["Em { Vila_PLACE Bo_PLACE } .", "Com { Ka_PERSON } ."])
+    tagger = Tagger.train(tokens, LABELS)
+    tagged = tagger.tag(tokens, max_broadcast_rows=0)
+    assert bag(tagged) == bag(tagger.tag(tokens))
+    assert tagged.where("label <> predicted").isEmpty()
+
+
 def test_self_training_recovers_labels_that_were_hidden(spark, tables):
     tokens = featurised_tokens(selected_plan(spark, tables).labelled_sentences).withColumn("truth", F.col("label"))
     is_hidden = F.pmod(F.hash("iri", "sentence_no"), F.lit(20)) == 0

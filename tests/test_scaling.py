@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators.joins import lookup
 from linkloom.queries.annotation import annotate_articles, extract_links
 from linkloom.queries.corpus import top_entities
-from tests.helpers import final_plan
+from tests.helpers import bag, final_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 ADAPTIVE = {
@@ -45,3 +45,12 @@ def test_annotation_reads_targets_and_words_apart_and_once_each(spark, snapshot,
 
 def test_ranking_is_limited_before_the_shuffle(spark, snapshot):
     assert re.search(r"WindowGroupLimit.*Partial", final_plan(top_entities(spark, snapshot)))
+
+
+def test_annotation_is_the_same_after_shuffle_files_are_lost(spark, snapshot, configure):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    typed = annotate_articles(spark, snapshot)
+    before = bag(typed)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert bag(typed) == before
