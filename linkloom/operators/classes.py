@@ -66,9 +66,9 @@ def winning_classes(entities: DataFrame, classes: Sequence[str]) -> DataFrame:
 
 
 def strongest_class(classes: Sequence[str]) -> Column:
-    """An aggregate: the earliest of ``classes`` among a group's ``cls`` values."""
+    """An aggregate: the earliest of ``classes`` among a group's ``cls`` values, or null if it has none."""
     names = F.lit(list(classes))
-    return F.element_at(names, F.min(F.array_position(names, F.col("cls"))).cast("int"))
+    return F.try_element_at(names, F.min(F.array_position(names, F.col("cls"))).cast("int"))
 
 
 def linked_classes(page_links: DataFrame, entities: DataFrame, classes: Sequence[str]) -> DataFrame:

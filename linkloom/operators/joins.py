@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 _HASH, _SALT = "_key_hash", "_salt"
 _HOT_SHARE = 0.005
 _SALTS_PER_PARTITION = 4
+_BITMAP_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -33,6 +34,19 @@ def among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: lookup(rows, keys, keys.columns, "left_semi")
 
 
+def probably_among(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Like ``among``, but without shuffling the rows, and so letting some others through.
+
+    The keys are hashed into a bitmap that has at most ``_BITMAP_WORDS`` rows however many keys there are,
+    which is why it can be broadcast. Use it before a join that few of very many rows survive.
+    """
+    key_hash = F.xxhash64(*keys.columns)
+    word, bit = F.pmod(F.shiftright(key_hash, 6), _BITMAP_WORDS), F.pmod(key_hash, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    return lambda rows: rows.join(bitmap, (word == F.col("_word")) & (F.getbit("_bits", bit) == 1), "left_semi")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

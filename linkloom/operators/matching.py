@@ -18,7 +18,7 @@ from linkloom.operators.annotation import mentions, with_classes
 from linkloom.operators.articles import running_text
 from linkloom.operators.classes import strongest_class
 from linkloom.operators.columns import numbered, with_computed
-from linkloom.operators.joins import attach, lookup
+from linkloom.operators.joins import attach, lookup, probably_among
 from linkloom.storage.scratch import materialize
 
 _SHORT_NAME_TOKENS = 4
@@ -40,12 +40,15 @@ def match_names(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFr
     length = F.size(F.split("name", " "))
     long_names = dictionary.where(length > _SHORT_NAME_TOKENS)
 
+    def beginning(width: int) -> list[Column | str]:
+        return [*on[:-1], F.substring_index("name", " ", width).alias("name")]
+
     def extend(phrases: DataFrame, names: DataFrame, width: int, next_length: Column) -> DataFrame:
-        beginning = F.array_join(F.slice(F.split("name", " "), 1, width), " ")
-        index = names.groupBy(*on[:-1], beginning.alias("name")).agg(F.collect_set(next_length).alias("lengths"))
+        index = names.groupBy(*beginning(width)).agg(F.collect_set(next_length).alias("lengths"))
         return _phrases(documents, lookup(phrases, index, on), key)
 
-    words = numbered(documents, "tokens", "token_no", "name", key)
+    may_start_name = probably_among(dictionary.select(*beginning(1)))
+    words = may_start_name(numbered(documents, "tokens", "token_no", "name", key))
     short = extend(words, dictionary, 1, F.least(length, F.lit(_SHORT_NAME_TOKENS)))
     long = extend(short, long_names, _SHORT_NAME_TOKENS, length)
     return _leftmost_longest(lookup(short, dictionary, on).union(lookup(long, long_names, on)), key)

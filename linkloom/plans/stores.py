@@ -90,31 +90,36 @@ class ClassStore:
         """Store a snapshot of parsed triples and its winning classes, unless the store has been loaded."""
         self.types.load(types)
         if not self.table.exists():
-            self.table.create(self._winners(self.types.read(), self.redirects))
+            direct = class_operators.direct_classes(self.types.read(), self.classes)
+            entities = class_operators.class_bits(direct, self.redirects, self.classes)
+            self.table.create(class_operators.winning_classes(entities, self.classes))
 
     def merge(self, feed: DataFrame, batch: str) -> None:
         """Apply rows of the type feed, deciding again only for their subjects and the redirects to them."""
         if self.table.has_batch(batch):
             return
         self.types.merge(feed, batch)
-        touched = class_operators.direct_classes(changes.valid_type_changes(feed), self.classes).select("iri")
         with scratch_scope():
-            followers = class_operators.links_to_entities(self.redirects, touched).select("source")
-            affected = materialize(touched.union(followers).distinct())
-            # A redirect may have a second target, untouched by this batch, whose classes still count.
-            redirects = materialize(lookup(self.redirects, affected.toDF("source"), "source", "left_semi"))
-            consulted = affected.union(redirects.select("target")).toDF("subject").distinct()
-            winners = self._winners(self.types.read(among(consulted)), redirects)
-            self.table.replace(batch, lookup(winners, affected, "iri", "left_semi"), cleared_keys=affected)
+            donors = materialize(self._donors(feed))
+            types = self.types.read(among(donors.select("subject").distinct()))
+            offers = class_operators.direct_classes(types, self.classes).toDF("subject", "cls")
+            winner = class_operators.strongest_class(self.classes).alias("cls")
+            self.table.replace(batch, lookup(donors, offers, "subject", "left").groupBy("iri").agg(winner))
 
     def read(self) -> DataFrame:
         """``(iri, cls)`` for every entity."""
-        return self.table.read()
+        return self.table.read().where(F.col("cls").isNotNull())
+
+    def _donors(self, feed: DataFrame) -> DataFrame:
+        """``(iri, subject)``: each resource that the feed may affect, with every subject whose classes it takes.
 
-    def _winners(self, types: DataFrame, redirects: DataFrame) -> DataFrame:
-        direct = class_operators.direct_classes(types, self.classes)
-        entities = class_operators.class_bits(direct, redirects, self.classes)
-        return class_operators.winning_classes(entities, self.classes)
+        A redirect may have a second target, untouched by the feed, whose classes still count.
+        """
+        touched = class_operators.direct_classes(changes.valid_type_changes(feed), self.classes).select("iri")
+        followers = class_operators.links_to_entities(self.redirects, touched.distinct()).select("source")
+        affected = touched.union(followers).distinct()
+        onward = lookup(self.redirects, affected.toDF("source"), "source", "left_semi")
+        return affected.withColumn("subject", F.col("iri")).union(onward.select("source", "target"))
 
 
 class CorpusStore:

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, probably_among
 from linkloom.queries.annotation import annotate_articles, extract_links
 from linkloom.queries.corpus import top_entities
 from tests.helpers import bag, final_plan
@@ -30,6 +30,12 @@ def test_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, configure, set
     assert max(sizes) < n_rows / 10
 
 
+def test_bitmap_filter_keeps_every_key_and_few_others(spark):
+    kept = spark.range(200_000).transform(probably_among(spark.range(0, 200_000, 10)))
+    assert kept.where("id % 10 = 0").count() == 20_000
+    assert kept.count() < 20_200
+
+
 def test_each_markup_pass_runs_once_and_in_the_jvm(spark, snapshot):
     plan = final_plan(extract_links(spark, snapshot).where(F.col("form") != ""))
     assert plan.count("math expression") == 1
