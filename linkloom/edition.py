@@ -2,12 +2,22 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from locale import locale_alias
 
 DEFAULT_HOST = "dbpedia.org"
 
 # The spellings that mark a page as a redirect, so that it is left out of the corpus.
 REDIRECT_KEYWORDS = ("#REDIRECT", "#Redirect")
 
+# What starts a link to another language edition: the two-letter codes of all locales, and longer edition codes.
+LANGUAGE_PREFIXES = (
+    *sorted({name[:2] for name in locale_alias.values() if name[2:3] in ("_", ".")}),
+    *(
+        "als ang arz ast azb bar bat-smg be-tarask be-x-old bpy cbk-zam ceb ckb fiu-vro io jv la lmo map-bms min mwl "
+        "nap nds nds-nl pms pnb roa-rup roa-tara scn sco sh simple vec vo war zh-classical zh-min-nan zh-yue"
+    ).split(),
+)
+
 # The classes tagged by default, strongest first.
 ENTITY_CLASSES = ("Organisation", "Person", "Place")
 
@@ -22,6 +32,7 @@ class Edition:
     language: str
     host: str = DEFAULT_HOST
     redirect_keywords: tuple[str, ...] = REDIRECT_KEYWORDS
+    language_prefixes: tuple[str, ...] = LANGUAGE_PREFIXES
 
     @property
     def resource_prefix(self) -> str:

@@ -11,11 +11,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkloom.edition import ENTITY_CLASSES, labels_of
-from linkloom.functions.strings import TextStep, find_all, interleave, let, recode, rewrite_matches, split_after_last
+from linkloom.functions.strings import TextStep, find_all, interleave, let, recode, rewrite_matches
 from linkloom.functions.tokens import form_tokens
 
 _MARKER = r"(?s)\{\[((?>.[^|]*)\|.[^\]]*+.*?)\]\}"
 
+# Put after a text, this completes an opener that the text leaves open. No match can then fail and be scanned again.
+_END_MARKER = "{[ | ]}"
+
 # An opener that is never closed takes the rest of the text with it, so the scan stays linear.
 _TYPED_SPAN = r"(?s)<\[(.*?\]>|.*)"
 
@@ -24,26 +27,30 @@ def link_marker(form: Column, instance: Column) -> Column:
     return F.concat(F.lit("{["), form, F.lit("|"), instance, F.lit("]}"))
 
 
-def marked_links(text: Column) -> Column:
-    """The markers of a text from left to right, as an array of ``(form, instance)``."""
+def marker_contents(text: Column) -> Column:
+    """What stands inside each marker of a text, and last inside the one that ``_END_MARKER`` ends."""
+    return find_all(F.concat(text, F.lit(_END_MARKER)), _MARKER, 1)
+
+
+def marked_links(contents: Column) -> Column:
+    """From a text's ``marker_contents``, its markers from left to right as an array of ``(form, instance)``."""
 
     def parts(inner: Column) -> Column:
         bar = F.locate("|", inner, 2)
         return F.struct(F.left(inner, bar - 1).alias("form"), F.substr(inner, bar + 1).alias("instance"))
 
-    closed, _ = split_after_last(text, "]}")
-    return F.transform(find_all(closed, _MARKER, 1), parts)
+    return F.transform(F.slice(contents, 1, F.array_size(contents) - 1), parts)
 
 
-def link_gaps(text: Column) -> Column:
+def link_gaps(text: Column, contents: Column) -> Column:
     """The stretches of a text before, between and after its markers: one more than there are markers."""
-    closed, rest = split_after_last(text, "]}")
+    last = F.concat(F.lit("{["), F.element_at(contents, -1), F.lit("]}"))
+    left_open, n_gaps = F.left(last, F.length(last) - len(_END_MARKER)), F.array_size(contents)
 
-    def with_rest(gaps: Column) -> Column:
-        last = F.concat(F.element_at(gaps, -1), rest)
-        return F.concat(F.slice(gaps, 1, F.size(gaps) - 1), F.array(last))
+    def completed(gaps: Column) -> Column:
+        return F.concat(F.slice(gaps, 1, n_gaps - 1), F.array(F.concat(F.element_at(gaps, n_gaps), left_open)))
 
-    return let(F.split(closed, _MARKER), with_rest)
+    return let(F.split(F.concat(text, F.lit(_END_MARKER)), _MARKER), completed)
 
 
 def typed_text(gaps: Column, forms: Column, classes: Column) -> Column:

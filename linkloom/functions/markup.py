@@ -36,10 +36,12 @@ _IMAGE = rf"\[\[(?i:{any_of(IMAGE_NAMESPACES)}):(?:[^\[\]]++|\[\[[^\[\]]*+\]\])*
 _TABLE_LINE = r"(?md)^(?:(?:\{\||\|[}-]).*|(?:\|\+|[|!])(.*))"
 _CELL_ATTRIBUTE = r"(?:[^|!\[]++|!(?!!)|\[(?!\[))*+\|(?!\|)"
 _CELL_START = rf"(?:\|\||!!)(?:{_CELL_ATTRIBUTE})?"
+# The group takes the text before the tag, stepping over every other ref tag whole so that none is scanned again.
+_EMPTY_FOOTNOTE = r"\G((?:[^<]++|<ref\s[^>]*+(?!(?<=/)>)|<(?!ref(?:\s|/>)))*+)<ref[^>]*+>"
 
 
 def _element(name: str, replacement: str) -> TextStep:
-    return span_substitution(rf"<{name}(?:/?>|\s[^>]*>)", f"</{name}>", replacement)
+    return span_substitution(rf"<{name}(?=/?>|\s)", f"</{name}>", replacement, rest_of_opener="[^>]*+>")
 
 
 def flatten_tables(text: Column) -> Column:
@@ -80,7 +82,7 @@ def mark_links(edition: Edition) -> TextStep:
 
 BLOCKS = (
     span_substitution("<!--", "-->", ""),
-    substitution(r"<ref(?:\s[^>]*)?/>", " ", needs="/>"),
+    substitution(_EMPTY_FOOTNOTE, "$1 ", needs="/>"),
     _element("ref", " "),
     _element("source", SOURCE_PLACEHOLDER),
     _element("math", MATH_PLACEHOLDER),

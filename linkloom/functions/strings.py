@@ -70,25 +70,14 @@ def substitution(pattern: str, replacement: str, needs: str | None = None) -> Te
     return step
 
 
-def split_after_last(text: Column, closer: str) -> tuple[Column, Column]:
-    """The text through the last ``closer``, and the text after it.
+def span_substitution(opener: str, closer: str, replacement: str, rest_of_opener: str = "") -> TextStep:
+    """A step that replaces each span from the pattern ``opener``, which starts with ``<``, through the next ``closer``.
 
-    A pattern for ``opener ... closer`` rescans the rest of the text for every opener that is never
-    closed. Running it on the first part alone keeps the work linear.
+    If one opener is never closed, no later one is. Each match therefore starts where the last one ended and
+    tries only the next opener, which keeps the work linear.
     """
-    tail = F.substring_index(text, closer, -1)
-    return F.left(text, F.length(text) - F.length(tail)), tail
-
-
-def span_substitution(opener: str, closer: str, replacement: str) -> TextStep:
-    """A step that replaces each span from the pattern ``opener`` through the next literal ``closer``."""
-
-    def step(text: Column) -> Column:
-        head, tail = split_after_last(text, closer)
-        replaced = F.regexp_replace(head, f"(?s){opener}.*?{re.escape(closer)}", replacement)
-        return F.when(text.contains(closer), F.concat(replaced, tail)).otherwise(text)
-
-    return step
+    before = rf"\G((?:[^<]++|(?!{opener})<)*+)"
+    return substitution(f"(?s){before}{opener}{rest_of_opener}.*?{re.escape(closer)}", f"$1{replacement}", closer)
 
 
 def squeeze_spaces(text: Column) -> Column:

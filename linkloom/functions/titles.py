@@ -8,12 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from linkloom.edition import Edition
-from linkloom.functions.strings import replace_literals
+from linkloom.functions.strings import any_of, replace_literals
 
 # The characters that the knowledge base percent-encodes in an IRI.
 ENCODED_CHARACTERS = '"#%<>?[\\]^`{|}'
 
-REDIRECT_PAGE = r"(?i)\A *#(?:REDIRECT|REDIRECIONAMENTO) *\[\[([^\]|#]*)"
+# The keywords that the wiki itself follows, in English and Portuguese.
+WIKI_REDIRECT_KEYWORDS = ("#REDIRECT", "#REDIRECIONAMENTO")
 
 
 def title_iri(title: Column, edition: Edition) -> Column:
@@ -35,6 +36,11 @@ def starts_as_redirect(text: Column, edition: Edition) -> Column:
     return reduce(operator.or_, map(text.startswith, edition.redirect_keywords), F.lit(False))
 
 
-def redirect_title(body: Column) -> Column:
-    """The title that a redirect page points to, in any spelling of the keyword; empty for other pages."""
-    return F.trim(F.regexp_extract(body, REDIRECT_PAGE, 1))
+def redirect_pattern(edition: Edition) -> str:
+    """Matches a redirect page by the wiki's or the edition's keywords in any ASCII case; the group is the target."""
+    return rf"(?i)\A *{any_of({*WIKI_REDIRECT_KEYWORDS, *edition.redirect_keywords})} *\[\[([^\]|#]*)"
+
+
+def redirect_title(body: Column, edition: Edition) -> Column:
+    """The title that a redirect page points to; empty for other pages."""
+    return F.trim(F.regexp_extract(body, redirect_pattern(edition), 1))

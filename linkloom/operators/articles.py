@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.edition import Edition
-from linkloom.functions.links import link_gaps, marked_links
+from linkloom.functions.links import link_gaps, marked_links, marker_contents
 from linkloom.functions.markup import basic_grammar
 from linkloom.functions.strings import TextStep, interleave
 from linkloom.functions.titles import starts_as_redirect, title_iri
@@ -46,8 +46,9 @@ def cut_at_links(plain: DataFrame) -> DataFrame:
     Nothing is lost, and a step that needs only the link targets, or only the words, reads just that
     column of a stored table.
     """
-    parts = {"gaps": applied(plain, link_gaps, "text"), "links": applied(plain, marked_links, "text")}
-    return plain.withColumns(parts).drop("text")
+    marked = plain.withColumn("contents", applied(plain, marker_contents, "text"))
+    parts = {"gaps": link_gaps(F.col("text"), F.col("contents")), "links": applied(plain, marked_links, "contents")}
+    return marked.withColumns(parts).drop("text", "contents")
 
 
 def with_article_id(articles: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.nesting import nesting_profile
 from linkloom.operators.articles import running_text
+from linkloom.operators.columns import with_computed
 from linkloom.operators.joins import lookup
 
 # Delimiters that only broken or nested markup leaves behind in running text.
@@ -80,3 +82,9 @@ def markup_residue(articles: DataFrame) -> DataFrame:
         .groupBy("iri", "mark")
         .agg(F.sum((removed / F.octet_length(mark)).cast("long")).alias("n_found"))
     )
+
+
+def with_nesting(articles: DataFrame, depth_limit: int) -> DataFrame:
+    """Add the ``nesting_profile`` of ``body``, and ``too_deep``: whether its depth exceeds the limit."""
+    profiled = with_computed(articles, "profile", nesting_profile(F.col("body"))).select(*articles.columns, "profile.*")
+    return profiled.withColumn("too_deep", F.col("max_depth") > depth_limit)

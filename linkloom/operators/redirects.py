@@ -12,7 +12,7 @@ from linkloom.storage.scratch import RollingTable
 
 def redirect_hops(articles: DataFrame, edition: Edition) -> DataFrame:
     """``(source, target)``: the next hop of each redirect page. Of several hops the first is taken."""
-    pages = with_computed(articles, "hop", redirect_title(F.col("body"))).where(F.col("hop") != "")
+    pages = with_computed(articles, "hop", redirect_title(F.col("body"), edition)).where(F.col("hop") != "")
     return pages.groupBy(title_iri(F.col("title"), edition).alias("source")).agg(
         F.min(title_iri(F.col("hop"), edition)).alias("target")
     )

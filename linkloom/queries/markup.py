@@ -76,9 +76,19 @@ def plain_articles(spark: SparkSession, folder: str) -> DataFrame:
     return whole_plan(spark, folder).plain
 
 
-def full_markup_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every article as linked plain text by the full grammar, which also resolves nested and broken markup."""
-    return replace(whole_plan(spark, folder), grammar=full_grammar).plain
+def full_markup_text(spark: SparkSession, folder: str, depth_limit: int = 40) -> DataFrame:
+    """Every article as linked plain text by the full grammar, which also resolves nested and broken markup.
+
+    Markup of any depth is converted. ``too_deep`` flags the articles beyond the limit, which are mostly damaged.
+    """
+    plan = whole_plan(spark, folder)
+    flagged = audits.with_nesting(plan.articles, depth_limit).select("title", "body", "too_deep")
+    return replace(plan, articles=flagged, grammar=full_grammar).plain
+
+
+def markup_depth(spark: SparkSession, folder: str, depth_limit: int = 2) -> DataFrame:
+    """How deeply each article's templates, links and tables nest, how many marks lack a partner, and a flag."""
+    return audits.with_nesting(whole_plan(spark, folder).content, depth_limit).drop("title", "body")
 
 
 def unlinked_text(spark: SparkSession, folder: str) -> DataFrame:

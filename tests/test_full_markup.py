@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.functions.full_markup import MAX_DEPTH, full_grammar
+from linkloom.functions.full_markup import full_grammar
 from linkloom.operators.audits import markup_residue
 from linkloom.queries.markup import full_markup_text
 from linkloom.queries.snapshot import whole_plan
@@ -23,8 +23,12 @@ CASES = {
     "redirect in any spelling": (" #redirecionamento [[Ka]]", ""),
     "nested templates": ("a {{b|{{c|{{{1}}}}}|{d}x}} e", "a e"),
     "unclosed template": ("a {{b {{c}} d", "a b d"),
-    "deepest nest": ("a " + "{{x" * MAX_DEPTH + "}}" * MAX_DEPTH + " b", "a b"),
-    "nest beyond the limit": ("a " + "{{x" * (MAX_DEPTH + 1) + "}}" * (MAX_DEPTH + 1) + " b", "a x b"),
+    "deep templates": ("a " + "{{x|k=v " * 40 + "}}" * 40 + " b", "a b"),
+    "very deep templates": ("a " + "{{x" * 50_000 + "}}" * 50_000 + " b", "a b"),
+    "stray closer": ("a }} b {{c}} d {{ e", "a b d e"),
+    "deep images": ("a " + "[[Imagem:x|y " * 40 + "]]" * 40 + " b", "a b"),
+    "image after an unclosed link": ("[[a [[Imagem:x|[[b]]]] c", "a c"),
+    "deep tables": ("{| x\n| a\n" * 40 + "|}\n" * 40 + "| b", "a " * 40 + "| b"),
     "verbatim": ("<nowiki>[[a]] {{b}} ''c'' <!-- d --> &amp;</nowiki>", "[[a]] {{b}} ''c'' <!-- d --> &"),
     "verbatim lines": ("<pre>\n== a ==\n* b</pre>", "== a == * b"),
     "verbatim in a comment": ("a<!-- <nowiki> -->b", "ab"),
@@ -47,6 +51,17 @@ CASES = {
     "rules and switches": ("a\n----\n__NOTOC__b", "a b"),
     "marker look-alikes": ("{[0]} <[a]> [[Ka]]", "{ [0] } < [a] > " + link("Ka", "Ka")),
     "empty link between brackets": ("{[[]][a", "{ [a"),
+    "brackets in a label": ("[[Ka|a [b] c]] [[Ka|d [e]]]", f"{link('a [b] c', 'Ka')} {link('d [e]', 'Ka')}"),
+    "line feed in a label": ("[[Ka|a\nb]]", link("a b", "Ka")),
+    "short word before a colon": ("[[rio:Bo|Bo]]", link("Bo", "Rio:Bo")),
+    "long language codes": ("a[[simple:Foo]][[zh-min-nan:Foo]]", "a"),
+    "comparisons are no tags": ("se x<y e z>w", "se x<y e z>w"),
+    "address schemes": ("[ftp://a.example b] [//c.example d] [mailto:e@f.example g] [h:i j]", "b d g [h:i j]"),
+    "heading elements": ("<h2>Titulo</h2>Uma frase.\n<H3 id=x>Aberto\nOutra.", "Uma frase. Outra."),
+    "paragraph with emphasis, links and footnotes": (
+        "A '''[[Serra Bo|serra]]''' tem [[lago]]s<ref name=a>{{citar|t={{en}} [[Ka]]}}</ref> frios.<ref name=a/>",
+        f"A {link('serra', 'Serra Bo')} tem {link('lagos', 'Lago')} frios.",
+    ),
     "long table": ("{|\n" + "| a || b\n|-\n" * 20_000 + "|}", " ".join(["a b"] * 20_000)),
 }
 
