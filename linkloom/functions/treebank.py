@@ -1,7 +1,8 @@
 """Sentences and tokens by Penn Treebank conventions, for trainers that expect them.
 
-Abbreviations, initials, numbers and web addresses stay whole and end no sentence. Clitics are split off
-(``do n't``, ``tornou -se``), quotes become opening and closing pairs, and brackets are written by name.
+Abbreviations, initials, numbers, ordinals, and web and e-mail addresses stay whole. Clitics and fused words
+are split (``do n't``, ``dar -lhe -ia``, ``can not``), quotes become opening and closing pairs, and brackets
+are written by name. An abbreviation that ends a sentence is followed by a full stop of its own.
 Braces stay braces, since they delimit the tagged names.
 """
 
@@ -13,15 +14,26 @@ from linkloom.functions.sentences import SentenceRules
 from linkloom.functions.strings import any_of, find_all, recode
 from linkloom.functions.tokens import BRACKET_NAMES, WORD_CHARACTER
 
-# Portuguese and English words that are written with a full stop and do not end a sentence.
-ABBREVIATIONS = (
-    "Av Cia Co Corp Dr Dra Eng Exa Gen Inc Jr Ltd Ltda Mr Mrs Ms Pe Prof Profa Sr Sra Srta St Sta Sto "
-    "aprox cap cf ed etc fig hab pp pág séc vol vs"
+# Portuguese and English abbreviations: those that lead up to a word, those that are abbreviations only before a
+# number, and those that may end a sentence.
+TITLES = "Av Dr Dra Eng Exa Gen Mr Mrs Ms Pe Prof Profa Sr Sra Srta St Sta Sto aprox cf e.g i.e p.ex vs".split()
+BEFORE_NUMBERS = "art arts c ca cap ed fig fl n no nr núm p pp pág págs séc tel v vol vols".split()
+CLOSING_ABBREVIATIONS = "Cia Co Corp Inc Jr Ltd Ltda a.C a.m al d.C etc hab p.m".split()
+
+# Words that show that an initial or an acronym before them has ended a sentence.
+SENTENCE_STARTERS = (
+    "A Ao Após As Assim Com Como Depois Desde Durante Ela Elas Ele Eles Em Era Essa Esse Esta Este Foi Hoje Já Mas "
+    "Na Nas No Nos Não O Os Para Por Quando Se Seu Sua Também Um Uma "
+    "After An But He However In It She That The Then There They This We When"
 ).split()
 
-# Portuguese pronouns that attach to a verb with a hyphen, and English contractions after an apostrophe.
-ENCLITICS = "a as la las lhe lhes lo los me na nas no nos o os se te vos".split()
+# Portuguese pronouns that attach to a verb with a hyphen, and the tense endings that may follow them.
+ENCLITICS = "a as la las lha lhas lhe lhes lho lhos lo los me na nas no nos o os se te vos".split()
+TENSE_ENDINGS = "ei eis emos ia iam ias á ás ão íamos íeis".split()
+
+# English contractions after an apostrophe, and words that count as two.
 CONTRACTIONS = "d ll m re s ve".split()
+FUSED_WORDS = (("can", "not"), ("gim", "me"), ("gon", "na"), ("got", "ta"), ("lem", "me"), ("wan", "na"))
 
 _SPELLINGS = {
     **{bracket: name for name, bracket in BRACKET_NAMES.items() if bracket not in "{}"},
@@ -32,28 +44,39 @@ _SPELLINGS = {
     "…": "...",
 }
 
-_WORD_END = rf"(?![-']?{WORD_CHARACTER})"
-_CLITIC = rf"(?:-{any_of(ENCLITICS)}|'{any_of(CONTRACTIONS)}|n't){_WORD_END}"
-_ABBREVIATION = rf"(?:{any_of(ABBREVIATIONS)}|\p{{Lu}})\."
+_WORD_START, _WORD_END = rf"(?<!{WORD_CHARACTER})", rf"(?![-']?{WORD_CHARACTER})"
+_PRONOUN, _ENDING = f"-{any_of(ENCLITICS)}", f"-{any_of(TENSE_ENDINGS)}"
+_CLITIC = (
+    rf"(?=[-'nN])(?iu:{_PRONOUN}(?=(?:{_PRONOUN})?(?:{_ENDING})?{_WORD_END})"
+    rf"|(?:(?=-)(?<={_PRONOUN}){_ENDING}|'{any_of(CONTRACTIONS)}|n't){_WORD_END})"
+)
+_NUMBERED, _NUMBER = rf"(?iu:{any_of(BEFORE_NUMBERS)})\.", rf"(?:\d|[IVXLC]++{_WORD_END})"
 _TOKEN = "|".join(
     (
         r"https?://[^ ]*[^ .,;:!?)\"”»]",
-        r"(?:\p{L}\.){2,}+",
-        _ABBREVIATION,
+        rf"{WORD_CHARACTER}[\p{{L}}\w.+-]{{0,63}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++",
+        r"(?:\d++|[nN])\.[ºª°]s?",
+        rf"(?=\p{{L}}{{1,5}}+\.)(?:(?:\p{{L}}\.){{2,}}+|{any_of(TITLES + CLOSING_ABBREVIATIONS)}\.|\p{{Lu}}\."
+        rf"|{_NUMBERED}(?= ?{_NUMBER}))(?!\.\.)",
         r"\d+(?:[.,:/]\d+)++",
         rf"(?<={WORD_CHARACTER}){_CLITIC}",
-        rf"\p{{L}}+(?=n't{_WORD_END})",
+        rf"\p{{L}}+(?=(?i:n't){_WORD_END})",
+        *(rf"(?i:{first}(?={second}{_WORD_END}))" for first, second in FUSED_WORDS),
         rf"{WORD_CHARACTER}+(?:(?!{_CLITIC})[-'&]{WORD_CHARACTER}+)*+",
         r"\.{3,}|[!?]+|--+|[^ ]",
     )
 )
 
-# The space after a full stop, ! or ? and any closing marks, unless a small letter comes next or the stop
-# belongs to an abbreviation.
-_SENTENCE_BREAK = (
-    r" (?<=[.!?…][\"'”’»)\]]{0,3} )(?!\p{Ll})"
-    rf"(?<!(?<!{WORD_CHARACTER}){_ABBREVIATION} )(?<!\.\p{{L}}\. )"
+# The space after a full stop, ! or ? and any closing marks ends a sentence, unless one of these holds there.
+_CLOSING = rf"{_WORD_START}{any_of(CLOSING_ABBREVIATIONS)}\. "
+_CONTINUATIONS = (
+    r"\p{Ll}",
+    rf"(?<={_WORD_START}{any_of(TITLES)}\. )",
+    rf"(?<={_WORD_START}{_NUMBERED} ){_NUMBER}",
+    rf"(?<={_CLOSING})[^\p{{Lu}}{{\"“«]",
+    rf"(?<={_WORD_START}\p{{Lu}}\. |\.\p{{L}}\. )(?<!{_CLOSING})(?!{any_of(SENTENCE_STARTERS)}[ ,])",
 )
+_SENTENCE_BREAK = rf" (?<=[.!?…][\"'”’»)\]]{{0,3}} )(?!{'|'.join(_CONTINUATIONS)})"
 
 
 def treebank_tokens(text: Column, kept_whole: str | None = None) -> Column:
@@ -75,4 +98,6 @@ class TreebankRules(SentenceRules):
 
     def tokenise(self, piece: Column) -> Column:
         tagged_token = rf"(?<![^ {{])[^ {{}}]+{self.suffix}(?=[ }}])"
-        return F.array_join(treebank_tokens(piece, tagged_token), " ")
+        sentence = F.array_join(treebank_tokens(piece, tagged_token), " ")
+        # A last single capital, as in "Pedro I.", gives its stop to the sentence; an abbreviation keeps a copy.
+        return F.regexp_replace(sentence, r"\.\z(?<=(?<![^ ])\p{Lu}\.)|(\.)\z(?<=\p{L}\.)", "$1 .")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.edition import ENTITY_CLASSES, by_precedence
 from linkloom.functions.labels import column_block, gold_labels, sentence_labels
-from linkloom.functions.links import link_gaps, marked_links, tag_names
+from linkloom.functions.links import tag_names
 from linkloom.functions.sentences import SentenceRules, last_tagged_sentence
 from linkloom.functions.tokens import form_tokens
 from linkloom.functions.treebank import TreebankRules
@@ -28,11 +28,14 @@ def sentences(spark, rules, typed_text):
         ("{[x|y|z]}", [("x", "y|z")], ["", ""]),
         ("{[|x]} a {[A|B]} {[c", [("|x]} a {[A", "B")], ["", " {[c"]),
         ("a {[b|c", [], ["a {[b|c"]),
+        ("{[A|B]} {[0]} {[c|]} {[", [("A", "B")], ["", " {[0]} {[c|]} {["]),
+        ("{[ | ]}", [(" ", " ")], ["", ""]),
+        ("", [], [""]),
+        (None, None, None),
     ],
 )
 def test_markers(spark, text, links, gaps):
-    assert evaluate(spark, marked_links, text) == links
-    assert evaluate(spark, link_gaps, text) == gaps
+    assert cut_at_links(frame(spark, "text string", [(text,)])).first() == (gaps, links)
 
 
 def test_annotation_keeps_all_rows_of_an_iri_with_a_typed_link(spark):
@@ -87,6 +90,18 @@ def test_last_tagged_sentence(spark, text, expected):
         ("A 'vila' fica em http://a.example/b.", ["A ` vila ' fica em http://a.example/b ."]),
         ("A <[Bo S.A.|Organisation]> faliu.", ["A { Bo_ORGANISATION S.A._ORGANISATION } faliu ."]),
         ('Em <["Bo" (sul)|Place]>', ["Em { ``_PLACE Bo_PLACE ''_PLACE -LRB-_PLACE sul_PLACE -RRB-_PLACE }"]),
+        ("Ver p. 12 e art. 5 da lei.", ["Ver p. 12 e art. 5 da lei ."]),
+        ("No séc. XIX. He liked art. Then he left.", ["No séc. XIX .", "He liked art .", "Then he left ."]),
+        ("O n.º 3 da 2.ª rua.", ["O n.º 3 da 2.ª rua ."]),
+        ("Viu rios etc. Depois saiu.", ["Viu rios etc. .", "Depois saiu ."]),
+        ("Rios etc. e lagos.", ["Rios etc. e lagos ."]),
+        ("Veio D. Pedro I. Depois morreu.", ["Veio D. Pedro I .", "Depois morreu ."]),
+        ("Surgiu em 300 a.C. Depois caiu.", ["Surgiu em 300 a.C. .", "Depois caiu ."]),
+        ("Leu J.R. Bo nos E.U.A. Depois saiu.", ["Leu J.R. Bo nos E.U.A. .", "Depois saiu ."]),
+        ("I cannot, DON'T, gonna.", ["I can not , DO N'T , gon na ."]),
+        ("Dar-lhe-ia o dia-a-dia; deu-se-lhe.", ["Dar -lhe -ia o dia-a-dia ; deu -se -lhe ."]),
+        ("Para a.b@c.example.", ["Para a.b@c.example ."]),
+        ("Com <[Bo Ltda. Sul|Place]>.", ["Com { Bo_PLACE Ltda._PLACE Sul_PLACE } ."]),
     ],
 )
 def test_treebank_conventions(spark, text, expected):
