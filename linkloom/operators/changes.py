@@ -14,17 +14,17 @@ from linkloom.operators.triples import TERMS, split_lines
 def publication_windows(feed: DataFrame, count: int) -> Iterator[tuple[str, DataFrame]]:
     """Cut a stored feed into ``count`` equal spans of ``published_at``, each with a name for its batch.
 
-    The names depend on the feed's extent and size, so that a feed that has grown is never taken for one
+    The names hold a digest of all rows that ignores their order, so that another feed is never taken for one
     that was applied before.
     """
-    published_at = F.col("published_at")
-    first, last, n_rows = feed.agg(F.min(published_at), F.max(published_at), F.count("*")).first()
-    if not n_rows:
+    published_at, digest = F.col("published_at"), F.md5(F.sum(F.xxhash64("*").cast("decimal(38, 0)")).cast("string"))
+    first, last, digest = feed.agg(F.min(published_at), F.max(published_at), digest).first()
+    if first is None:
         return
     span = last - first + timedelta(seconds=1)
     bounds = [F.lit((first + span * step / count).isoformat()).cast("timestamp_ntz") for step in range(count + 1)]
     for number, (start, end) in enumerate(pairwise(bounds), 1):
-        name = f"{last:%Y%m%dT%H%M%S%f}-{n_rows}-{number}of{count}"
+        name = f"{last:%Y%m%dT%H%M%S%f}-{digest}-{number}of{count}"
         yield name, feed.where((published_at >= start) & (published_at < end))
 
 
@@ -37,7 +37,7 @@ def effective_changes(
     """
     others = [column for column in changes.columns if column not in keys]
     latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("change"))
-    known = applied.dropna(subset=list(order)).select(*keys, F.struct(*order).alias("known"))
+    known = applied.where(F.col(order[0]).isNotNull()).select(*keys, F.struct(*order).alias("known"))
     compared = lookup(latest.select(*keys, "change.*"), known, keys, "left")
     return compared.where(F.col("known").isNull() | (F.struct(*order) > F.col("known"))).drop("known")
 

@@ -7,45 +7,54 @@ pages and removed triples stay as markers, so that a late, older change cannot b
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.edition import Edition
 from linkloom.operators import changes
 from linkloom.operators import classes as class_operators
 from linkloom.operators.articles import with_iri
-from linkloom.operators.joins import among, lookup
+from linkloom.operators.joins import lookup
 from linkloom.operators.triples import TERMS
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.storage.files import Folder
-from linkloom.storage.keyed_table import KeyedTable, KeyFilter
+from linkloom.storage.keyed_table import KeyedTable
 from linkloom.storage.outputs import append_batch
 from linkloom.storage.scratch import materialize, scratch_scope
 
 
+def _page() -> Column:
+    """What the titles that share an IRI have in common."""
+    return F.replace(F.col("title"), F.lit(" "), F.lit("_")).alias("page")
+
+
 class ArticleStore:
-    """The articles, kept up to date from the edit feed."""
+    """The articles, kept up to date from the edit feed. Titles that share an IRI are stored together."""
 
     def __init__(self, folder: Folder):
-        schema = "title string, body string, rev_id bigint, edited_at timestamp_ntz, deleted boolean"
-        self.table = KeyedTable(folder, schema, ["title"])
+        schema = "page string, title string, body string, rev_id bigint, edited_at timestamp_ntz, deleted boolean"
+        self.table = KeyedTable(folder, schema, ["page", "title"])
 
     def load(self, articles: DataFrame) -> None:
         """Store a snapshot of ``(title, body)``, unless the store has been loaded."""
         if not self.table.exists():
-            unedited = {"rev_id": F.lit(None), "edited_at": F.lit(None), "deleted": F.lit(False)}
+            unedited = {"page": _page(), "rev_id": F.lit(None), "edited_at": F.lit(None), "deleted": F.lit(False)}
             self.table.create(articles.withColumns(unedited))
 
     def merge(self, edits: DataFrame, batch: str) -> None:
         """Apply rows of the edit feed. A title's latest edit by ``edited_at``, then ``rev_id``, decides."""
-        edits = edits.select("title", "body", "rev_id", "edited_at", changes.is_deletion().alias("deleted"))
-        newer = changes.effective_changes(edits, self.table.read(), ["title"], ["edited_at", "rev_id"])
-        self.table.replace(batch, newer)
+        edits = edits.select(_page(), "title", "body", "rev_id", "edited_at", changes.is_deletion().alias("deleted"))
+        stored = self.table.read(edits.select(*self.table.keys))
+        self.table.replace(batch, changes.effective_changes(edits, stored, self.table.keys, ["edited_at", "rev_id"]))
 
-    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
-        """``(title, body, rev_id)``; ``rev_id`` is null for rows of the snapshot."""
-        return self.table.read(narrow).where(~F.col("deleted")).select("title", "body", "rev_id")
+    def read(self, titles: DataFrame | None = None) -> DataFrame:
+        """``(title, body, rev_id)``, of all articles or of those that share an IRI with a ``title`` of ``titles``.
+
+        ``rev_id`` is null for rows of the snapshot.
+        """
+        rows = self.table.read(None if titles is None else titles.select(_page()))
+        return rows.where(~F.col("deleted")).select("title", "body", "rev_id")
 
 
 class TypeStore:
@@ -68,13 +77,14 @@ class TypeStore:
     def merge(self, feed: DataFrame, batch: str) -> None:
         """Apply rows of the type feed. A triple's latest change by ``changed_at``, then ``change_id``, decides."""
         append_batch(changes.invalid_type_changes(feed), self.quarantine, batch)
-        valid = changes.valid_type_changes(feed)
-        newer = changes.effective_changes(valid, self.table.read(), TERMS, ["changed_at", "change_id"])
-        self.table.replace(batch, newer)
+        with scratch_scope():
+            valid = materialize(changes.valid_type_changes(feed))
+            stored = self.table.read(valid.select(*TERMS))
+            self.table.replace(batch, changes.effective_changes(valid, stored, TERMS, ["changed_at", "change_id"]))
 
-    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
-        """``(subject, predicate, object, change_id)``; ``change_id`` is null for triples of the snapshot."""
-        return self.table.read(narrow).where("present").select(*TERMS, "change_id")
+    def read(self, subjects: DataFrame | None = None) -> DataFrame:
+        """``(subject, predicate, object, change_id)``, of all or some subjects; the last is null for the snapshot."""
+        return self.table.read(subjects).where("present").select(*TERMS, "change_id")
 
 
 class ClassStore:
@@ -83,7 +93,8 @@ class ClassStore:
     def __init__(self, folder: Folder, redirects: DataFrame, classes: Sequence[str]):
         self.types = TypeStore(folder / "types")
         self.table = KeyedTable(folder / "winners", "iri string, cls string", ["iri"])
-        self.redirects = redirects
+        self.redirects_from = KeyedTable.fixed(folder / "redirects_from", redirects.distinct(), "source")
+        self.redirects_to = KeyedTable.fixed(folder / "redirects_to", self.redirects_from.read(), "target")
         self.classes = classes
 
     def load(self, types: DataFrame) -> None:
@@ -91,7 +102,7 @@ class ClassStore:
         self.types.load(types)
         if not self.table.exists():
             direct = class_operators.direct_classes(self.types.read(), self.classes)
-            entities = class_operators.class_bits(direct, self.redirects, self.classes)
+            entities = class_operators.class_bits(direct, self.redirects_from.read(), self.classes)
             self.table.create(class_operators.winning_classes(entities, self.classes))
 
     def merge(self, feed: DataFrame, batch: str) -> None:
@@ -101,7 +112,7 @@ class ClassStore:
         self.types.merge(feed, batch)
         with scratch_scope():
             donors = materialize(self._donors(feed))
-            types = self.types.read(among(donors.select("subject").distinct()))
+            types = self.types.read(donors.select("subject"))
             offers = class_operators.direct_classes(types, self.classes).toDF("subject", "cls")
             winner = class_operators.strongest_class(self.classes).alias("cls")
             self.table.replace(batch, lookup(donors, offers, "subject", "left").groupBy("iri").agg(winner))
@@ -115,10 +126,11 @@ class ClassStore:
 
         A redirect may have a second target, untouched by the feed, whose classes still count.
         """
-        touched = class_operators.direct_classes(changes.valid_type_changes(feed), self.classes).select("iri")
-        followers = class_operators.links_to_entities(self.redirects, touched.distinct()).select("source")
-        affected = touched.union(followers).distinct()
-        onward = lookup(self.redirects, affected.toDF("source"), "source", "left_semi")
+        direct = class_operators.direct_classes(changes.valid_type_changes(feed), self.classes)
+        touched = materialize(direct.select("iri").distinct())
+        followers = self.redirects_to.read(touched.toDF("target")).select("source")
+        affected = materialize(touched.union(followers).distinct())
+        onward = self.redirects_from.read(affected.toDF("source"))
         return affected.withColumn("subject", F.col("iri")).union(onward.select("source", "target"))
 
 
@@ -147,9 +159,9 @@ class CorpusStore:
             return
         self.articles.merge(edits, batch)
         with scratch_scope():
-            touched = materialize(with_iri(edits.select("title"), self.edition).select("iri").distinct())
-            current = self.articles.read(lambda rows: with_iri(rows, self.edition).transform(among(touched)))
-            self.table.replace(batch, self._corpus_of(current), cleared_keys=touched)
+            titles = materialize(edits.select("title").distinct())
+            touched = with_iri(titles, self.edition).select("iri")
+            self.table.replace(batch, self._corpus_of(self.articles.read(titles)), cleared_keys=touched)
 
     def read(self) -> DataFrame:
         """``(iri, sentence)``, one row per kept article."""

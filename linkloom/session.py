@@ -19,3 +19,10 @@ DEFAULT_SETTINGS = {
 def start_session(name: str = "linkloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """The running session, or a new one. ``settings`` take priority over ``DEFAULT_SETTINGS``."""
     return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings for which nobody has chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)

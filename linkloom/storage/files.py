@@ -38,7 +38,10 @@ class Folder:
         names = (status.getPath().getName() for status in statuses)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def publish(self, write: Callable[[str], None]) -> None:
+    def create(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def publish(self, write: Callable[[str], None]) -> "OwnFolder":
         """Create the folder whole or not at all, failing if it exists.
 
         ``write`` fills a hidden sibling, which is then renamed. This needs a file system that renames
@@ -55,19 +58,24 @@ class Folder:
         except Exception:
             draft.discard()
             raise
+        return OwnFolder(self.spark, self.path)
 
 
-class TemporaryFolder(Folder):
-    """A freshly named folder under ``parent``. It is the only kind of path that the library deletes."""
-
-    def __init__(self, parent: Folder, prefix: str):
-        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+class OwnFolder(Folder):
+    """A folder that this run has made. It is the only kind of path that the library deletes."""
 
     def discard(self) -> None:
         self._file_system.delete(self._path, True)
         self._file_system.cancelDeleteOnExit(self._path)
 
+
+class TemporaryFolder(OwnFolder):
+    """A freshly named folder under ``parent``."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid.uuid4().hex}")
+
     def create_until_exit(self) -> None:
         """Create the folder, to be deleted when the application ends."""
-        self._file_system.mkdirs(self._path)
+        self.create()
         self._file_system.deleteOnExit(self._path)

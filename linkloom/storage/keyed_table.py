@@ -1,70 +1,99 @@
 """A Parquet table that takes upserts and deletes in batches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from linkloom.operators.joins import among, lookup
-from linkloom.storage.files import Folder
+from linkloom.operators.joins import among, lookup, shuffle_width
+from linkloom.storage.files import Folder, OwnFolder
 from linkloom.storage.outputs import read_subfolders
 from linkloom.storage.scratch import materialize, scratch_scope
 
-KeyFilter = Callable[[DataFrame], DataFrame]
+_BASE, _MERGED, _BATCH = "base", "merged", "batch-"
+_BUCKET = "key_bucket"
+_BUCKET_BYTES = 128 * 2**20
 
-_BASE = "base"
+
+class _Version(NamedTuple):
+    """A folder of the table. It stands for all versions from ``since`` up to its own ``number``."""
+
+    number: int
+    since: int
+    buckets: int
+    label: str
+
+    @classmethod
+    def parse(cls, name: str) -> "_Version":
+        *numbers, label = name.split("-", 3)
+        return cls(*map(int, numbers), label)
+
+    def __str__(self) -> str:
+        return f"{self.number:09d}-{self.since:09d}-{self.buckets}-{self.label}"
 
 
 class KeyedTable:
-    """A full copy of the rows, followed by one folder of changed keys per batch.
+    """A full copy of the rows, followed by a few folders of changed keys.
 
-    Writing a batch costs as much as the batch, not as the table. Its folder appears atomically and is
-    named after it, so a job that was stopped can tell what it has applied. A key may have several
-    rows. There must be one writer at a time.
+    Rows lie in buckets by a hash of the first key column, and are sorted by key. A batch reads only the
+    buckets of its keys and writes only its own rows. Its folder appears atomically and is named after it,
+    so a job that was stopped can tell what it has applied. A key may have several rows. There must be one
+    writer at a time.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], batches_per_compaction: int = 16):
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], max_change_folders: int = 16):
         self.folder = folder
         self.schema = schema
         self.keys = list(keys)
-        self.batches_per_compaction = batches_per_compaction
+        self.max_change_folders = max_change_folders
         self._struct = StructType.fromDDL(schema)
+        self._written: dict[_Version, OwnFolder] = {}
+
+    @classmethod
+    def fixed(cls, folder: Folder, rows: DataFrame, *keys: str) -> "KeyedTable":
+        """The rows as a table to look keys up in, stored only if no earlier run has done so."""
+        table = cls(folder, ", ".join(f"{name} {kind}" for name, kind in rows.dtypes), keys)
+        if not table.exists():
+            table.create(rows)
+        return table
 
     def exists(self) -> bool:
-        return bool(self.folder.children())
+        return bool(self._versions())
 
     def has_batch(self, batch: str) -> bool:
-        return any(_label(version) == f"batch-{batch}" for version in self.folder.children())
+        label = _BATCH + batch
+        return self._receipt(label).exists() or any(version.label == label for version in self._versions())
 
     def create(self, rows: DataFrame) -> None:
-        """Store the first rows. A table that is never created starts empty."""
+        """Store the first rows, in a bucket or so per shuffle partition. A table that is never created starts empty."""
         if self.exists():
             raise FileExistsError(f"{self.folder} already holds a table")
-        self._publish(self._conform(rows), _BASE)
+        self._publish(self._conform(rows), _BASE, shuffle_width(self.folder.spark))
 
-    def read(self, narrow: KeyFilter | None = None) -> DataFrame:
-        """The current rows. Later batches don't affect the returned DataFrame.
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those that agree with a row of ``keys`` in all of its columns.
 
-        ``narrow`` picks keys straight after the scan, so that only their rows are compared and shuffled.
+        ``keys`` has the first key column and perhaps others, and is read more than once. Later batches don't
+        affect the returned DataFrame, which stays readable until folders have been merged twice.
         """
-        narrow = narrow or (lambda rows: rows)
-        base, batches = self._live_versions()
-        rows = narrow(self._scan(base, self.schema))
-        if not batches:
+        live = self._live()
+        touched = None if keys is None else self._touched(keys, live)
+        narrow = (lambda rows: rows) if keys is None else among(keys.distinct())
+        base, later = [v for v in live if v.label == _BASE], [v for v in live if v.label != _BASE]
+        rows = narrow(self._scan(base, self.schema, touched))
+        if not later:
             return self._conform(rows)
-        changes = narrow(self._scan(batches, f"{self.schema}, _removed boolean, _version int"))
-        newest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
-        current = changes.where(~F.col("_removed"))
-        if len(batches) > 1:
-            current = lookup(current, newest, [*self.keys, "_version"], "left_semi")
-        unchanged = lookup(rows, newest.select(*self.keys), self.keys, "left_anti")
+        changes = narrow(self._changes(later, touched))
+        unchanged = lookup(rows, changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        current = (self._newest(changes) if len(later) > 1 else changes).where(~F.col("_removed"))
         return self._conform(unchanged).union(self._conform(current))
 
     def read_original(self) -> DataFrame:
         """The rows that the table was created with."""
-        first = self.folder.children()[:1]
-        return self._scan([version for version in first if _label(version) == _BASE], self.schema)
+        return self._scan([version for version in self._versions() if _is_original(version)], self.schema)
 
     def replace(self, batch: str, rows: DataFrame, cleared_keys: DataFrame | None = None) -> None:
         """Give each key in ``rows`` or ``cleared_keys`` exactly its rows in ``rows``, once per batch name."""
@@ -74,48 +103,113 @@ class KeyedTable:
         if cleared_keys is not None:
             removals = cleared_keys.select(*self.keys, F.lit(True).alias("_removed"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._publish(changes.withColumn("_version", F.lit(self._next_version())), f"batch-{batch}")
-        base, batches = self._live_versions()
-        # Waiting until the batches outweigh the full copy keeps the rewritten bytes within twice those written.
-        if len(batches) >= self.batches_per_compaction and self._size(batches) > self._size(base):
-            self.compact()
+        self._publish(changes.withColumn("_version", F.lit(self._next_number())), _BATCH + batch)
+        live = self._live()
+        if sum(version.label != _BASE for version in live) >= self.max_change_folders:
+            self._merge_newest(live)
 
-    def add(self, batch: str, counts: DataFrame) -> None:
-        """Add a batch's counts, one row per key, to the stored ones. All other columns must be counts."""
+    def add(self, batch: str, counts: DataFrame, combine: Mapping[str, Callable[[str], Column]] | None = None) -> None:
+        """Add a batch's counts, one row per key, to the stored ones. ``combine`` names aggregates other than sums."""
         if self.has_batch(batch):
             return
         with scratch_scope():
             if self.exists():
-                counts = materialize(counts)
-                sums = (F.sum(column).alias(column) for column in counts.columns if column not in self.keys)
-                counts = counts.unionByName(self.read(among(counts.select(*self.keys)))).groupBy(*self.keys).agg(*sums)
+                counts, values = materialize(counts), [name for name in counts.columns if name not in self.keys]
+                both = counts.unionByName(self.read(counts.select(*self.keys))).groupBy(*self.keys)
+                counts = both.agg(*((combine or {}).get(name, F.sum)(name).alias(name) for name in values))
             self.replace(batch, counts)
 
     def compact(self) -> None:
-        """Write a new full copy. Older folders are no longer read, but they stay as the record of batches."""
-        self._publish(self.read(), _BASE)
+        """Write a new full copy, which takes the place of all folders so far."""
+        self._supersede(self._live(), self.read(), _BASE)
+
+    def superseded(self) -> list[Folder]:
+        """The folders that are no longer read. A run deletes only those that it wrote itself; the rest may go too."""
+        live = self._live()
+        return [self.folder / str(v) for v in self._versions() if v not in live and not _is_original(v)]
+
+    def _merge_newest(self, live: list[_Version]) -> None:
+        """Merge the newer half of the changes, and older folders as long as those together outweigh them.
+
+        A large folder is thus rewritten only once as many bytes have been written after it.
+        """
+        sizes, count = [self._size(version) for version in live], max(2, self.max_change_folders // 2)
+        while count < len(live) and sizes[-count - 1] <= sum(sizes[-count:]):
+            count += 1
+        if count >= len(live):
+            self.compact()
+        else:
+            self._supersede(live[-count:], self._newest(self._changes(live[-count:])), _MERGED)
+
+    def _supersede(self, versions: list[_Version], rows: DataFrame, label: str) -> None:
+        live = self._live()
+        expired = [version for version in self._written if version not in live and not _is_original(version)]
+        for version in versions:
+            if version.label.startswith(_BATCH):
+                self._receipt(version.label).create()
+        buckets = ceil(sum(map(self._size, versions)) / _BUCKET_BYTES)
+        self._publish(rows, label, buckets, min((version.since for version in versions), default=None))
+        for version in expired:
+            self._written.pop(version).discard()
+
+    def _publish(self, rows: DataFrame, label: str, buckets: int = 1, since: int | None = None) -> None:
+        # With powers of two, a key's bucket in the finest folder tells its bucket in all the others.
+        number, buckets = self._next_number(), 1 << max(buckets - 1, 0).bit_length()
+        version, writer = _Version(number, number if since is None else since, buckets, label), rows.write
+        if buckets > 1:
+            dealt = rows.withColumn(_BUCKET, self._bucket(buckets)).hint("rebalance", F.col(_BUCKET))
+            writer = dealt.sortWithinPartitions(_BUCKET, *self.keys).write.partitionBy(_BUCKET)
+        self._written[version] = (self.folder / str(version)).publish(writer.parquet)
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(self._struct[self.keys[0]].dataType)), buckets)
+
+    def _touched(self, keys: DataFrame, versions: list[_Version]) -> list[int] | None:
+        """The buckets of the keys in the finest folder, of which there are no more than it has."""
+        finest = max((version.buckets for version in versions), default=1)
+        return keys.agg(F.collect_set(self._bucket(finest))).first()[0] if finest > 1 else None
+
+    def _scan(self, versions: list[_Version], schema: str, touched: list[int] | None = None) -> DataFrame:
+        names = []
+        for version in versions:
+            if touched is None or version.buckets == 1:
+                names.append(str(version))
+            else:
+                buckets = sorted({f"{version}/{_BUCKET}={bucket % version.buckets}" for bucket in touched})
+                names += [name for name in buckets if (self.folder / name).exists()]
+        return read_subfolders(self.folder, names, schema)
+
+    def _changes(self, versions: list[_Version], touched: list[int] | None = None) -> DataFrame:
+        return self._scan(versions, f"{self.schema}, _removed boolean, _version int", touched)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        last = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        return lookup(changes, last, last.columns, "left_semi")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self._struct)
 
-    def _live_versions(self) -> tuple[list[str], list[str]]:
-        """The newest full copy, if there is one, and the batches after it."""
-        versions = self.folder.children()
-        base = [version for version in versions if _label(version) == _BASE][-1:]
-        return base, [version for version in versions if not base or version > base[0]]
+    def _versions(self) -> list[_Version]:
+        return list(map(_Version.parse, self.folder.children()))
 
-    def _next_version(self) -> int:
-        return max((int(version.partition("-")[0]) + 1 for version in self.folder.children()), default=0)
+    def _live(self) -> list[_Version]:
+        """The versions that no later one stands for, oldest first."""
+        live = []
+        for version in reversed(self._versions()):
+            if not live or version.number < live[-1].since:
+                live.append(version)
+        return live[::-1]
 
-    def _scan(self, versions: list[str], schema: str) -> DataFrame:
-        return read_subfolders(self.folder, versions, schema)
+    def _next_number(self) -> int:
+        return max((version.number + 1 for version in self._versions()), default=0)
 
-    def _size(self, versions: list[str]) -> int:
-        return sum((self.folder / version).size() for version in versions)
+    def _size(self, version: _Version) -> int:
+        return (self.folder / str(version)).size()
 
-    def _publish(self, rows: DataFrame, label: str) -> None:
-        (self.folder / f"{self._next_version():09d}-{label}").publish(rows.write.parquet)
+    def _receipt(self, label: str) -> Folder:
+        """What remains of a batch after its folder has been merged and deleted."""
+        return self.folder / f"_applied/{label}"
 
 
-def _label(version: str) -> str:
-    return version.partition("-")[2]
+def _is_original(version: _Version) -> bool:
+    return version.number == 0 and version.label == _BASE

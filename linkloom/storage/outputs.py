@@ -1,11 +1,11 @@
 """Finished outputs. Each folder appears only when it is complete and is never overwritten."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
-from linkloom.storage.files import Folder
+from linkloom.storage.files import Folder, OwnFolder
 
 
 def write_lines(rows: DataFrame, line: Column | str, path: Folder | str) -> None:
@@ -32,11 +32,28 @@ class Stages:
 
     folder: Folder
     on_finished: Callable[[str], None]
-
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        rows = stage(self.folder / name, build)
+    _built: dict[str, OwnFolder] = field(default_factory=dict, init=False)
+
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()) -> DataFrame:
+        """The stage's rows, built only if no earlier attempt has finished it."""
+        folder, reader = self.folder / name, self.folder.spark.read
+        # A partitioned table without rows has no file that could tell its schema.
+        if partition_by or not folder.exists():
+            rows = build()
+            reader = reader.schema(rows.schema)
+        if not folder.exists():
+            self._built[name] = folder.publish(rows.write.partitionBy(*partition_by).parquet)
         self.on_finished(name)
-        return rows
+        return reader.parquet(folder.path)
+
+    def store(self, name: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame], DataFrame]:
+        """A function that keeps the rows it is given as a stage."""
+        return lambda rows: self.table(name, lambda: rows, partition_by)
+
+    def keep_only(self, kept: str) -> None:
+        """Delete the other stages that this run built. Those of earlier, stopped runs stay."""
+        for name in self._built.keys() - {kept}:
+            self._built.pop(name).discard()
 
 
 def append_batch(rows: DataFrame, table: Folder, batch: str) -> None:
@@ -50,7 +67,7 @@ def read_subfolders(folder: Folder, names: Sequence[str], schema: str) -> DataFr
     """The rows of the named Parquet folders; an empty table if there are none."""
     if not names:
         return folder.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
-    return folder.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
+    return folder.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names), recursiveFileLookup=True)
 
 
 def read_batches(table: Folder, schema: str) -> DataFrame:

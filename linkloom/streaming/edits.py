@@ -1,7 +1,7 @@
 """Jobs that follow the feed of page edits.
 
 A revision may be delivered again at any time, so the revision numbers seen are kept in Spark's state
-without a watermark. That is eight bytes of key per revision; use the RocksDB state store for long feeds.
+without a watermark. That is eight bytes of key per revision, in RocksDB, and it is all the state there is.
 """
 
 from datetime import timedelta
@@ -20,7 +20,8 @@ from linkloom.operators.sentences import tag_articles, tagged_sentences
 from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.storage.files import Folder
 from linkloom.storage.keyed_table import KeyedTable
-from linkloom.storage.outputs import append_batch, read_batches, stage
+from linkloom.storage.outputs import append_batch, read_batches
+from linkloom.storage.scratch import materialize
 from linkloom.streaming.job import FeedJob
 
 
@@ -37,7 +38,7 @@ class SentenceFeed(FeedJob):
 
     def __init__(self, folder: Folder, knowledge: KnowledgeBase, edition: Edition):
         super().__init__(folder)
-        self.winners = knowledge.with_stored_entities(folder / "entities").winners
+        self.winners = KeyedTable.fixed(folder / "winners", knowledge.winners, "iri")
         self.rules = SentenceRules(knowledge.classes)
         self.edition = edition
         self.sentences = folder / "sentences"
@@ -47,7 +48,8 @@ class SentenceFeed(FeedJob):
         return _converted(revisions, self.edition)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        typed = annotate(rows, self.winners, pool_by_iri=False).withColumnRenamed("article_id", "rev_id")
+        winners = self.winners.read(rows.select(F.explode("links.instance").alias("iri")))
+        typed = annotate(rows, winners, pool_by_iri=False).withColumnRenamed("article_id", "rev_id")
         append_batch(tagged_sentences(tag_articles(typed, self.rules), self.rules), self.sentences, batch)
 
     def read(self) -> DataFrame:
@@ -68,7 +70,7 @@ class MentionCounts(FeedJob):
         allowed_delay: timedelta = timedelta(hours=24),
     ):
         super().__init__(folder)
-        self.winners = knowledge.with_stored_entities(folder / "entities").winners
+        self.winners = KeyedTable.fixed(folder / "winners", knowledge.winners, "iri")
         self.edition = edition
         self.allowed_delay = allowed_delay
         self.late = folder / "late"
@@ -85,8 +87,9 @@ class MentionCounts(FeedJob):
             "rev_id", F.to_date("edited_at").alias("edit_day"), "title", "body"
         )
         links = article_links(_converted(revisions, self.edition), "rev_id", "edit_day")
+        links = materialize(links.select("rev_id", "edit_day", "instance"))
         counts = (
-            with_classes(links, self.winners)
+            with_classes(links, self.winners.read(links.select(F.col("instance").alias("iri"))))
             .groupBy("edit_day", "cls")
             .agg(F.count("*").alias("n_links"), F.count_distinct("rev_id").alias("n_revisions"))
         )
@@ -99,27 +102,23 @@ class MentionCounts(FeedJob):
 class NewNames(FeedJob):
     """Keeps the names that edits give to resources and that the snapshot ``articles`` does not."""
 
-    output_mode = "update"
-
     def __init__(self, folder: Folder, articles: DataFrame, edition: Edition):
         super().__init__(folder)
-        self.known = stage(
-            folder / "known_names", lambda: alternative_names(article_links(_converted(articles, edition)))
-        )
+        snapshot_names = alternative_names(article_links(_converted(articles, edition)))
+        self.known = KeyedTable.fixed(folder / "known_names", snapshot_names, "instance", "form")
         self.edition = edition
         schema = "instance string, form string, first_seen timestamp_ntz, n_revisions bigint"
         self.names = KeyedTable(folder / "names", schema, ["instance", "form"])
 
     def transform(self, feed: DataFrame) -> DataFrame:
         revisions = _converted(_saved_once(feed).select("edited_at", "title", "body"), self.edition)
-        return (
-            mentions(revisions, "edited_at")
-            .groupBy("instance", "form")
-            .agg(F.min("edited_at").alias("first_seen"), F.count("*").alias("n_revisions"))
-        )
+        return mentions(revisions, "edited_at").drop("iri")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.names.replace(batch, lookup(rows, self.known, self.names.keys, "left_anti"))
+        keys = self.names.keys
+        unknown = lookup(rows, self.known.read(rows.select(*keys)), keys, "left_anti").groupBy(*keys)
+        counts = unknown.agg(F.min("edited_at").alias("first_seen"), F.count("*").alias("n_revisions"))
+        self.names.add(batch, counts, combine={"first_seen": F.min})
 
     def read(self) -> DataFrame:
         return self.names.read()

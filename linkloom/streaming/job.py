@@ -5,9 +5,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from linkloom.session import set_defaults
 from linkloom.storage.files import Folder
 from linkloom.storage.scratch import materialize, scratch_scope
 
+# State has no watermark here, so it is kept on the executors' disks and checkpointed as a log of changes.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class FeedJob(ABC):
     """Follows a feed and keeps tables in ``folder``, next to the checkpoint that records its progress.
@@ -16,8 +25,6 @@ class FeedJob(ABC):
     batch number only once, so each row of the feed takes effect exactly once.
     """
 
-    output_mode = "append"
-
     def __init__(self, folder: Folder):
         self.folder = folder
 
@@ -34,12 +41,15 @@ class FeedJob(ABC):
         """The job's result so far."""
 
     def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Look for new input at every ``interval``, or without one work off what has arrived and stop."""
+        """Look for new input at every ``interval``, or without one work off what has arrived and stop.
+
+        The session gets those of ``STATE_SETTINGS`` that it has no value for.
+        """
+        set_defaults(feed.sparkSession, STATE_SETTINGS)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             self.transform(feed)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(self._on_batch)
             .start()

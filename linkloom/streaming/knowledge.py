@@ -11,7 +11,8 @@ from linkloom.plans.knowledge import KnowledgeBase
 from linkloom.plans.stores import ClassStore
 from linkloom.storage.files import Folder
 from linkloom.storage.keyed_table import KeyedTable
-from linkloom.storage.outputs import append_batch, stage
+from linkloom.storage.outputs import append_batch
+from linkloom.storage.scratch import materialize
 from linkloom.streaming.job import FeedJob
 
 
@@ -23,19 +24,17 @@ class SelectedPages(FeedJob):
 
     def __init__(self, folder: Folder, knowledge: KnowledgeBase):
         super().__init__(folder)
-        self.entities = knowledge.with_stored_entities(folder / "entities").entities
-        self.addressed = stage(folder / "addressed", lambda: knowledge.addresses.select("iri").distinct())
+        self.entities = KeyedTable.fixed(folder / "entities", knowledge.entities.select("iri"), "iri")
+        self.addressed = KeyedTable.fixed(folder / "addressed", knowledge.addresses.select("iri").distinct(), "iri")
         self.quarantine = folder / "quarantine"
         self.pages = KeyedTable(folder / "pages", "iri string, n_typed_links bigint", ["iri"])
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         append_batch(malformed_lines(rows), self.quarantine, batch)
-        counts = (
-            links_to_entities(edges_of(rows), self.entities)
-            .groupBy(F.col("source").alias("iri"))
-            .agg(F.count("*").alias("n_typed_links"))
-        )
-        self.pages.add(batch, lookup(counts, self.addressed, "iri", "left_semi"))
+        links = materialize(edges_of(rows))
+        typed = links_to_entities(links, self.entities.read(links.select(F.col("target").alias("iri"))))
+        counts = materialize(typed.groupBy(F.col("source").alias("iri")).agg(F.count("*").alias("n_typed_links")))
+        self.pages.add(batch, lookup(counts, self.addressed.read(counts.select("iri")), "iri", "left_semi"))
 
     def read(self) -> DataFrame:
         return self.pages.read()
@@ -46,8 +45,7 @@ class EntityClasses(FeedJob):
 
     def __init__(self, folder: Folder, knowledge: KnowledgeBase):
         super().__init__(folder)
-        redirects = stage(folder / "redirects", knowledge.redirects.distinct)
-        self.store = ClassStore(folder, redirects, knowledge.classes)
+        self.store = ClassStore(folder, knowledge.redirects, knowledge.classes)
         self.store.load(knowledge.types)
 
     def apply(self, rows: DataFrame, batch: str) -> None:

@@ -79,8 +79,38 @@ def test_keyed_table_replaces_inserts_and_deletes(spark, folder):
 
 
 def test_counts_are_added_once_per_batch_across_compactions(spark, folder):
-    table = KeyedTable(folder, SCHEMA, ["key"], batches_per_compaction=2)
+    table = KeyedTable(folder, SCHEMA, ["key"], max_change_folders=2)
     for batch in ("0", "1", "1", "2"):
         table.add(batch, frame(spark, SCHEMA, [("all", 1), (batch, 10)]))
     assert bag(table.read()) == bag([("all", 3), ("0", 10), ("1", 10), ("2", 10)])
-    assert [name.partition("-")[2] for name in folder.children()] == ["batch-0", "batch-1", "base", "batch-2"]
+    assert [name.split("-", 3)[3] for name in folder.children()] == ["batch-0", "batch-1", "base", "batch-2"]
+
+
+def test_one_key_is_read_from_one_bucket(spark, folder):
+    table = KeyedTable.fixed(folder, spark.range(1000).selectExpr("string(id) AS key", "id AS n"), "key")
+    found = table.read(frame(spark, "key string", [("7",)]))
+    assert bag(found) == bag([("7", 7)])
+    assert [len({Path(file).parent for file in rows.inputFiles()}) for rows in (found, table.read())] == [1, 8]
+
+
+def test_folders_stay_few_over_many_batches_without_rewriting_a_large_base(spark, folder):
+    table = KeyedTable(folder, SCHEMA, ["key"], max_change_folders=8)
+    table.create(spark.range(50_000).selectExpr("string(id) AS key", "xxhash64(id) AS n"))
+    base_files, expected = set(table.read().inputFiles()), {}
+    for batch in range(100):
+        changed, cleared = str(batch % 30), str(batch * 7 % 30 + 15)
+        table.replace(str(batch), frame(spark, SCHEMA, [(changed, batch)]), frame(spark, "key string", [(cleared,)]))
+        expected |= {cleared: None, changed: batch}
+        assert len(folder.children()) <= 1 + 8 + 8
+    assert base_files <= set(table.read().inputFiles())
+    assert bag(table.read().where("int(key) < 45")) == bag(row for row in expected.items() if row[1] is not None)
+    reopened = KeyedTable(folder, SCHEMA, ["key"])
+    assert all(reopened.has_batch(str(batch)) for batch in range(100)) and not reopened.has_batch("100")
+
+
+def test_folders_of_an_earlier_run_are_listed_but_not_deleted(spark, folder):
+    KeyedTable(folder, SCHEMA, ["key"]).replace("1", frame(spark, SCHEMA, [("a", 1)]))
+    table = KeyedTable(folder, SCHEMA, ["key"])
+    for _ in range(3):
+        table.compact()
+    assert table.superseded()[0].path.endswith("batch-1") and bag(table.read()) == bag([("a", 1)])

@@ -1,6 +1,7 @@
 """The streaming jobs. Each one crashes after storing its first batch, before Spark has recorded that batch."""
 
 from datetime import date
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -82,6 +83,9 @@ def test_late_revision_moves_a_new_name_back_in_time(spark, folder, follow):
     articles = frame(spark, SCHEMAS["articles"], [("X", "[[Bo]] [[Nada]] [[Ka]]")])
     job = follow(NewNames(folder, articles, EDITION), feeds.edit_stream, EDITS, "article_edits")
     assert bag(job.read()) == bag([(iri("Ka"), "Kã", at(2), 2), (iri("Vila"), "Vila", at(33), 1)])
+    state = Path(folder.path, "checkpoint", "state")
+    assert [operator.name for operator in state.iterdir()] == ["0"], "only revision numbers are kept as state"
+    assert list(state.rglob("*.changelog")) and not list(state.rglob("*.delta")), "and those in RocksDB"
 
 
 def test_link_files_are_counted_once(spark, folder, knowledge, follow):
