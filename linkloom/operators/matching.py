@@ -10,9 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import running
 from linkloom.functions.labels import entity_names
 from linkloom.functions.links import class_label
-from linkloom.functions.strings import find_all, interleave
+from linkloom.functions.strings import find_all, interleave, let
 from linkloom.functions.tokens import TOKEN, tokens_of
 from linkloom.operators.annotation import mentions, with_classes
 from linkloom.operators.articles import running_text
@@ -24,14 +25,23 @@ from linkloom.storage.scratch import materialize
 _SHORT_NAME_TOKENS = 4
 
 
+def _spelled(entries: DataFrame) -> DataFrame:
+    """The rows whose ``name`` has tokens, with those joined by spaces in its place."""
+    return with_computed(entries, "name", F.array_join(tokens_of(F.col("name")), " ")).where(F.col("name") != "")
+
+
 def name_dictionary(entries: DataFrame, classes: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
     """``(*scope, name, cls)``: each name as its tokens joined by spaces, once, with its strongest class."""
-    spelled = with_computed(entries, "name", F.array_join(tokens_of(F.col("name")), " "))
-    return spelled.where(F.col("name") != "").groupBy(*scope, "name").agg(strongest_class(classes).alias("cls"))
+    return _spelled(entries).groupBy(*scope, "name").agg(strongest_class(classes).alias("cls"))
 
 
 def match_names(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
-    """``(key, token_no, n_tokens, name, cls)`` for the leftmost, longest, non-overlapping matches.
+    """Those of ``all_occurrences`` that a scan from the left takes if it always prefers the longest name."""
+    return _leftmost_longest(all_occurrences(documents, dictionary, key), key)
+
+
+def all_occurrences(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """``(key, token_no, n_tokens, name, cls)`` wherever a name stands, also inside or across another.
 
     ``documents`` has a unique ``key`` and an array ``tokens``. If the dictionary has the ``key`` column
     too, each document is searched only for its own names. Both are read several times: store them first.
@@ -51,7 +61,7 @@ def match_names(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFr
     words = may_start_name(numbered(documents, "tokens", "token_no", "name", key))
     short = extend(words, dictionary, 1, F.least(length, F.lit(_SHORT_NAME_TOKENS)))
     long = extend(short, long_names, _SHORT_NAME_TOKENS, length)
-    return _leftmost_longest(lookup(short, dictionary, on).union(lookup(long, long_names, on)), key)
+    return lookup(short, dictionary, on).union(lookup(long, long_names, on))
 
 
 def _phrases(documents: DataFrame, starts: DataFrame, key: str) -> DataFrame:
@@ -79,30 +89,46 @@ def _leftmost_longest(matches: DataFrame, key: str) -> DataFrame:
     in_text_order = Window.partitionBy(key).orderBy("token_no", F.desc("n_tokens"))
     earlier = in_text_order.rowsBetween(Window.unboundedPreceding, -1)
     overlaps = F.max(F.col("token_no") + F.col("n_tokens")).over(earlier) > F.col("token_no")
-    runs = matches.withColumn("opens_run", F.when(overlaps, 0).otherwise(1)).withColumn(
-        "run", F.sum("opens_run").over(in_text_order)
-    )
+    is_longest = ~F.lag("token_no").over(in_text_order).eqNullSafe(F.col("token_no"))
+    flagged = matches.withColumns({"opens_run": F.when(overlaps, 0).otherwise(1), "is_longest": is_longest})
+    runs = flagged.where("is_longest").withColumn("run", F.sum("opens_run").over(in_text_order))
+
+    def next_free(free: Column, match: Column) -> Column:
+        return F.when(match["token_no"] >= free, match["token_no"] + match["n_tokens"]).otherwise(free)
 
-    def keep_if_free(kept: Column, match: Column) -> Column:
-        last = F.element_at(kept, -1)
-        is_free = match["token_no"] >= last["token_no"] + last["n_tokens"]
-        return F.when(is_free, F.concat(kept, F.array(match))).otherwise(kept)
+    def taken(free: Column) -> Column:
+        return F.filter("matches", lambda match, index: match["token_no"] >= free[index])
 
-    match = F.struct("token_no", (-F.col("n_tokens")).alias("shortness"), "n_tokens", "name", "cls")
+    match = F.struct("token_no", "n_tokens", "name", "cls")
     ordered = runs.groupBy(key, "run").agg(F.sort_array(F.collect_list(match)).alias("matches"))
-    chosen = F.aggregate("matches", F.slice("matches", 1, 1), keep_if_free)
-    return ordered.select(key, F.inline(chosen)).drop("shortness")
+    contested = let(running(F.col("matches"), F.lit(0), next_free), taken)
+    return ordered.select(key, F.inline(F.when(F.size("matches") > 1, contested).otherwise(F.col("matches"))))
+
+
+def _running_tokens(articles: DataFrame) -> DataFrame:
+    return materialize(articles.select("article_id", tokens_of(running_text()).alias("tokens")))
 
 
 def names_in_articles(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(iri, token_no, name, cls)``: the dictionary's names in the running text of stored articles."""
-    documents = materialize(articles.select("article_id", tokens_of(running_text()).alias("tokens")))
-    matches = match_names(documents, materialize(dictionary), "article_id")
+    matches = match_names(_running_tokens(articles), materialize(dictionary), "article_id")
     return matches.join(articles.select("article_id", "iri"), "article_id").select(
         "iri", "token_no", "name", "cls"
     )
 
 
+def link_rates(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(name, n_linked, n_articles, link_rate)``: the IRIs of stored articles that link a name, and that use it."""
+    dictionary = materialize(dictionary)
+    found = all_occurrences(_running_tokens(articles), dictionary, "article_id").select("article_id", "name").distinct()
+    used = found.join(articles.select("article_id", "iri"), "article_id").select("name", "iri", F.lit(False))
+    forms = _spelled(mentions(articles).withColumnRenamed("form", "name"))
+    linked = lookup(forms, dictionary, "name", "left_semi").select("name", "iri", F.lit(True).alias("linked"))
+    per_page = linked.union(used).groupBy("name", "iri").agg(F.bool_or("linked").alias("linked"))
+    counts = per_page.groupBy("name").agg(F.count_if("linked").alias("n_linked"), F.count("*").alias("n_articles"))
+    return counts.withColumn("link_rate", F.col("n_linked") / F.col("n_articles"))
+
+
 def _unlinked_words() -> Column:
     # Plain text has no line feeds, so one in a link's place is a token that no match can cross.
     return F.array_join("gaps", "\n")
@@ -150,10 +176,14 @@ def type_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]
     return spaced.withColumn("gaps", gaps).select(*articles.columns)
 
 
-def name_coverage(gold: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Per genre and label of labelled gold documents, how many entities the dictionary knows, and as what."""
+def name_coverage(gold: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per genre and label of labelled gold documents, how many entities the ``(name, cls)`` entries know, and as what.
+
+    A name has the same class if any of its entries does.
+    """
     entities = gold.select("genre", F.inline(entity_names(F.col("tokens")))).groupBy("genre", "label", "name").count()
-    agrees = class_label(F.col("cls")) == F.col("label")
+    dictionary = _spelled(entries).groupBy("name").agg(F.collect_set(class_label(F.col("cls"))).alias("labels"))
+    agrees = F.array_contains("labels", F.col("label"))
     outcomes = {"n_same_class": agrees, "n_other_class": ~agrees, "n_unknown": agrees.isNull()}
     return (
         lookup(entities, dictionary, "name", "left")

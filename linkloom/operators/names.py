@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import running
 from linkloom.operators.annotation import with_classes
+from linkloom.operators.articles import running_text
+from linkloom.operators.columns import numbered
 from linkloom.operators.components import connected_components
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import attach, lookup
 from linkloom.storage.scratch import materialize
 
 
@@ -34,6 +37,25 @@ def with_entity(links: DataFrame, redirects: DataFrame) -> DataFrame:
     return resolved.withColumn("entity", F.coalesce("entity", "instance")).drop("instance")
 
 
+def linked_texts(articles: DataFrame, winners: DataFrame, redirects: DataFrame) -> DataFrame:
+    """``(iri, text, spans)`` for each stored article with a typed link: its running text and those links in order.
+
+    A span is ``(link_no, span_start, span_end, form, entity, cls)``, in code points with the end exclusive.
+    """
+
+    def stride(link: Column, index: Column) -> Column:
+        return F.length(F.col("gaps")[index]) + F.length(link["form"])
+
+    ends = F.slice(running(F.transform("links", stride), F.lit(0), lambda end, step: end + step), 2, F.size("links"))
+    links = numbered(articles, F.arrays_zip("links", ends.alias("span_end")), "link_no", "link", "article_id")
+    links = links.select("article_id", "link_no", "link.span_end", "link.links.form", "link.links.instance")
+    start = (F.col("span_end") - F.length("form")).alias("span_start")
+    spans = F.sort_array(F.collect_list(F.struct("link_no", start, "span_end", "form", "entity", "cls")))
+    found = with_entity(with_classes(links, winners), redirects).groupBy("article_id").agg(spans.alias("spans"))
+    texts = articles.select("article_id", "iri", running_text().alias("text"))
+    return attach(texts, found, "article_id").drop("article_id")
+
+
 def _link_counts(links: DataFrame) -> DataFrame:
     return links.groupBy("form", "instance").agg(F.count("*").alias("n_links"))
 

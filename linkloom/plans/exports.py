@@ -23,10 +23,12 @@ def _new_folder(spark: SparkSession, path: str) -> Folder:
     return folder
 
 
-def convert_dump(spark: SparkSession, export: str, output: str, quarantine: str) -> DataFrame:
+def convert_dump(
+    spark: SparkSession, export: str, output: str, quarantine: str, separator: str | None = None
+) -> DataFrame:
     """Turn an XML export into article sequence files, and its unusable pages into the table ``quarantine``."""
     articles, rejects = _new_folder(spark, output), _new_folder(spark, quarantine)
-    pages = materialize(xml_export.read_pages(spark, export))
+    pages = xml_export.read_pages(spark, export, separator)
     write_table(xml_export.rejected_pages(pages), rejects)
     usable = xml_export.usable_pages(pages)
     sequence_files.write_articles(usable, articles)
@@ -56,6 +58,14 @@ def export_gazetteer(plan: CorpusPlan, output: str) -> DataFrame:
     return write_table(plan.gazetteer, f"{output}/gazetteer_{plan.edition.language}")
 
 
+def export_linked_texts(plan: CorpusPlan, output: str) -> DataFrame:
+    """Write the plan's ``linked_texts`` as JSON lines, to train entity linkers on. Returns one row per span."""
+    folder = _new_folder(plan.articles.sparkSession, output)
+    texts = materialize(names.linked_texts(plan.stored, plan.knowledge.winners, plan.knowledge.redirects))
+    folder.publish(texts.write.json)
+    return texts.select("iri", F.inline("spans"))
+
+
 def export_columns(labelled: DataFrame, output: str, iob: bool = False) -> DataFrame:
     """Write arrays of labelled ``tokens`` with one token per line and a blank line after each array.
 

@@ -10,7 +10,9 @@ from linkloom.operators import matching, names
 from linkloom.operators.articles import article_links
 from linkloom.operators.joins import lookup
 from linkloom.operators.sentences import label_gold_documents, token_rows
-from linkloom.queries.snapshot import selected_plan, whole_plan
+from linkloom.plans.corpus import CorpusPlan
+from linkloom.plans.exports import export_linked_texts
+from linkloom.queries.snapshot import inputs_of, output_folder, selected_plan, whole_plan
 from linkloom.sources.tables import read_table
 from linkloom.storage.scratch import materialize
 
@@ -24,7 +26,7 @@ def name_priors(spark: SparkSession, folder: str) -> DataFrame:
 def entity_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """A summary of each directly typed entity: its class, redirects, names, links and usual name."""
     plan = whole_plan(spark, folder)
-    knowledge = plan.knowledge
+    knowledge = plan.knowledge.with_stored_classes()
     entities = lookup(knowledge.winners, knowledge.direct_classes.select("iri").distinct(), "iri", "left_semi")
     counts = names.name_counts(plan.links, knowledge.redirects)
     return names.entity_profiles(entities, counts, knowledge.redirects)
@@ -41,13 +43,28 @@ def name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return names.name_clusters(selected_plan(spark, folder).entity_names)
 
 
+def _dictionary_of_selected(plan: CorpusPlan) -> DataFrame:
+    """The gazetteer of the selected articles as a dictionary, from a plan that converts all articles."""
+    knowledge = plan.knowledge.with_stored_entities()
+    selected = lookup(plan.stored, knowledge.selected_pages, "iri", "left_semi")
+    return matching.name_dictionary(names.gazetteer(article_links(selected), knowledge.winners), knowledge.classes)
+
+
 def gazetteer_match(spark: SparkSession, folder: str) -> DataFrame:
     """The gazetteer's names in the running text of all articles, whether editors linked them or not."""
     plan = whole_plan(spark, folder)
-    knowledge = plan.knowledge.with_stored_entities()
-    selected = lookup(plan.stored, knowledge.selected_pages, "iri", "left_semi")
-    entries = names.gazetteer(article_links(selected), knowledge.winners)
-    return matching.names_in_articles(plan.stored, matching.name_dictionary(entries, knowledge.classes))
+    return matching.names_in_articles(plan.stored, _dictionary_of_selected(plan))
+
+
+def name_link_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """For each gazetteer name, the share of the articles using it that also link it. Ordinary words have low rates."""
+    plan = whole_plan(spark, folder)
+    return matching.link_rates(plan.stored, _dictionary_of_selected(plan))
+
+
+def entity_linking_corpus(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Each typed link's place in its running text, with entity and class; also written as ``linked-texts``."""
+    return export_linked_texts(selected_plan(spark, folder), f"{output_folder(spark, output)}/linked-texts")
 
 
 def gazetteer_gold_score(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,9 +79,8 @@ def gazetteer_gold_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_name_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per genre and label, how many hand-annotated names the gazetteer knows: where the corpus can help at all."""
-    plan = selected_plan(spark, folder)
     gold = label_gold_documents(read_table(spark, folder, "gold_docs"), "genre")
-    return matching.name_coverage(gold, matching.name_dictionary(plan.entity_names, plan.knowledge.classes))
+    return matching.name_coverage(gold, inputs_of(spark, folder).plan(spark, all_classes=True).gazetteer)
 
 
 def repeat_mentions(spark: SparkSession, folder: str) -> DataFrame:

@@ -126,15 +126,15 @@ GAZETTEER_GOLD_SCORE = using(
 
 GOLD_NAME_COVERAGE = using(
     """
-    SELECT genre, label, count(*) FILTER (upper(cls) = label) AS n_same_class,
-           count(*) FILTER (upper(cls) <> label) AS n_other_class, count(*) - count(cls) AS n_unknown
+    SELECT genre, label, count(*) FILTER (list_contains(known, label)) AS n_same_class,
+           count(*) FILTER (NOT list_contains(known, label)) AS n_other_class, count(*) - count(known) AS n_unknown
     FROM entities JOIN gold_docs USING (gold_id) LEFT JOIN dictionary USING (parts) GROUP BY genre, label
     """,
     entities=f"""
     SELECT gold_id, label, list(token ORDER BY token_no) AS parts
     FROM ({_ENTITY_TOKENS}) GROUP BY gold_id, entity_no, label
     """,
-    dictionary=f"SELECT {tokens_of('name')} AS parts, min(cls) AS cls FROM ({GAZETTEER}) GROUP BY parts",
+    dictionary=f"SELECT {tokens_of('name')} AS parts, list(upper(cls)) AS known FROM ({GAZETTEER}) GROUP BY parts",
 )
 
 REPEAT_MENTIONS = using(
@@ -149,3 +149,32 @@ REPEAT_MENTIONS = using(
         """,
     ),
 )
+
+NAME_LINK_RATES = using(
+    """
+    SELECT name, count(DISTINCT iri) FILTER (linked) AS n_linked, count(DISTINCT iri) AS n_articles,
+           n_linked / n_articles AS link_rate
+    FROM (SELECT name, iri, true AS linked FROM forms JOIN spelled USING (name)
+          UNION ALL SELECT name, iri, false FROM texts JOIN spelled ON contains(text, ' ' || name || ' '))
+    WHERE name <> '' GROUP BY name
+    """,
+    spelled=f"SELECT DISTINCT array_to_string({tokens_of('name')}, ' ') AS name FROM ({GAZETTEER})",
+    forms=f"SELECT iri, array_to_string({tokens_of('form')}, ' ') AS name FROM ({EXTRACT_LINKS})",
+    texts=f"SELECT iri, ' ' || array_to_string({tokens_of('text')}, ' ') || ' ' AS text FROM ({UNLINKED_TEXT})",
+)
+
+ENTITY_LINKING_CORPUS = using(
+    """
+    SELECT placed.iri, link_no, (span_end - length(form))::INT AS span_start, span_end, form,
+           coalesce(target, instance) AS entity, cls
+    FROM placed JOIN winners ON instance = winners.iri LEFT JOIN targets ON instance = subject
+    """,
+    texts=with_row_id(f"SELECT *, regexp_split_to_array(text, '{MARKER}') AS gaps FROM ({PLAIN_ARTICLES})"),
+    placed=f"""
+    SELECT iri, link_no, form, instance,
+           (sum(length(gaps[link_no] || form)) OVER (PARTITION BY row_id ORDER BY link_no))::INT AS span_end
+    FROM ({of_selected_pages(links_of("FROM texts"))})
+    """,
+    winners=CLASS_PRECEDENCE,
+    targets=f"SELECT subject, min(object) AS target FROM ({REDIRECTS}) GROUP BY subject",
+)

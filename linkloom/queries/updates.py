@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.changes import publication_windows
+from linkloom.operators.revisions import link_changes
 from linkloom.plans import reports
 from linkloom.plans.stores import ArticleStore, CorpusStore, TypeStore
 from linkloom.queries.snapshot import edition_of, knowledge_of, output_folder, whole_plan
@@ -41,3 +42,9 @@ def corpus_refresh(spark: SparkSession, folder: str, store: str | None = None) -
 def corpus_retag(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus lines that come and go when the pending type changes are applied."""
     return reports.retagged_lines(whole_plan(spark, folder), read_table(spark, folder, "type_changes"))
+
+
+def page_link_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The links that each revision adds and removes, with which the link file can be kept current."""
+    articles, edits = (read_table(spark, folder, name) for name in ("articles", "article_edits"))
+    return link_changes(articles, edits, edition_of(spark))

@@ -1,9 +1,9 @@
 """The results of ``updates`` in DuckDB's SQL."""
 
-from linkloom.queries.annotation_sql import annotated
+from linkloom.queries.annotation_sql import annotated, links_of
 from linkloom.queries.corpus_sql import UNFILTERED_CORPUS, last_sentences
 from linkloom.queries.knowledge_sql import IS_TRIPLE, TERMS, TYPES, direct_classes, precedence
-from linkloom.queries.markup_sql import PLAIN_ARTICLES, plain_of
+from linkloom.queries.markup_sql import PLAIN_ARTICLES, iri_of, plain_of
 from linkloom.queries.sql_text import using
 
 MERGE_ARTICLE_EDITS = """
@@ -39,3 +39,22 @@ CORPUS_RETAG = using(
     old_corpus=UNFILTERED_CORPUS,
     new_corpus=last_sentences(annotated(PLAIN_ARTICLES, CHANGED_CLASS_PRECEDENCE)),
 )
+
+PAGE_LINK_CHANGES = using(
+    f"""
+    SELECT rev_id, target, {iri_of("title")} AS iri, change, edited_at
+    FROM (SELECT *, 'add' AS change FROM (FROM later EXCEPT FROM earlier)
+          UNION ALL SELECT *, 'remove' FROM (FROM earlier EXCEPT FROM later)) JOIN history USING (rev_id)
+    """,
+    history="""
+    SELECT *, lag(rev_id) OVER (PARTITION BY title ORDER BY edited_at, rev_id) AS previous
+    FROM (SELECT DISTINCT title, edited_at, rev_id FROM article_edits)
+    """,
+    saved="SELECT rev_id, title, body FROM article_edits WHERE op <> 'delete'",
+    starting="SELECT rev_id, title, body FROM articles JOIN history USING (title) WHERE previous IS NULL",
+    later=f"SELECT rev_id, instance AS target FROM ({links_of(plain_of('FROM saved'))})",
+    earlier=f"""
+    SELECT history.rev_id, target FROM history JOIN later ON previous = later.rev_id
+    UNION SELECT rev_id, instance FROM ({links_of(plain_of("FROM starting"))})
+    """,
+)
