@@ -3,18 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from linkloom.edition import ENTITY_CLASSES, REDIRECT_KEYWORDS, Edition
+from linkloom.edition import DEFAULT_HOST, ENTITY_CLASSES, REDIRECT_KEYWORDS, Edition
 from linkloom.operators.sentences import label_gold_documents, label_sentences
 from linkloom.plans import exports
 from linkloom.plans.corpus_job import GRAMMARS, SENTENCE_CHOICES, TOKENISERS, CorpusJob
 from linkloom.plans.inputs import ARTICLE_FORMATS, TRIPLE_FORMATS, InputFiles
 from linkloom.session import start_session
 from linkloom.sources.tables import SCHEMAS
-from linkloom.sources.triple_files import TYPES, read_lines, resource_host
+from linkloom.sources.triple_files import TYPES, read_lines, require_edition
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -36,11 +35,16 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _files(args: argparse.Namespace) -> InputFiles:
+    edition = Edition(args.language, args.host, args.redirect_keywords)
+    return InputFiles(edition, args.articles, args.triples, args.article_format, args.triple_format, args.separator)
+
+
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> InputFiles:
-    edition = Edition(args.language, redirect_keywords=args.redirect_keywords)
-    inputs = InputFiles(edition, args.articles, args.triples, args.article_format, args.triple_format)
-    host = args.host or resource_host(inputs.read_lines(spark, TYPES), args.language) or edition.host
-    return replace(inputs, edition=replace(edition, host=host))
+    """The input files, after making sure that a wrong host cannot pass for a corpus without entities."""
+    inputs = _files(args)
+    require_edition(inputs.read_lines(spark, TYPES), inputs.edition)
+    return inputs
 
 
 def corpus(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -71,18 +75,24 @@ def alt_names(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def gazetteer(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the dictionary of names, entities and classes as the table OUTPUT/gazetteer_LANGUAGE."""
-    exports.export_gazetteer(_inputs(spark, args).plan(spark, args.filter_pages), args.output)
+    exports.export_gazetteer(_inputs(spark, args).plan(spark, args.filter_pages, all_classes=True), args.output)
+
+
+def linked_texts(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write running texts with the place, entity and class of each typed link as OUTPUT/LANGUAGE-linked-texts."""
+    plan = _inputs(spark, args).plan(spark, args.filter_pages)
+    exports.export_linked_texts(plan, f"{args.output}/{args.language}-linked-texts")
 
 
 def redirects(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive OUTPUT/redirects_transitive_LANGUAGE.ttl from the redirect pages among the articles."""
-    inputs = _inputs(spark, args)
+    inputs = _files(args)
     exports.export_redirects(inputs.read_articles(spark), inputs.edition, args.output)
 
 
 def convert_dump(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert an XML page export to article sequence files."""
-    exports.convert_dump(spark, args.export, args.output, args.quarantine)
+    exports.convert_dump(spark, args.export, args.output, args.quarantine, args.separator)
 
 
 def columns(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -95,6 +105,10 @@ def columns(spark: SparkSession, args: argparse.Namespace) -> None:
     exports.export_columns(labelled, args.output, args.iob)
 
 
+def _add_separator(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--separator", help="for XML files of single pages: the string that ends each record")
+
+
 def _add_input_arguments(parser: argparse.ArgumentParser, page_filter: bool = True) -> None:
     parser.add_argument("language", help="the edition's language code, such as pt")
     parser.add_argument("articles", help="the folder of articles, or an XML export")
@@ -104,8 +118,9 @@ def _add_input_arguments(parser: argparse.ArgumentParser, page_filter: bool = Tr
         explanation = "true (default) to use only articles that link to an entity, or false"
         parser.add_argument("filter_pages", nargs="?", type=parse_flag, default=True, help=explanation)
     parser.add_argument("--article-format", choices=ARTICLE_FORMATS, default="sequence")
+    _add_separator(parser)
     parser.add_argument("--triple-format", choices=TRIPLE_FORMATS, default="text")
-    parser.add_argument("--host", help="the host in resource IRIs; by default the one that the type file uses")
+    parser.add_argument("--host", default=DEFAULT_HOST, help="the host in resource IRIs (default: %(default)s)")
     parser.add_argument("--redirect-keywords", type=_names, default=REDIRECT_KEYWORDS, help="comma-separated")
 
 
@@ -140,12 +155,14 @@ def build_parser() -> argparse.ArgumentParser:
     names_parser.add_argument("--single-file", action="store_true", help="write one file, from one task")
 
     _add_input_arguments(command(gazetteer))
+    _add_input_arguments(command(linked_texts))
     _add_input_arguments(command(redirects), page_filter=False)
 
     dump_parser = command(convert_dump)
     dump_parser.add_argument("export", help="an XML export, or a folder of them")
     dump_parser.add_argument("output", help="the new folder of sequence files")
     dump_parser.add_argument("quarantine", help="the new table of ill-formed and untitled pages")
+    _add_separator(dump_parser)
 
     columns_parser = command(columns)
     columns_parser.add_argument("source", help="a folder of tagged sentences, or with --gold a Parquet table")

@@ -9,8 +9,8 @@ from linkloom.functions.triples import class_name, in_ontology, wanted_class
 from linkloom.operators.columns import with_computed
 from linkloom.operators.joins import lookup
 
-# The classes of an entity are the bits of one number.
-MAX_CLASSES = 63
+# A set of classes is an array with one long for every so many classes, which lets a hash aggregate unite sets.
+_CLASSES_PER_WORD = 63
 
 
 def class_inventory(types: DataFrame) -> DataFrame:
@@ -43,26 +43,41 @@ def through_redirects(direct: DataFrame, redirects: DataFrame) -> DataFrame:
 
 
 def class_bits(direct: DataFrame, redirects: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """``(iri, bits)`` once per entity: bit ``i`` tells that it has ``classes[i]``, itself or by a redirect.
+    """``(iri, bits)`` once per entity: the set of the ``classes`` that it has, itself or by a redirect.
 
     Classes are folded before the join, so repeated type and redirect lines don't multiply each other.
     """
-    bit = F.coalesce(*(F.when(F.col("cls") == name, 1 << rank) for rank, name in enumerate(classes)))
-    own = direct.groupBy("iri").agg(F.bit_or(bit.cast("long")).alias("bits"))
+    words = (
+        F.coalesce(*(F.when(F.col("cls") == name, 1 << bit) for bit, name in enumerate(names)), F.lit(0)).cast("long")
+        for names in _by_word(classes)
+    )
+    own = direct.withColumn("bits", F.array(*words)).groupBy("iri").agg(_united(classes))
     inherited = lookup(redirects, own.withColumnRenamed("iri", "target"), "target").select("source", "bits")
-    return own.union(inherited).groupBy("iri").agg(F.bit_or("bits").alias("bits"))
+    return own.union(inherited).groupBy("iri").agg(_united(classes))
+
+
+def _by_word(classes: Sequence[str]) -> list[Sequence[str]]:
+    return [classes[start : start + _CLASSES_PER_WORD] for start in range(0, len(classes), _CLASSES_PER_WORD)]
+
+
+def _words(classes: Sequence[str]) -> list[Column]:
+    return [F.col("bits")[word] for word, _ in enumerate(_by_word(classes))]
+
+
+def _united(classes: Sequence[str]) -> Column:
+    return F.array(*map(F.bit_or, _words(classes))).alias("bits")
 
 
 def _class_names(classes: Sequence[str]) -> list[Column]:
     """For each class in order, its name if the column ``bits`` has it and null otherwise."""
-    return [F.when(F.getbit("bits", F.lit(rank)) == 1, name) for rank, name in enumerate(classes)]
+    words = zip(_words(classes), _by_word(classes))
+    return [F.when(F.getbit(word, F.lit(bit)) == 1, name) for word, names in words for bit, name in enumerate(names)]
 
 
 def winning_classes(entities: DataFrame, classes: Sequence[str]) -> DataFrame:
     """``(iri, cls, n_classes)`` from ``class_bits``: the strongest class, and how many competed."""
-    return entities.select(
-        "iri", F.coalesce(*_class_names(classes)).alias("cls"), F.bit_count("bits").alias("n_classes")
-    )
+    n_classes = sum(map(F.bit_count, _words(classes)))
+    return entities.select("iri", F.coalesce(*_class_names(classes)).alias("cls"), n_classes.alias("n_classes"))
 
 
 def strongest_class(classes: Sequence[str]) -> Column:
@@ -74,7 +89,7 @@ def strongest_class(classes: Sequence[str]) -> Column:
 def linked_classes(page_links: DataFrame, entities: DataFrame, classes: Sequence[str]) -> DataFrame:
     """The distinct ``(iri, cls)`` such that the page links to an entity of that class."""
     typed = lookup(page_links, entities.withColumnRenamed("iri", "target"), "target")
-    per_page = typed.groupBy(F.col("source").alias("iri")).agg(F.bit_or("bits").alias("bits"))
+    per_page = typed.groupBy(F.col("source").alias("iri")).agg(_united(classes))
     return per_page.select("iri", F.explode(F.array(*_class_names(classes))).alias("cls")).dropna()
 
 

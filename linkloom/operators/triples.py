@@ -49,6 +49,16 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     return checked.where(~F.col("is_triple")).select("line", "n_fields")
 
 
+def edges_and_rejects(lines: DataFrame) -> DataFrame:
+    """``(source, target, line, n_fields)`` in one pass: the first two of a triple, the others of a malformed line."""
+    checked, is_good = split_lines(lines.where(~is_comment(F.col("line")))), F.col("is_triple")
+    return checked.select(
+        F.when(is_good, F.col("subject")).alias("source"),
+        F.when(is_good, F.col("object")).alias("target"),
+        *(F.when(~is_good, F.col(name)).alias(name) for name in ("line", "n_fields")),
+    )
+
+
 def by_file(files: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of several files in one table, with the file's name as the first column."""
     return reduce(DataFrame.union, (rows.select(F.lit(name).alias("file"), "*") for name, rows in files.items()))

@@ -13,7 +13,6 @@ from linkloom.functions.full_markup import full_grammar
 from linkloom.functions.markup import basic_grammar
 from linkloom.functions.sentences import SentenceRules
 from linkloom.functions.treebank import TreebankRules
-from linkloom.operators.classes import MAX_CLASSES
 from linkloom.operators.triples import require_well_formed
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.plans.inputs import InputFiles, require_choice
@@ -76,8 +75,8 @@ class CorpusJob:
     def __post_init__(self) -> None:
         if not isinstance(self.filter_pages, bool):
             raise ValueError(f"the page filter flag must be true or false, not {self.filter_pages!r}")
-        if not 0 < len(set(self.classes)) <= MAX_CLASSES:
-            raise ValueError(f"there must be between 1 and {MAX_CLASSES} classes")
+        if not self.classes:
+            raise ValueError("there must be at least one class")
         require_choice("sentences", self.sentences, SENTENCE_CHOICES)
         require_choice("grammar", self.grammar, GRAMMARS)
         require_choice("tokeniser", self.tokeniser, TOKENISERS)
@@ -87,6 +86,7 @@ class CorpusJob:
 
         Stages are filed under a fingerprint of the arguments and the input files. A run that was stopped
         therefore continues after its last finished stage, and a run with anything changed starts afresh.
+        A run that succeeds deletes the stages it built, except the one that holds the returned rows.
         """
         output, language = Folder(spark, self.output), self.inputs.edition.language
         folder = output / f"{language}-sentences"
@@ -96,17 +96,18 @@ class CorpusJob:
         quarantine = output / f"{language}-quarantine" / run_id
 
         plan = CorpusPlan(
-            knowledge=self._checked_knowledge(spark, quarantine).with_stored_entities(stages.folder / "entities"),
+            knowledge=self._checked_knowledge(spark, stages, quarantine),
             articles=self._checked_articles(spark, stages, quarantine),
             edition=self.inputs.edition,
             filter_pages=self.filter_pages,
             grammar=GRAMMARS[self.grammar],
             sentence_rules=TOKENISERS[self.tokeniser],
             tag_repeats=self.tag_repeats,
-            store=lambda texts: stages.table("plain_texts", lambda: texts),
+            store=stages.store("plain_texts"),
         )
         rows = stages.table("sentences", lambda: self._lines_of(plan))
         write_lines(rows, "sentence", folder)
+        stages.keep_only("sentences")
         return CorpusResult(folder, rows, quarantine)
 
     @property
@@ -117,20 +118,21 @@ class CorpusJob:
         identity = repr((self, self.inputs.fingerprint(spark, self._triple_files)))
         return hashlib.sha256(identity.encode()).hexdigest()[:16]
 
-    def _checked_knowledge(self, spark: SparkSession, quarantine: Folder) -> KnowledgeBase:
+    def _checked_knowledge(self, spark: SparkSession, stages: Stages, quarantine: Folder) -> KnowledgeBase:
         classes = tuple(dict.fromkeys(self.classes)) if self.keep_class_order else by_precedence(self.classes)
-        knowledge = self.inputs.knowledge(spark, classes)
-        rejects = knowledge.rejects(self._triple_files)
+        store = stages.store("triples", partition_by=["file"])
+        knowledge, rejects = self.inputs.knowledge(spark, classes).read_once(self._triple_files, store)
         if self.strict:
             require_well_formed(rejects)
         else:
             stage(quarantine / "triple_lines", lambda: rejects)
+        knowledge.entities = stages.store("entities")(knowledge.entities)
         return knowledge
 
     def _checked_articles(self, spark: SparkSession, stages: Stages, quarantine: Folder) -> DataFrame:
         if self.inputs.article_format != "xml":
             return self.inputs.read_articles(spark)
-        pages = stages.table("pages", lambda: xml_export.read_pages(spark, self.inputs.articles))
+        pages = xml_export.read_pages(spark, self.inputs.articles, self.inputs.page_separator, stages.store("pages"))
         stage(quarantine / "pages", lambda: xml_export.rejected_pages(pages))
         return xml_export.usable_pages(pages).drop("page_id")
 

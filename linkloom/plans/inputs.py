@@ -25,13 +25,17 @@ def require_choice(option: str, value: object, choices: Iterable) -> None:
 
 @dataclass(frozen=True)
 class InputFiles:
-    """An edition's articles, and the folder with its triples: text files, or the tables of a snapshot."""
+    """An edition's articles, and the folder with its triples: text files, or the tables of a snapshot.
+
+    ``page_separator`` is for XML files that hold single pages, each ended by that string, instead of an export.
+    """
 
     edition: Edition
     articles: str
     triples: str
     article_format: str = "sequence"
     triple_format: str = "text"
+    page_separator: str | None = None
 
     def __post_init__(self) -> None:
         require_choice("article_format", self.article_format, ARTICLE_FORMATS)
@@ -42,7 +46,8 @@ class InputFiles:
         if self.article_format == "sequence":
             return sequence_files.read_articles(spark, self.articles)
         if self.article_format == "xml":
-            return xml_export.usable_pages(xml_export.read_pages(spark, self.articles)).drop("page_id")
+            pages = xml_export.read_pages(spark, self.articles, self.page_separator)
+            return xml_export.usable_pages(pages).drop("page_id")
         return read_for_text_work(spark, self.articles, SCHEMAS["articles"])
 
     def read_lines(self, spark: SparkSession, name: str) -> DataFrame:
@@ -54,9 +59,14 @@ class InputFiles:
     def knowledge(self, spark: SparkSession, classes: Sequence[str] = ENTITY_CLASSES) -> KnowledgeBase:
         return KnowledgeBase(partial(self.read_lines, spark), classes)
 
-    def plan(self, spark: SparkSession, filter_pages: bool = True) -> CorpusPlan:
-        """The corpus of these files with the default classes and conventions."""
+    def plan(self, spark: SparkSession, filter_pages: bool = True, all_classes: bool = False) -> CorpusPlan:
+        """The corpus of these files with the default classes and conventions.
+
+        ``all_classes`` says that every class statement will be needed too, and not only each entity's winner.
+        """
         knowledge = self.knowledge(spark)
+        if all_classes:
+            knowledge = knowledge.with_stored_classes()
         if filter_pages:
             # The entities are needed both to select the pages and to type their links.
             knowledge = knowledge.with_stored_entities()

@@ -5,8 +5,10 @@ from copy import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from linkloom.edition import ENTITY_CLASSES
+from linkloom.functions.triples import wanted_class
 from linkloom.operators import classes as class_operators
 from linkloom.operators import triples
 from linkloom.sources.triple_files import ADDRESSES, PAGE_LINKS, REDIRECTS, TRIPLE_FILES, TYPES
@@ -14,6 +16,14 @@ from linkloom.storage.files import Folder
 from linkloom.storage.outputs import stage
 from linkloom.storage.scratch import materialize
 
+# For each file, the view that holds its subjects and objects, and the names it gives them.
+_PAIR_VIEWS = {
+    TYPES: ("direct_classes", ("iri", "cls")),
+    REDIRECTS: ("redirects", ("source", "target")),
+    ADDRESSES: ("addresses", ("iri", "url")),
+    PAGE_LINKS: ("page_links", ("source", "target")),
+}
+
 
 class KnowledgeBase:
     """Lazy views of the triple files. A file is opened only when a view needs it.
@@ -28,10 +38,35 @@ class KnowledgeBase:
 
     def with_stored_entities(self, folder: Folder | None = None) -> "KnowledgeBase":
         """The same views, with ``entities`` computed once: as a stage in ``folder``, or else as a scratch table."""
-        stored = KnowledgeBase(self.lines, self.classes)
+        stored = copy(self)
         stored.entities = stage(folder, lambda: self.entities) if folder else materialize(self.entities)
         return stored
 
+    def with_stored_classes(self) -> "KnowledgeBase":
+        """The same views, with ``direct_classes`` and ``redirects`` parsed once, as scratch tables."""
+        stored = copy(self)
+        stored.direct_classes, stored.redirects = materialize(self.direct_classes), materialize(self.redirects)
+        return stored
+
+    def read_once(
+        self, files: Sequence[str], store: Callable[[DataFrame], DataFrame]
+    ) -> tuple["KnowledgeBase", DataFrame]:
+        """The same views and their ``rejects``, both from one pass over the files that is kept through ``store``.
+
+        The stored table has a column ``file``, by which it is worth partitioning.
+        """
+        scanned = {name: triples.edges_and_rejects(self._relevant_lines(name)) for name in files}
+        named = scanned[TYPES].withColumn("target", wanted_class(F.col("target"), self.classes))
+        scanned[TYPES] = named.where(F.col("target").isNotNull() | F.col("line").isNotNull())
+        rows = store(triples.by_file(scanned))
+
+        stored = KnowledgeBase(self.lines, self.classes)
+        for name in files:
+            view, columns = _PAIR_VIEWS[name]
+            pairs = rows.where((F.col("file") == name) & F.col("source").isNotNull()).select("source", "target")
+            setattr(stored, view, pairs.toDF(*columns))
+        return stored, rows.where(F.col("line").isNotNull()).select("file", "line", "n_fields")
+
     def with_stored_selection(self) -> "KnowledgeBase":
         """The same views, with ``selected_pages`` computed once, as a scratch table."""
         stored = copy(self)
@@ -40,10 +75,10 @@ class KnowledgeBase:
 
     def rejects(self, files: Iterable[str] = TRIPLE_FILES) -> DataFrame:
         """``(file, line, n_fields)`` for every line that a job would have to parse and cannot."""
-        parsed = {name: self.lines(name) for name in files}
-        if ADDRESSES in parsed:
-            parsed[ADDRESSES] = triples.address_lines(parsed[ADDRESSES])
-        return triples.by_file({name: triples.malformed_lines(lines) for name, lines in parsed.items()})
+        return triples.by_file({name: triples.malformed_lines(self._relevant_lines(name)) for name in files})
+
+    def _relevant_lines(self, name: str) -> DataFrame:
+        return triples.address_lines(self.lines(name)) if name == ADDRESSES else self.lines(name)
 
     @cached_property
     def types(self) -> DataFrame:
@@ -63,7 +98,7 @@ class KnowledgeBase:
     @cached_property
     def addresses(self) -> DataFrame:
         """``(iri, url)``: the encyclopedia pages of resources."""
-        return triples.edges_of(triples.address_lines(self.lines(ADDRESSES))).toDF("iri", "url")
+        return triples.edges_of(self._relevant_lines(ADDRESSES)).toDF("iri", "url")
 
     @cached_property
     def direct_classes(self) -> DataFrame:

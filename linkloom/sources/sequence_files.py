@@ -1,8 +1,12 @@
-"""Articles as Hadoop sequence files: the title is the key and the markup the value, both ``Text``."""
+"""Articles as Hadoop sequence files: the title is the key and the markup the value, both ``Text``.
 
+PySpark's own methods for this format pass every record through a Python worker. This module applies the
+converters behind those methods directly, so the records stay in the JVM. They are not public API of Spark.
+"""
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.sources.tables import SCHEMAS
 from linkloom.storage.files import Folder
 
 _TEXT = "org.apache.hadoop.io.Text"
@@ -14,18 +18,37 @@ def part_files(folder: Folder | str) -> str:
 
 
 def read_articles(spark: SparkSession, folder: Folder | str) -> DataFrame:
-    """``(title, body)`` from the ``part*`` files of a folder. Spark reads this format only as an RDD."""
-    context = spark.sparkContext
-    pairs = context.sequenceFile(part_files(folder), _TEXT, _TEXT, minSplits=context.defaultParallelism)
-    return spark.createDataFrame(pairs, SCHEMAS["articles"], verifySchema=False)
+    """``(title, body)`` from the ``part*`` files of a folder."""
+    package, text = spark._jvm.org.apache.spark, _java_class(spark, _TEXT)
+    records = spark._jsc.sequenceFile(part_files(folder), text, text, spark.sparkContext.defaultParallelism)
+    # The converter needs a configuration only to copy writables other than text.
+    pairs = _converted(spark, records.rdd(), package.api.python.WritableToJavaConverter(None))
+    rows = spark._jsparkSession.createDataset(pairs, _string_pairs(spark)).toDF()
+    return DataFrame(rows, spark).toDF("title", "body")
 
 
 def write_articles(articles: DataFrame, folder: Folder | str) -> None:
     """Write ``(title, body)`` to a new folder. The format has no nulls, so rows with one are left out."""
-    pairs = articles.select("title", "body").dropna().rdd.map(tuple)
+    spark = articles.sparkSession
+    package, text = spark._jvm.org.apache.spark, _java_class(spark, _TEXT)
+    rows = articles.select("title", "body").where("title IS NOT NULL AND body IS NOT NULL")
+    pairs = getattr(rows._jdf, "as")(_string_pairs(spark)).rdd()
     if pairs.getNumPartitions() == 0:
         # A folder without any part file could not be read back.
-        pairs = pairs.context.parallelize([], 1)
-    Folder(articles.sparkSession, folder).publish(
-        lambda path: pairs.saveAsNewAPIHadoopFile(path, _OUTPUT_FORMAT, _TEXT, _TEXT)
-    )
+        pairs = spark._jsc.parallelize([], 1).rdd()
+    records = _converted(spark, pairs, package.api.python.JavaToWritableConverter()).toJavaRDD()
+    save = package.api.java.JavaPairRDD.fromJavaRDD(records).saveAsNewAPIHadoopFile
+    Folder(spark, folder).publish(lambda path: save(path, text, text, _java_class(spark, _OUTPUT_FORMAT)))
+
+
+def _java_class(spark: SparkSession, name: str) -> JavaObject:
+    return spark._jvm.java.lang.Class.forName(name)
+
+
+def _string_pairs(spark: SparkSession) -> JavaObject:
+    encoders = spark._jvm.org.apache.spark.sql.Encoders
+    return encoders.tuple(encoders.STRING(), encoders.STRING())
+
+
+def _converted(spark: SparkSession, pairs: JavaObject, converter: JavaObject) -> JavaObject:
+    return spark._jvm.org.apache.spark.api.python.PythonHadoopUtil.convertRDD(pairs, converter, converter)

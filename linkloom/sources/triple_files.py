@@ -1,10 +1,10 @@
 """The knowledge base as text files with one triple per line."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.edition import Edition
+
 TYPES = "instance_types"
 REDIRECTS = "redirects_transitive"
 ADDRESSES = "wikipedia_links"
@@ -22,8 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").toDF("line")
 
 
-def resource_host(lines: DataFrame, language: str) -> str | None:
-    """The host of the first resource IRI found, without its language subdomain. Little is read to find it."""
-    host = F.regexp_extract("line", rf"^<http://(?:{re.escape(language)}\.)?([^/]+)/resource/", 1)
-    found = lines.select(host.alias("host")).where(F.col("host") != "").first()
-    return found["host"] if found else None
+def require_edition(lines: DataFrame, edition: Edition) -> None:
+    """Fail unless some line is about a resource of the edition. Reading stops at the first that is."""
+    if lines.where(F.col("line").startswith(f"<{edition.resource_prefix}")).isEmpty():
+        raise ValueError(f"no triple has a subject under {edition.resource_prefix}; check the language and the host")

@@ -1,69 +1,129 @@
 """The encyclopedia's XML page export.
 
 Spark's XML file reader searches for each page's end tag, so a page that is cut off would swallow the one
-after it. Here the files are cut at the start tags instead, and every page is parsed by itself.
+after it. Here the files are cut into records first, and every record is judged by itself.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkloom.functions.strings import find_all, substitution
 from linkloom.operators.columns import with_computed
+from linkloom.storage.scratch import materialize
+
+RECORD_SCHEMA = "page array<struct<title: string, id: string, revision: array<struct<text: string>>>>, unparsed string"
 
-PAGE_SCHEMA = "title string, id string, revision array<struct<text: string>>, unparsed string"
+# A record separator for files of single pages. XML cannot hold these control characters.
+PAGE_SEPARATOR = "\x1e\x1d\x1c\n"
 
-_PAGE_OPTIONS = {
+_RECORD_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "unparsed",
     "ignoreSurroundingSpaces": "false",
     "excludeAttribute": "true",
 }
 _START_TAG = "<page>"
-_PAGE_BOUNDARY = r"(?=<page\s)|(?<=</page>)"
-
-# What an export has before its first page and after its last, and the white space between pages.
-_ENVELOPE = (
-    r"(?s)\A\s*+(?:<\?xml[^>]*>\s*+)?(?:<mediawiki[^>]*>\s*+)?"
-    r"(?:<siteinfo>.*</siteinfo>\s*+)?(?:</mediawiki>\s*+)?\z"
-)
-
-
-def read_page_xml(spark: SparkSession, path: str) -> DataFrame:
-    """The column ``page_xml``: the raw text of every page, and of anything stray between pages."""
-    records = spark.read.text(path, lineSep=_START_TAG)
-    pieces = records.select(F.posexplode(F.split("value", _PAGE_BOUNDARY)).alias("position", "piece"))
-    start_tag = F.when(F.col("position") == 0, _START_TAG)
-    return pieces.where(~F.col("piece").rlike(_ENVELOPE)).select(
-        F.concat_ws("", start_tag, "piece").alias("page_xml")
-    )
-
-
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, title, body, problem, page_xml)``, with the text of each page's last revision as its body.
-
-    ``problem`` is null for a usable page. Otherwise it is ``ill_formed`` or ``untitled``, and
-    ``page_xml`` keeps the raw text.
+_WHITE_SPACE = " \t\r\n"
+_WRAPPER = "linkloom.record"
+_DECLARATION = r"\A\uFEFF?<\?xml\s[^<>]*\?>"
+
+# Inside comments and CDATA sections, tags are mere text.
+_COMMENT, _CDATA = r"<!--(?:[^-]++|-(?!-))*+", r"<!\[CDATA\[(?:[^\]]++|\](?!\]>))*+"
+_ASIDE = rf"(?s){_COMMENT}-->|<\?.*?(?:\?>|\z)|({_CDATA})"
+_CLOSED_SECTION = rf"(?s){_COMMENT}-->|{_CDATA}\]\]>|(<!\[CDATA\[.*)"
+_PIECE = rf"(?:<page(?=[\s>]))?+(?:[^<]++|{_COMMENT}-->|{_CDATA}|<(?!page[\s>]|/page\s*>))*+(?:</page\s*>)?"
+
+# What an export has before its first page and after its last, and what may stand between pages.
+_ENVELOPE = rf"(?s)\A(?:\s++|{_COMMENT}-->|<\?xml[^>]*>|</?mediawiki[^>]*>|<siteinfo>.*</siteinfo>)*+\z"
+
+
+def read_pages(
+    spark: SparkSession,
+    path: str,
+    separator: str | None = None,
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """The pages of a file or a folder as ``parse_pages`` gives them, parsed once and kept through ``store``.
+
+    With a ``separator``, each record that it ends must be exactly one page. Without one the files are whole
+    exports, which are cut at the pages' start tags. Anything stray between two pages is a record of its own.
     """
-    parsed = with_computed(pages, "page", F.from_xml("page_xml", PAGE_SCHEMA, _PAGE_OPTIONS))
-    problem = F.when(F.col("page.unparsed").isNotNull(), "ill_formed").when(
-        F.coalesce("page.title", F.lit("")) == "", "untitled"
-    )
-    return parsed.select(
+    if separator:
+        return store(parse_pages(spark.read.text(path, lineSep=separator).toDF("page_xml")))
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    records = spark.read.text(path, lineSep=_START_TAG).select("value", place.alias("place"))
+    records = records.where(~F.col("value").rlike(_ENVELOPE)).withColumn("xml", F.concat(F.lit(_START_TAG), "value"))
+    records = records.withColumn("place", F.when(_may_be_fragment(F.col("xml")), F.col("place")))
+
+    is_whole = F.col("place").isNull()
+    pieces = F.explode(F.when(is_whole, _pieces(F.col("xml"))).otherwise(F.array("xml")))
+    pages = records.select("place", pieces.alias("page_xml")).withColumn("xml", F.when(~is_whole, F.col("page_xml")))
+    stored = store(parse_pages(pages, "place", "xml"))
+    rejoined = _rejoined(stored.where(F.col("xml").isNotNull()))
+    mended = rejoined.select(F.explode(_pieces(F.col("xml"))).alias("page_xml"))
+    return stored.where(F.col("xml").isNull()).drop("place", "xml").union(parse_pages(mended))
+
+
+def parse_pages(records: DataFrame, *kept: str) -> DataFrame:
+    """``(page_id, title, body, problem, page_xml, *kept)``, with the text of each page's last revision as its body.
+
+    ``problem`` is null for a record that is one well-formed page with a title. Otherwise it is ``ill_formed``
+    or ``untitled``, and ``page_xml`` keeps the raw text.
+    """
+    # The parser stops at the end of the root. Inside a wrapper it has to read what follows the page as well.
+    content = records.withColumn("content", substitution(_DECLARATION, "", needs="<?xml")(F.col("page_xml")))
+    wrapped = F.concat(F.lit(f"<{_WRAPPER}>"), "content", F.lit(f"</{_WRAPPER}>"))
+    parsed = with_computed(content, "record", F.from_xml(wrapped, RECORD_SCHEMA, _RECORD_OPTIONS))
+    has_asides = F.col("content").contains("<!") | F.col("content").contains("<?")
+    outline = F.when(has_asides, F.regexp_replace("content", _ASIDE, "$1")).otherwise(F.col("content"))
+    parsed = parsed.withColumns({"page": F.get("record.page", 0), "outline": F.btrim(outline, F.lit(_WHITE_SPACE))})
+
+    last_tag = F.substring_index("outline", "<", -1)
+    is_enclosed = F.col("outline").rlike(r"\A<page[\s/>]") & last_tag.rlike(r"\A(?:/page\s*|page(?:\s[^>]*)?/)>\z")
+    is_page = F.col("record.unparsed").isNull() & F.array_size("record.page").eqNullSafe(1) & is_enclosed
+    problem = F.when(~is_page, "ill_formed").when(F.coalesce("page.title", F.lit("")) == "", "untitled")
+    return parsed.withColumn("problem", problem).select(
         F.col("page.id").try_cast("bigint").alias("page_id"),
         "page.title",
         F.coalesce(F.try_element_at("page.revision.text", F.lit(-1)), F.lit("")).alias("body"),
-        problem.alias("problem"),
-        F.when(problem.isNotNull(), F.col("page_xml")).alias("page_xml"),
+        "problem",
+        F.when(F.col("problem").isNotNull(), F.col("page_xml")).alias("page_xml"),
+        *kept,
     )
 
 
-def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """The pages of an export file, or of a folder of them, as ``parse_pages`` gives them."""
-    return parse_pages(read_page_xml(spark, path))
-
-
 def usable_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).select("page_id", "title", "body")
 
 
 def rejected_pages(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("problem").isNotNull()).select("problem", "page_xml")
+
+
+def _pieces(xml: Column) -> Column:
+    """The pages of a stretch of an export, and whatever else stands between them."""
+    return F.filter(find_all(xml, _PIECE), lambda piece: ~piece.rlike(_ENVELOPE))
+
+
+def _ends_inside_section(xml: Column) -> Column:
+    """True if a comment or CDATA section stays open, false if one is only closed, and otherwise null."""
+    rest = substitution(_CLOSED_SECTION, "$1", needs="<!")(xml)
+    opens, closes = rest.contains("<!--") | rest.contains("<![CDATA["), rest.contains("-->") | rest.contains("]]>")
+    return F.when(opens, True).when(closes, False)
+
+
+def _may_be_fragment(xml: Column) -> Column:
+    return _ends_inside_section(xml).isNotNull() | ~F.rtrim(xml, F.lit(_WHITE_SPACE)).endswith("</page>")
+
+
+def _rejoined(fragments: DataFrame) -> DataFrame:
+    """Undo the cuts that were made at a start tag inside a comment or a CDATA section."""
+    in_file = Window.partitionBy("place.file_path").orderBy("place")
+    place, previous = F.col("place"), F.lag("place").over(in_file)
+    adjacent = (place["row"] == previous["row"] + 1) | (place["file_block_start"] != previous["file_block_start"])
+    inside = F.last(_ends_inside_section(F.col("xml")), True).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
+    marked = fragments.withColumn("begins", F.when(inside & adjacent, 0).otherwise(1))
+    stretches = marked.withColumn("stretch", F.sum("begins").over(in_file)).groupBy("place.file_path", "stretch")
+    return stretches.agg(F.array_join(F.sort_array(F.collect_list(F.struct("place", "xml")))["xml"], "").alias("xml"))

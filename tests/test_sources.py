@@ -9,8 +9,9 @@ from linkloom.functions.triples import class_name
 from linkloom.operators.triples import MalformedTripleError, malformed_lines, parse_triples
 from linkloom.plans.exports import convert_dump, validate_triples
 from linkloom.sources.sequence_files import read_articles, write_articles
-from linkloom.sources.triple_files import read_lines, resource_host
-from tests.helpers import bag, evaluate, frame, knowledge_base, type_line
+from linkloom.sources.triple_files import read_lines
+from linkloom.sources.xml_export import PAGE_SEPARATOR
+from tests.helpers import bag, evaluate, frame, knowledge_base
 
 
 def page(title="<title>T</title>", page_id="<id>1</id>", text="<text>a</text>"):
@@ -31,9 +32,26 @@ ODD_PAGES = [
     page(page_id="<id>99999999999999999999</id>"),
     page(page_id="<id>1.5</id>"),
     page().replace("<page>", '<page kind="x">'),
+    page(text="<text><![CDATA[<page> a </page> <page kind='x'> <page> <!-- ]]></text>"),
+    page(text="<text><![CDATA[<page><title>Quoted</title></page>]]></text>"),
+    page(text="<!-- </page> <page> --><text>a --> b</text>"),
     "<pa",
     page()[:-7],
 ]
+# Only a separator between records tells these from well-formed pages that happen to be neighbours.
+ODD_RECORDS = [
+    page() + page(),
+    "junk" + page(),
+    page() + "junk",
+    page() + "<other/>",
+    page()[:-19],
+    "</revision></page>",
+    page(text="<text><![CDATA[open"),
+    f'<?xml version="1.0"?><!-- a -->\n{page()} <!-- </page> --> ',
+    page().replace("page", "other"),
+    "<page/>",
+    "",
+]
 
 
 def parsed_one_by_one(pages):
@@ -42,7 +60,7 @@ def parsed_one_by_one(pages):
             root = ElementTree.fromstring(xml)
         except ElementTree.ParseError:
             continue
-        if title := root.findtext("title"):
+        if root.tag == "page" and (title := root.findtext("title")):
             number = root.findtext("id", "")
             page_id = int(number) if number.isdigit() and int(number) < 2**63 else None
             yield page_id, title, root.findall("revision")[-1].findtext("text", "")
@@ -66,6 +84,21 @@ def test_dump_conversion_agrees_with_parsing_each_page_alone(spark, data_folder,
     assert bag((row.page_xml.strip(),) for row in spark.read.parquet(f"{tmp_path}/bad").collect()) == bag(rejected)
 
 
+def test_separated_records_are_judged_whole(spark, tmp_path):
+    records = ODD_PAGES + ODD_RECORDS
+    (tmp_path / "pages.xml").write_text("".join(record + PAGE_SEPARATOR for record in records), encoding="utf-8")
+    converted = convert_dump(spark, f"{tmp_path}/pages.xml", f"{tmp_path}/articles", f"{tmp_path}/bad", PAGE_SEPARATOR)
+    assert bag(converted) == bag(parsed_one_by_one(records))
+    rejected = [(xml,) for xml in records if not list(parsed_one_by_one([xml]))]
+    assert bag(spark.read.parquet(f"{tmp_path}/bad").select("page_xml")) == bag(rejected)
+
+
+def test_sequence_files_are_read_without_python(spark, folder):
+    write_articles(frame(spark, "title string, body string", [("A", "a")]), folder / "articles")
+    lineage = read_articles(spark, folder / "articles")._jdf.queryExecution().toRdd().toDebugString()
+    assert "HadoopRDD" in lineage and "PythonRDD" not in lineage
+
+
 @pytest.mark.parametrize("rows", [[("É𝒳", "a\r\nb"), ("A", ""), ("A", ""), ("B", None)], []])
 def test_sequence_files_keep_everything_but_nulls(spark, folder, rows):
     write_articles(frame(spark, "title string, body string", rows), folder / "articles")
@@ -90,9 +123,3 @@ def test_strict_validation_names_the_file_and_line(spark, tmp_path):
 @pytest.mark.parametrize(("iri", "name"), [("http://a/b/Place", "Place"), ("http://a/b/", "b/"), ("/x", None)])
 def test_class_name(spark, iri, name):
     assert evaluate(spark, class_name, iri) == name
-
-
-def test_host_is_read_from_the_type_file(spark):
-    lines = frame(spark, "line string", [("# started",), (type_line("Ka", "Person"),)])
-    assert resource_host(lines, "pt") == "dbpedia.example"
-    assert resource_host(lines.where("line LIKE '#%'"), "pt") is None
