@@ -6,6 +6,8 @@ cues that vote for it. Each cue votes for the one candidate of a form that it fa
 grows with the mentions and never with mentions times candidates.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,20 +15,26 @@ from linkloom.learning.holdout import is_held_out
 from linkloom.operators.joins import lookup
 from linkloom.storage.scratch import materialize
 
-# The links on each side of a mention that count as its context.
-_REACH = 6
-_CUE_WEIGHT = 0.03
 
-# A cue is evidence for an entity if it makes the entity this many times more likely than usual, and
-# for a form if that is one of the entity's usual names.
-_MIN_LIFT = 10
-_MIN_NAME_SHARE = 0.01
+@dataclass(frozen=True)
+class Voting:
+    """How cues vote.
+
+    reach:          the links on each side of a mention that count as its context
+    cue_weight:     what the votes count beside an entity's number of uses
+    min_lift:       how many times more likely than usual a cue must make an entity to be evidence for it
+    min_name_share: the share of an entity's links that makes a form one of its usual names
+    reliable_share: how often a form must mean one entity to stand for it in held-out articles
+    """
 
-# In held-out articles, a form stands for an entity if it means that entity at least this often.
-_RELIABLE_SHARE = 0.9
+    reach: int = 6
+    cue_weight: float = 0.03
+    min_lift: float = 10
+    min_name_share: float = 0.01
+    reliable_share: float = 0.9
 
 
-def disambiguate(links: DataFrame, entities: DataFrame) -> DataFrame:
+def disambiguate(links: DataFrame, entities: DataFrame, voting: Voting = Voting()) -> DataFrame:
     """``(iri, form, entity, n_candidates, predicted)`` for held-out mentions of ambiguous names.
 
     ``links`` are ``(article_id, iri, link_no, form, entity)``; only links to the ``iri`` values of
@@ -37,18 +45,19 @@ def disambiguate(links: DataFrame, entities: DataFrame) -> DataFrame:
     held_out = is_held_out(F.col("iri"))
     training = links.where(~held_out)
     usage = materialize(training.groupBy("form", "entity", "is_example").agg(F.count_distinct("iri").alias("n")))
-    forms = _form_summaries(usage)
+    forms = _form_summaries(usage, voting.reliable_share)
     tests = materialize(lookup(links.where(held_out), forms, "form", "left"))
     questions = tests.where(F.col("n_candidates") > 1)
 
-    cues = _cues(tests.withColumn("entity", F.col("reliable"))).where(F.col("n_candidates") > 1)
-    votes = lookup(cues.select("iri", "form", "cue").distinct(), _cue_votes(training, usage, forms), ["form", "cue"])
+    cues = _cues(tests.withColumn("entity", F.col("reliable")), voting.reach).where(F.col("n_candidates") > 1)
+    cue_votes = _cue_votes(training, usage, forms, voting)
+    votes = lookup(cues.select("iri", "form", "cue").distinct(), cue_votes, ["form", "cue"])
     default = questions.select("iri", "form", "favourite.entity", "favourite.n", F.lit(0.0).alias("vote"))
     predictions = (
         votes.drop("cue")
         .unionByName(default)
         .groupBy("iri", "form", "entity")
-        .agg((F.max("n") + _CUE_WEIGHT * F.sum(F.col("vote").cast("decimal(28, 6)"))).alias("score"))
+        .agg((F.max("n") + voting.cue_weight * F.sum(F.col("vote").cast("decimal(28, 6)"))).alias("score"))
         .groupBy("iri", "form")
         .agg(F.min(F.struct(-F.col("score"), "entity"))["entity"].alias("predicted"))
     )
@@ -56,40 +65,40 @@ def disambiguate(links: DataFrame, entities: DataFrame) -> DataFrame:
     return lookup(examples, predictions, ["iri", "form"])
 
 
-def _form_summaries(usage: DataFrame) -> DataFrame:
+def _form_summaries(usage: DataFrame, reliable_share: float) -> DataFrame:
     """Per form: its number of candidates, the most used of them, and the entity it reliably stands for."""
     ranked = F.struct((-F.col("n")).alias("rank"), "entity", "n")
     return usage.groupBy("form").agg(
         F.count("is_example").alias("n_candidates"),
         F.min(F.when(F.col("is_example"), ranked)).alias("favourite"),
-        F.when(F.max("n") >= _RELIABLE_SHARE * F.sum("n"), F.min(ranked)["entity"]).alias("reliable"),
+        F.when(F.max("n") >= reliable_share * F.sum("n"), F.min(ranked)["entity"]).alias("reliable"),
     )
 
 
-def _cues(links: DataFrame) -> DataFrame:
+def _cues(links: DataFrame, reach: int) -> DataFrame:
     """One row per link and ``cue``, the hash of its article's IRI or of an entity linked nearby."""
-    nearby = Window.partitionBy("article_id").orderBy("link_no").rowsBetween(-_REACH, _REACH)
+    nearby = Window.partitionBy("article_id").orderBy("link_no").rowsBetween(-reach, reach)
     entity_hash = F.when(F.col("entity").isNotNull(), F.xxhash64("entity"))
     hashed = links.withColumns({"entity_hash": entity_hash, "page_hash": F.xxhash64("iri")})
     cues = F.array_union(F.collect_list("entity_hash").over(nearby), F.array("page_hash"))
     return hashed.withColumn("cue", cues).withColumn("cue", F.explode("cue"))
 
 
-def _cue_votes(training: DataFrame, usage: DataFrame, forms: DataFrame) -> DataFrame:
+def _cue_votes(training: DataFrame, usage: DataFrame, forms: DataFrame, voting: Voting) -> DataFrame:
     """``(form, cue, entity, n, vote)``: the candidate that the cue favours, its uses, and the vote's weight."""
     cue = F.col("cue")
-    cued = _cues(training).where((cue != F.col("entity_hash")) | (cue == F.col("page_hash")))
+    cued = _cues(training, voting.reach).where((cue != F.col("entity_hash")) | (cue == F.col("page_hash")))
     together = materialize(cued.groupBy("entity_hash", "cue").agg(F.count("*").alias("n_together")))
     total = together.select(F.sum("n_together")).scalar()
     pairs = together
     for side, count in (("entity_hash", "n_entity"), ("cue", "n_cue")):
         pairs = lookup(pairs, together.groupBy(side).agg(F.sum("n_together").alias(count)), side)
     lift = F.col("n_together") / F.col("n_entity") * total / F.col("n_cue")
-    evidence = pairs.select("entity_hash", "cue", lift.alias("lift")).where(F.col("lift") >= _MIN_LIFT)
+    evidence = pairs.select("entity_hash", "cue", lift.alias("lift")).where(F.col("lift") >= voting.min_lift)
 
     candidates = lookup(usage.where("is_example"), forms.where(F.col("n_candidates") > 1), "form", "left_semi")
     candidates = lookup(candidates, usage.groupBy("entity").agg(F.sum("n").alias("n_all")), "entity")
-    usual_names = candidates.where(F.col("n") >= _MIN_NAME_SHARE * F.col("n_all"))
+    usual_names = candidates.where(F.col("n") >= voting.min_name_share * F.col("n_all"))
     best = F.max(F.struct((F.col("n") * F.col("lift")).alias("vote"), "entity", "n"))
     return (
         lookup(evidence, usual_names.withColumn("entity_hash", F.xxhash64("entity")), "entity_hash")

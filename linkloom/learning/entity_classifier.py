@@ -19,9 +19,6 @@ OTHER = "Other"
 
 _HASHED_TERMS = 2**15
 
-# An article's first words define its subject, so they are features in their own right.
-_DEFINITION_WORDS = 10
-
 
 def article_labels(winners: DataFrame, types: DataFrame) -> DataFrame:
     """``(iri, label)`` for every resource that has a winning class or any type triple."""
@@ -40,12 +37,12 @@ def _title_cues(title: Column) -> Column:
     return F.concat(_hashed("word", words), _hashed("ending", endings), _hashed("outline", F.array(outline)))
 
 
-def _article_terms(articles: DataFrame, edition: Edition) -> DataFrame:
+def _article_terms(articles: DataFrame, edition: Edition, definition_words: int) -> DataFrame:
     """``(iri, cues, words)`` once per IRI. The sets hold hashes of 20 bits, however many texts share the IRI."""
     words = F.col("words")
     cues = F.concat(
         let(iri_words(F.col("iri"), edition), _title_cues),
-        _hashed("definition", F.slice(words, 1, _DEFINITION_WORDS)),
+        _hashed("definition", F.slice(words, 1, definition_words)),
     )
     terms = F.arrays_zip(cues.alias("cue"), _hashed("text", F.array_distinct(words)).alias("word"))
     return (
@@ -68,13 +65,14 @@ def _pipeline() -> Pipeline:
     )
 
 
-def predict_classes(articles: DataFrame, labels: DataFrame, edition: Edition) -> DataFrame:
+def predict_classes(articles: DataFrame, labels: DataFrame, edition: Edition, definition_words: int = 10) -> DataFrame:
     """``(iri, label, held_out, predicted)`` for each IRI of articles that are cut at their links.
 
-    A naive Bayes model is trained on the labelled articles that are not held out.
+    A naive Bayes model is trained on the labelled articles that are not held out. It sees the whole text, and
+    the first ``definition_words`` once more as features in their own right, since they define the subject.
     """
     label = F.col("label")
-    examples = _article_terms(articles, edition).join(labels, "iri", "left")
+    examples = _article_terms(articles, edition, definition_words).join(labels, "iri", "left")
     examples = materialize(examples.withColumn("held_out", label.isNotNull() & is_held_out(F.col("iri"))))
     training = examples.where(label.isNotNull() & ~F.col("held_out"))
     class_names = sorted(training.agg(F.collect_set(label)).first()[0])

@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 from linkloom.edition import ENTITY_CLASSES, labels_of
 from linkloom.learning.disambiguation import disambiguate
 from linkloom.learning.scores import token_scores
-from linkloom.learning.tagger import Tagger, cross_validate, self_train
+from linkloom.learning.tagger import Tagger, cross_validate, self_train, tag_entities
 from linkloom.learning.token_features import featurised_tokens
-from linkloom.operators.sentences import label_sentences
+from linkloom.operators.sentences import label_gold_documents, label_sentences
 from linkloom.queries import learning
 from linkloom.queries.annotation_sql import EXTRACT_LINKS
 from linkloom.queries.corpus_sql import CORPUS_COLUMN_FORMAT, GOLD_COLUMN_FORMAT
 from linkloom.queries.knowledge_sql import CLASS_PRECEDENCE, REDIRECTS, SELECTED_CLASSES, TYPES
 from linkloom.queries.markup_sql import PLAIN_ARTICLES
 from linkloom.queries.snapshot import selected_plan
+from linkloom.sources.tables import read_table
 from tests.helpers import assert_matches_sql, bag, connect, frame
 
 LABELS = labels_of(ENTITY_CLASSES)
@@ -86,12 +87,34 @@ def test_entity_scores_count_whole_spans(spark, snapshot, duck):
         return set(found)
 
     gold = spans(duck.sql(f"SELECT * EXCLUDE (token) FROM ({GOLD_COLUMN_FORMAT})").fetchall())
-    found = spans((*row[:2], row.predicted, False) for row in learning.silver_tagger(spark, snapshot).collect())
+    documents = label_gold_documents(read_table(spark, snapshot, "gold_docs"))
+    tagged = tag_entities(selected_plan(spark, snapshot).labelled_sentences, documents, LABELS)
+    found = spans(tagged.select("gold_id", "token_no", "label", "begins").collect())
     counts = [Counter(span[0] for span in group) for group in (gold, found, gold & found)]
     scores = learning.tagger_entity_scores(spark, snapshot).select("label", "n_gold", "n_found", "n_correct")
     assert bag(scores) == bag((label, *(count[label] for count in counts)) for label in LABELS)
 
 
+def test_neighbouring_names_of_one_class_stay_apart(spark):
+    sentences = enumerate(["{ Vila_PLACE Bo_PLACE } { Rio_PLACE } ."] * 9)
+    labelled = label_sentences(frame(spark, "gold_id long, sentence string", sentences), ENTITY_CLASSES)
+    tagged = tag_entities(labelled, labelled.where("gold_id = 0"), LABELS).where("label = 'PLACE'")
+    assert dict(tagged.select("token", "begins").collect()).items() >= {"Bo": False, "Rio": True}.items()
+
+
+def test_every_corpus_variant_is_scored_on_all_gold_tokens(spark, tables, silver, gold, tmp_path):
+    rows = learning.corpus_variant_scores(spark, tables, str(tmp_path)).collect()
+    usual = most_frequent(silver)
+    baseline = f1([(label, usual.get(token, "O")) for _, _, token, label in gold])
+    for variant in ("last", "all", "repeats", "full"):
+        own = [row for row in rows if row.variant == variant]
+        assert bag(row[1:4] for row in own) == bag((gold_id, token_no, label) for gold_id, token_no, _, label in gold)
+        assert {row.f1 for row in own} == {f1([row[3:5] for row in own])} and own[0].f1 > baseline
+    sizes = {row.variant: row.n_tokens for row in spark.read.parquet(f"{tmp_path}/sizes").collect()}
+    assert sizes["last"] < sizes["all"] == len(silver) < sizes["repeats"]
+    assert spark.read.parquet(f"{tmp_path}/scores").count() == 4 * (len(LABELS) + 1)
+
+
 def test_cross_validation_beats_looking_tokens_up(spark, tables, silver, gold, tmp_path):
     rows = learning.tagger_cross_validation(spark, tables, str(tmp_path)).collect()
     for training, extra in (("gold", []), ("gold_silver", silver)):
