@@ -19,6 +19,7 @@ from pyspark.sql.types import BinaryType, DataType, IntegralType, StringType
 
 from linkloom.llm.rows import packed, text_of, unpacked
 from linkloom.operators.joins import shuffle_width
+from linkloom.storage.files import Folder
 from linkloom.storage.scratch import materialize
 
 ROW_OVERHEAD_BYTES = 16
@@ -105,8 +106,9 @@ def shard_documents(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write a new folder with ``shard=N`` for each shard. Its files, by name, hold the slots in order."""
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write a new folder, whole or not at all. The files of its subfolder ``shard=N``, by name, are in slot order."""
+    writer = sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard")
+    Folder(sharded.sparkSession, path).publish(writer.parquet)
 
 
 def _hexadecimal(key: Column, kind: DataType) -> Column:

@@ -12,7 +12,7 @@ import pytest
 
 import corpus_pipeline
 from linkloom.llm import queries, queries_sql, recipe
-from linkloom.storage.scratch import materialize
+from linkloom.storage.scratch import materialize, shared_folder
 from tests.helpers import assert_matches_sql, bag
 from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
 from tests.llm.test_simhash import linked_groups, plain_fingerprint
@@ -158,6 +158,15 @@ def test_the_pipeline_applies_the_decisions_of_every_stage(spark, data_folder):
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
 
 
+def test_the_pipeline_writes_shards_and_leaves_no_working_tables(spark, data_folder, tmp_path):
+    before = shared_folder(spark).children()
+    corpus_pipeline.write(spark, str(data_folder / "sf0.001"), str(tmp_path / "shards"))
+    assert shared_folder(spark).children() == before
+    assert spark.read.parquet(str(tmp_path / "shards")).where("slot = 0").count() == 40
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.write(spark, str(data_folder / "sf0.001"), str(tmp_path / "shards"))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_no_rows(spark, corpus, name, stage):
     given = with_clashing_columns(documents(spark, [*ODD_ROWS, (1, "the and of to " * 100_000, "long")]))
