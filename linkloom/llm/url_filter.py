@@ -175,10 +175,10 @@ def _weakly_labelled(
     addresses: DataFrame, rules: Sequence[UrlRule], segments: DataFrame, terms: Sequence[str]
 ) -> DataFrame:
     telling = segments.where(F.exists("words", lambda word: word.isin(*terms))).select("run")
-    host_runs = addresses.select("host").distinct().select("host", F.explode(_runs(F.col("host"))).alias("run"))
-    named = lookup(host_runs, telling, "run").select("host", F.lit(True).alias("named")).distinct()
+    host_runs = addresses.select("key", F.explode(_runs(F.col("host"))).alias("run"))
+    named = lookup(host_runs, telling, "run").select("key", F.lit(True).alias("named")).distinct()
     blocked = F.coalesce(_fitting_rule(rules)["verdict"] == "block", "named", F.lit(False))
-    return lookup(addresses, named, "host", "left").select("host", "path", blocked.alias("blocked"))
+    return materialize(addresses.join(named, "key", "left").select("host", "path", blocked.alias("blocked")))
 
 
 def _naive_bayes(examples: DataFrame, segments: DataFrame, smoothing: float) -> tuple[DataFrame, float | None]:
