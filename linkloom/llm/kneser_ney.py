@@ -6,9 +6,10 @@ only what is left of its counts after discounting. What the classes give up make
     P(x | h, class) = (own(hx) + pooled(h) * P(x | h)) / (own(h) + pooled(h))
     P(x | h)        = (max(shared(hx) - D, 0) + D * followers(h) * P(x | shorter h)) / shared(h)
 
-``pooled(h)`` is the class's part of ``shared(h)``, but at least ``own(h)``, so that a known stem may take a new
-ending. Below the highest order, the shared counts say in how many different contexts an n-gram was seen. An
-expression of which neither class keeps a count is equally likely in both, and its noise cancels from their ratio.
+``pooled(h)`` is the class's part of ``shared(h)``, or more where the class has seen many different bytes after
+``h``: a stem with many endings may take a new one, but a word that merely starts like an insult gains nothing.
+Below the highest order, the shared counts say in how many different contexts an n-gram was seen. An expression
+of which neither class keeps a count is equally likely in both, and its noise cancels from their ratio.
 """
 
 from dataclasses import dataclass
@@ -86,7 +87,8 @@ def estimate(grams: np.ndarray, counts: np.ndarray, own: np.ndarray, order: int,
 
     contexts, starts, context = np.unique(grams >> 8, return_index=True, return_inverse=True)
     owned, parts = np.add.reduceat(own, starts), (given_up.sum(axis=0) + 1) / (given_up.sum() + 2)
-    pooled = np.maximum(np.add.reduceat(shared, starts) * parts, owned)
+    endings = np.add.reduceat(np.minimum(own, 1), starts)
+    pooled = np.maximum(np.add.reduceat(shared, starts) * parts, np.minimum(owned, endings * (endings - 1)))
     totals = owned + pooled
     layers = [_layer(order, grams, own / totals[context], contexts, pooled / totals)]
 
