@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
-from linkloom.llm.rows import packed, text_of, unpacked_with
+from linkloom.llm.rows import PACKED_TEXT, packed, text_of, unpacked_with
 
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 64
@@ -53,7 +53,7 @@ def text_function(kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -
 
 def with_text_results(documents: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The documents with the fields of a ``text_function``. Only the texts leave the JVM, and nothing is shuffled."""
-    return unpacked_with(packed(documents), text_function(kernel, schema, chunk_bytes)(text_of("row.text")))
+    return unpacked_with(packed(documents), text_function(kernel, schema, chunk_bytes)(text_of(PACKED_TEXT)))
 
 
 def lengths(items: Iterable) -> np.ndarray:

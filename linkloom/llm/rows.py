@@ -9,6 +9,10 @@ from linkloom.operators.columns import with_computed
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_SET_ASIDE = "input:"
+# The name of the column ``text`` in ``packed`` rows.
+PACKED_TEXT = f"{_SET_ASIDE}text"
+
 
 def text_of(name: str = "text") -> Column:
     """A text column, with the empty text for null."""
@@ -25,31 +29,45 @@ def row_key(rows: DataFrame) -> Column:
     """A ``content_key`` that two rows share if they are equal in all columns."""
     values = []
     for name, kind in rows.dtypes:
-        value = F.col("`" + name.replace("`", "``") + "`")
+        value = _column(name)
         # Spark's hashes skip nulls, and refuse maps and variants.
         values += [value.isNull(), value.cast("string") if "map<" in kind or "variant" in kind else value]
     return content_key(*values)
 
 
 def packed(rows: DataFrame, **helpers: Column) -> DataFrame:
-    """The caller's columns inside one struct ``row``, where they cannot clash with the ``helpers`` beside it."""
-    return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in helpers.items()))
+    """The caller's columns under prefixed names, which cannot clash with the ``helpers`` beside them.
+
+    They stay separate columns, so those that nobody asks for in the end are neither read nor shuffled.
+    """
+    own = (_column(name).alias(_SET_ASIDE + name) for name in rows.columns)
+    return rows.select(*own, *(value.alias(name) for name, value in helpers.items()))
+
+
+def callers_columns(rows: DataFrame) -> dict[str, Column]:
+    """The columns that ``packed`` has set aside, by their original names."""
+    return {name.removeprefix(_SET_ASIDE): _column(name) for name in rows.columns if name.startswith(_SET_ASIDE)}
 
 
 def unpacked(rows: DataFrame, results: Mapping[str, Column] | None = None) -> DataFrame:
-    """The columns of ``row`` followed by the ``results``, which replace columns of the same name."""
-    results = results or {}
-    kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    own = (F.col("row").getField(name).alias(name) for name in kept)
-    return rows.select(*own, *(value.alias(name) for name, value in results.items()))
+    """The caller's columns followed by the ``results``, which replace columns of the same name."""
+    results = dict(results or {})
+    kept = {name: value for name, value in callers_columns(rows).items() if name.lower() not in results}
+    return rows.select(*(value.alias(name) for name, value in (kept | results).items()))
 
 
 def unpacked_with(rows: DataFrame, result: Column) -> DataFrame:
-    """The columns of ``row`` followed by the fields of the struct ``result``, which is computed only once."""
+    """The caller's columns followed by the fields of the struct ``result``, which is computed only once."""
     rows = with_computed(rows, "result", result)
     return unpacked(rows, {name: F.col("result")[name] for name in rows.schema["result"].dataType.names})
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """``(key, row, copies)`` for every different row, partitioned by its ``row_key``."""
-    return packed(rows, key=row_key(rows)).groupBy("key").agg(F.first("row").alias("row"), F.count("*").alias("copies"))
+    """Every different row, ``packed``, with its ``row_key`` as ``key`` and its ``copies``. Partitioned by the key."""
+    rows = packed(rows, key=row_key(rows))
+    row = F.first(F.struct(*callers_columns(rows).values()))
+    return rows.groupBy("key").agg(row.alias("row"), F.count("*").alias("copies")).select("row.*", "key", "copies")
+
+
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")

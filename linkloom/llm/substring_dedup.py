@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.batches import chunks, lengths, members_of, starts_of, text_function, word_hashes
 from linkloom.llm.recompression import anchors, window_names
-from linkloom.llm.rows import WORD, content_key, packed, text_of, unpacked_with
+from linkloom.llm.rows import PACKED_TEXT, WORD, content_key, packed, row_key, text_of, unpacked_with
 from linkloom.operators.joins import lookup
 from linkloom.storage.scratch import materialize
 
@@ -45,15 +45,14 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows, text = packed(documents, key=content_key(text_of())), text_of("row.text")
+    rows, text = packed(documents, key=content_key(text_of())), text_of(PACKED_TEXT)
     data = text.cast("binary").alias("text")
 
     symbols = rows.select("key.*", data).mapInArrow(partial(_anchor_rows, window=window), f"name long, {_PLACE}")
     by_anchor = materialize(_occurring_once(symbols, "name"))
 
-    # Reading the whole row here makes this shuffle of the documents equal to the one below, so Spark does it once.
-    whole_row = F.octet_length(F.col("row").cast("string"))
-    suspects = lookup(rows, by_anchor, "key", "left").select("key.*", data, "unique", whole_row.alias("row_bytes"))
+    # Touching every column here makes this shuffle of the documents equal to the one below, so Spark does it once.
+    suspects = lookup(rows, by_anchor, "key", "left").select("key.*", data, "unique", row_key(rows).alias("row_key"))
     windows = suspects.mapInArrow(partial(_window_rows, window=window), f"name long, check long, {_PLACE}")
     proofs = by_anchor.union(_occurring_once(windows, "name", "check"))
     unique = proofs.groupBy("key").agg(F.flatten(F.collect_list("unique")).alias("unique"))

@@ -28,7 +28,7 @@ ODD_ROWS = [
 # The names of results and of working columns, also in another case, and names that need quoting.
 CLASHING_NAMES = (
     "row key result Size score unique words tokens blob fingerprint group queue copy position piece shard slot "
-    "host verdict overlaps kept label draw _key_hash _word a.b"
+    "host verdict overlaps kept label draw _key_hash _word a.b input:text"
 ).split()
 
 

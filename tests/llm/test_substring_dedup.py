@@ -78,4 +78,4 @@ def test_the_layout_of_what_stays_is_kept(spark):
 def test_texts_are_shuffled_once(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = materialize(documents(spark, [(n, f"{prose(0, 60)} {prose(n, 60)}") for n in range(200)]))
-    assert re.search(r"ReusedExchange \[row#", final_plan(remove_repeated_passages(rows)))
+    assert re.search(r"ReusedExchange \[input:doc_id#", final_plan(remove_repeated_passages(rows)))

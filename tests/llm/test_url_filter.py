@@ -8,7 +8,8 @@ import pytest
 
 from linkloom.llm.recipe import URL_RULES
 from linkloom.llm.url_filter import UrlRule, filter_urls, segment
-from tests.helpers import frame
+from linkloom.storage.scratch import materialize
+from tests.helpers import final_plan, frame
 
 COUNTS = {"best": 40, "casino": 5, "win": 9, "big": 30, "city": 50, "library": 20, "news": 60, "a": 200, "sin": 9}
 
@@ -78,3 +79,8 @@ def test_block_terms_spread_to_the_words_around_them_and_yield_to_rules(spark):
     rules = [UrlRule("allow", "example", "/help/")]
     judged = sorted(filter_urls(pages(spark, urls), rules, lexicon(spark)).collect())
     assert [row.verdict for row in judged] == ["block"] * 30 + ["allow"] * 60 + ["block", "allow", "allow"]
+
+
+def test_columns_that_nobody_asks_for_are_not_read(spark):
+    stored = materialize(frame(spark, "url string, html string", [("x://citynews", "<p>")]))
+    assert "html" not in final_plan(filter_urls(stored, [], lexicon(spark)).select("url", "verdict"))
