@@ -6,13 +6,14 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 from xxhash import xxh3_64_intdigest
 
 from linkloom.llm.rows import PACKED_TEXT, packed, text_of, unpacked_with
+from linkloom.session import set_defaults
 
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 64
@@ -20,6 +21,14 @@ _BYTES_PER_ROW = 64
 Kernel = Callable[..., Mapping[str, Sequence]]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Give the session Arrow batches of 4 MB, unless it has a size of its own.
+
+    A batch is held several times over outside the heap, and the default of 64 MB makes no kernel here faster.
+    """
+    set_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def chunk_ranges(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices over rows of the given sizes. Each holds ``chunk_bytes`` at most, plus one row."""
     blocks = np.cumsum(sizes + _BYTES_PER_ROW, dtype=np.int64) // chunk_bytes
@@ -53,6 +62,7 @@ def text_function(kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -
 
 def with_text_results(documents: DataFrame, kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The documents with the fields of a ``text_function``. Only the texts leave the JVM, and nothing is shuffled."""
+    limit_batches(documents.sparkSession)
     return unpacked_with(packed(documents), text_function(kernel, schema, chunk_bytes)(text_of(PACKED_TEXT)))
 
 

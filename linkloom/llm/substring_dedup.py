@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import chunks, lengths, members_of, starts_of, text_function, word_hashes
+from linkloom.llm.batches import chunks, lengths, limit_batches, members_of, starts_of, text_function, word_hashes
 from linkloom.llm.recompression import anchors, window_names
 from linkloom.llm.rows import PACKED_TEXT, WORD, content_key, packed, row_key, text_of, unpacked_with
 from linkloom.operators.joins import lookup
@@ -45,6 +45,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFram
     """
     if window < 1:
         raise ValueError("a window has at least one word")
+    limit_batches(documents.sparkSession)
     rows, text = packed(documents, key=content_key(text_of())), text_of(PACKED_TEXT)
     data = text.cast("binary").alias("text")
 
