@@ -105,7 +105,9 @@ def hamming_links(
         return F.exists("members", lambda member: F.bit_count(visitor.bitwiseXOR(member)).between(1, max_distance))
 
     linked = tiles.where(F.exists("visitors", has_link))
-    return linked.mapInArrow(partial(_spanning_forests, max_distance=max_distance), "source long, target long")
+    forests = linked.mapInArrow(partial(_spanning_forests, max_distance=max_distance), "source long, target long")
+    # A task that is run again may give another forest. Once stored, no reader can get parts of two.
+    return materialize(forests)
 
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
