@@ -60,8 +60,8 @@ def filter_urls(
 
     ``lexicon`` holds ``word_counts``. The longest rule that fits decides, and of equally long ones the first.
     Otherwise the URL is blocked if its log odds are positive. The classifier learns from ``examples`` with the
-    columns ``url`` and ``blocked``. Without them it learns from all the different URLs themselves, labelled by
-    the rules, or else as blocked if a word of the host is one of ``block_terms``.
+    columns ``url`` and ``blocked``. Without them it learns from all the different URLs themselves, labelled as
+    blocked if a word of the host is one of ``block_terms`` or a rule blocks them.
 
     A URL that is null or has no ``://`` has an empty host and path. One without letters has no words and null
     odds, and is allowed unless a rule fits. The odds are null, too, if the examples lack one of the two classes.
@@ -177,7 +177,7 @@ def _weakly_labelled(
     telling = segments.where(F.exists("words", lambda word: word.isin(*terms))).select("run")
     host_runs = addresses.select("key", F.explode(_runs(F.col("host"))).alias("run"))
     named = lookup(host_runs, telling, "run").select("key", F.lit(True).alias("named")).distinct()
-    blocked = F.coalesce(_fitting_rule(rules)["verdict"] == "block", "named", F.lit(False))
+    blocked = F.coalesce("named", _fitting_rule(rules)["verdict"] == "block", F.lit(False))
     return materialize(addresses.join(named, "key", "left").select("host", "path", blocked.alias("blocked")))
 
 
