@@ -49,7 +49,8 @@ class Mix:
         """
         rows, turns = distinct_rows(self.source_rows), self.schedule.select("key", "copy", "position")
         # A row's first copy has only a few turns. Further copies may be very many, and go through a join that splits.
-        firsts = rows.join(turns.where(F.col("copy") == 1), "key")
+        # Both sides ask for ``copies``, so that they share one shuffle of the documents.
+        firsts = rows.where(F.col("copies") > 0).join(turns.where(F.col("copy") == 1), "key")
         others = lookup(turns.where(F.col("copy") > 1), rows.where(F.col("copies") > 1), "key")
         return unpacked(firsts.unionByName(others), {position: F.col("position")} if position else None)
 
