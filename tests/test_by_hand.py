@@ -40,6 +40,17 @@ TABLES = {
 EXPECTED = {
     knowledge.triple_rejects: [("redirects_transitive", "cut off", 2)],
     knowledge.selected_classes: [(KA, "Person"), (KA, "Place"), (BO, "Place")],
+    knowledge.class_inventory: [
+        (ONTOLOGY + name, name, True, count, count)
+        for name, count in {"Person": 1, "Place": 2, "Work": 1, "Poet": 1}.items()
+    ],
+    knowledge.instance_classes: [
+        (KA, "Person", "direct"),
+        (KA, "Place", "direct"),
+        (BO, "Place", "direct"),
+        (VILA, "Place", "redirect"),
+    ],
+    knowledge.primary_topic_links: [(page, "http://pt.wiki.example/page") for page in (A, C)],
     knowledge.class_precedence: [(KA, "Person", 2), (BO, "Place", 1), (VILA, "Place", 1)],
     knowledge.inherited_classes: [(KA, "Person", 0), (KA, "Place", 0), (BO, "Place", 0), (RUI, "Person", 2)],
     knowledge.linked_classes: [(A, "Person"), (A, "Place"), (B, "Place"), (C, "Place")],
@@ -47,6 +58,22 @@ EXPECTED = {
     knowledge.redirect_file_audit: [(FAR, 1, False, True), (LOOP, 1, True, False)],
     annotation.link_file_audit: [(A, 1, 3, 1), (B, 1, 0, 0), (C, 0, 0, 1)],
     annotation.untyped_link_targets: [(ODE, "other_class", 1, 1)],
+    annotation.selected_articles: [(A, *TABLES["articles"][0]), (C, *TABLES["articles"][2])],
+    annotation.mention_types: [
+        (A, "Ka", KA, "Person"),
+        (A, "Ka", KA, "Place"),
+        (A, "Ka", VILA, "Place"),
+        (A, "Bo", BO, "Place"),
+        (B, "Bo", BO, "Place"),
+        (B, "Vila Bo", BO, "Place"),
+    ],
+    annotation.annotate_articles: [
+        (A, "<[Ka|Person]> viu <[Ka|Place]> . Ka leu Ode em <[Bo|Place]> ."),
+        (B, "De <[Bo|Place]> e <[Vila Bo|Place]> }} a Ka."),
+    ],
+    annotation.tokenize_forms: [(form, 1, form) for form in ("Ka", "Ode", "Bo")]
+    + [("Vila Bo", 1, "Vila"), ("Vila Bo", 2, "Bo")],
+    markup.unlinked_text: [(A, "Ka viu Ka . Ka leu Ode em Bo ."), (B, "De Bo e Vila Bo }} a Ka.")],
     markup.markup_residue: [(B, "}}", 1)],
     markup.markup_depth: [(A, 1, 0, 0, False), (B, 2, 0, 0, False), (C, 0, 0, 0, False)],
     names.name_priors: [
@@ -65,6 +92,8 @@ EXPECTED = {
         ("PLACE", 2, 1, 0, 0, 0, 0),
         ("ORGANISATION", 0, 0, 0, None, None, None),
     ],
+    names.gazetteer_match: [(A, place, "Ka", "Person") for place in (1, 3, 5)]
+    + [(A, 9, "Bo", "Place"), (B, 2, "Bo", "Place"), (B, 5, "Bo", "Place"), (B, 9, "Ka", "Person")],
     names.repeat_mentions: [(A, "Ka", "Person", 1)],
     names.name_link_rates: [("Ka", 1, 2, 0.5), ("Bo", 2, 2, 1)],
     names.entity_linking_corpus: [
@@ -73,6 +102,14 @@ EXPECTED = {
         (A, 4, 26, 28, "Bo", BO, "Place"),
     ],
     corpus.corpus_funnel: [("read", 4), ("content", 3), ("selected", 2), ("plain", 1), ("typed", 1), ("sentence", 1)],
+    corpus.top_entities: [("Person", 1, KA, 1, 1, 1), ("Place", 1, BO, 1, 1, 0.5), ("Place", 2, VILA, 1, 1, 0.5)],
+    corpus.corpus_class_stats: [("O", 7, 0, 6, 1, 0.7), ("PERSON", 1, 1, 1, 1, 0.1), ("PLACE", 2, 2, 2, 1, 0.2)],
+    corpus.token_label_counts: [(word, 1, 0, 0, 0, "O") for word in ("viu", "leu", "Ode", "em")]
+    + [("Ka", 1, 0, 1, 1, "O"), ("Bo", 0, 0, 0, 1, "PLACE"), (".", 2, 0, 0, 0, "O")],
+    corpus.corpus_with_repeats: [
+        (A, 1, "{ Ka_PERSON } viu { Ka_PLACE } ."),
+        (A, 2, "{ Ka_PERSON } leu Ode em { Bo_PLACE } ."),
+    ],
     updates.corpus_retag: [
         (A, "Ka leu Ode em { Bo_PLACE } .", -1),
         (A, "{ Ka_PERSON } viu Ka .", 1),
@@ -101,6 +138,11 @@ def test_query(spark, tiny, query):
     assert bag(query(spark, tiny)) == bag(EXPECTED[query])
 
 
+def test_the_full_grammar_converts_and_flags_articles_beyond_the_depth_limit(spark, tiny):
+    rows = markup.full_markup_text(spark, tiny, depth_limit=1).collect()
+    assert bag((row.iri, row.too_deep, "}}" in row.text) for row in rows) == bag([(A, False, False), (B, True, False)])
+
+
 def test_nesting_counts_each_kind_of_mark_by_itself(spark):
     cases = [
         ("", 0, 0, 0, False),
