@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.batches import chunks, lengths, limit_batches, members_of, starts_of, text_function, word_hashes
@@ -66,7 +66,22 @@ def _occurring_once(marks: DataFrame, *names: str) -> DataFrame:
     """``(key, unique)``: per text, its stretches of windows whose name has no other row."""
     places = (F.max(field).alias(field) for field in ("high", "low", "stretch"))
     once = marks.groupBy(*names).agg(F.count("*").alias("count"), *places).where(F.col("count") == 1)
-    return once.groupBy(F.struct("high", "low").alias("key")).agg(F.collect_list("stretch").alias("unique"))
+    stretches = F.sort_array(F.collect_list("stretch")).alias("unique")
+    return once.groupBy(F.struct("high", "low").alias("key")).agg(stretches).withColumn("unique", _fused("unique"))
+
+
+def _fused(name: str) -> Column:
+    """Sorted stretches, with those that touch made one. Most texts are left with a single stretch."""
+
+    def start(stretch: Column) -> Column:
+        return F.shiftright(stretch, 32)
+
+    def end(stretch: Column) -> Column:
+        return start(stretch) + stretch.bitwiseAND(0xFFFFFFFF)
+
+    firsts = F.filter(name, lambda stretch, at: ~end(F.get(name, at - 1)).eqNullSafe(start(stretch)))
+    lasts = F.filter(name, lambda stretch, at: ~start(F.get(name, at + 1)).eqNullSafe(end(stretch)))
+    return F.zip_with(firsts, lasts, lambda first, last: F.shiftleft(start(first), 32) + end(last) - start(first))
 
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
