@@ -16,9 +16,15 @@ from linkloom.functions.tokens import BRACKET_NAMES, WORD_CHARACTER
 
 # Portuguese and English abbreviations: those that lead up to a word, those that are abbreviations only before a
 # number, and those that may end a sentence.
-TITLES = "Av Dr Dra Eng Exa Gen Mr Mrs Ms Pe Prof Profa Sr Sra Srta St Sta Sto aprox cf e.g i.e p.ex vs".split()
-BEFORE_NUMBERS = "art arts c ca cap ed fig fl n no nr núm p pp pág págs séc tel v vol vols".split()
-CLOSING_ABBREVIATIONS = "Cia Co Corp Inc Jr Ltd Ltda a.C a.m al d.C etc hab p.m".split()
+TITLES = (
+    "Av Capt Cel Col Dep Dr Dra Drs Eng Exa Exma Exmo Ft Gen Gov Lt Mr Mrs Ms Mt Pe Prof Profa Rev Sen Sgt Sr Sra Srs "
+    "Srta St Sta Sto aprox av cf dr dra e.g eng i.e p.ex prof sr sra vs"
+).split()
+BEFORE_NUMBERS = (
+    "art arts c ca cap ed fig fl n no nr núm p pp pág págs séc tel v vol vols "
+    "jan feb fev mar apr abr jun jul aug ago sep sept set oct out nov dec dez"
+).split()
+CLOSING_ABBREVIATIONS = "Bros Cia Co Corp Inc Jr Ltd Ltda Ph.D a.C a.m al d.C etc hab p.m".split()
 
 # Words that show that an initial or an acronym before them has ended a sentence.
 SENTENCE_STARTERS = (
@@ -45,20 +51,20 @@ _SPELLINGS = {
 }
 
 _WORD_START, _WORD_END = rf"(?<!{WORD_CHARACTER})", rf"(?![-']?{WORD_CHARACTER})"
-_PRONOUN, _ENDING = f"-{any_of(ENCLITICS)}", f"-{any_of(TENSE_ENDINGS)}"
+_PRONOUN, _ENDING, _CONTRACTION = f"-{any_of(ENCLITICS)}", f"-{any_of(TENSE_ENDINGS)}", f"'{any_of(CONTRACTIONS)}"
 _CLITIC = (
     rf"(?=[-'nN])(?iu:{_PRONOUN}(?=(?:{_PRONOUN})?(?:{_ENDING})?{_WORD_END})"
-    rf"|(?:(?=-)(?<={_PRONOUN}){_ENDING}|'{any_of(CONTRACTIONS)}|n't){_WORD_END})"
+    rf"|(?:(?=-)(?<={_PRONOUN}){_ENDING}|{_CONTRACTION}|n't)(?=(?:{_CONTRACTION})?{_WORD_END}))"
 )
-_NUMBERED, _NUMBER = rf"(?iu:{any_of(BEFORE_NUMBERS)})\.", rf"(?:\d|[IVXLC]++{_WORD_END})"
+_NUMBERED, _NUMBER = rf"(?iu:{any_of(BEFORE_NUMBERS)})\.", rf"(?:\d|(?<!(?:no|out|ago|set)\. )[IVXLC]++{_WORD_END})"
 _TOKEN = "|".join(
     (
-        r"https?://[^ ]*[^ .,;:!?)\"”»]",
+        r"(?:https?://|ftp://|www\.)[^ ]*[^ .,;:!?)\"”»]",
         rf"{WORD_CHARACTER}[\p{{L}}\w.+-]{{0,63}}+@[\p{{L}}\d-]++(?:\.[\p{{L}}\d-]++)++",
         r"(?:\d++|[nN])\.[ºª°]s?",
         rf"(?=\p{{L}}{{1,5}}+\.)(?:(?:\p{{L}}\.){{2,}}+|{any_of(TITLES + CLOSING_ABBREVIATIONS)}\.|\p{{Lu}}\."
         rf"|{_NUMBERED}(?= ?{_NUMBER}))(?!\.\.)",
-        r"\d+(?:[.,:/]\d+)++",
+        r"(?<![^ (])[-+]\d++(?:[.,]\d++)*+|\d+(?:[.,:/]\d+)++|[A-Z]{1,3}\$|°[CF](?!\p{L})",
         rf"(?<={WORD_CHARACTER}){_CLITIC}",
         rf"\p{{L}}+(?=(?i:n't){_WORD_END})",
         *(rf"(?i:{first}(?={second}{_WORD_END}))" for first, second in FUSED_WORDS),

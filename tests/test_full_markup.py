@@ -25,6 +25,9 @@ CASES = {
     "unclosed template": ("a {{b {{c}} d", "a b d"),
     "deep templates": ("a " + "{{x|k=v " * 40 + "}}" * 40 + " b", "a b"),
     "very deep templates": ("a " + "{{x" * 50_000 + "}}" * 50_000 + " b", "a b"),
+    "template inside a parameter": ("{{a|{{{b|{{c}}}}}}} d {{e|{{{f|{{{g}}}}}}}}", "d"),
+    "extension elements": ("<templatestyles src=x />a<mapframe>{}</mapframe><style>p{}</style> b", "a b"),
+    "bracket in an attribute": ('<span title="a>b">c</span>', "c"),
     "stray closer": ("a }} b {{c}} d {{ e", "a b d e"),
     "deep images": ("a " + "[[Imagem:x|y " * 40 + "]]" * 40 + " b", "a b"),
     "image after an unclosed link": ("[[a [[Imagem:x|[[b]]]] c", "a c"),
@@ -54,7 +57,7 @@ CASES = {
     "brackets in a label": ("[[Ka|a [b] c]] [[Ka|d [e]]]", f"{link('a [b] c', 'Ka')} {link('d [e]', 'Ka')}"),
     "line feed in a label": ("[[Ka|a\nb]]", link("a b", "Ka")),
     "short word before a colon": ("[[rio:Bo|Bo]]", link("Bo", "Rio:Bo")),
-    "long language codes": ("a[[simple:Foo]][[zh-min-nan:Foo]]", "a"),
+    "long language codes": ("a[[simple:Foo]][[zh-min-nan:Foo]][[EN:Foo]]", "a"),
     "comparisons are no tags": ("se x<y e z>w", "se x<y e z>w"),
     "address schemes": ("[ftp://a.example b] [//c.example d] [mailto:e@f.example g] [h:i j]", "b d g [h:i j]"),
     "heading elements": ("<h2>Titulo</h2>Uma frase.\n<H3 id=x>Aberto\nOutra.", "Uma frase. Outra."),

@@ -100,6 +100,10 @@ def test_last_tagged_sentence(spark, text, expected):
         ("Leu J.R. Bo nos E.U.A. Depois saiu.", ["Leu J.R. Bo nos E.U.A. .", "Depois saiu ."]),
         ("I cannot, DON'T, gonna.", ["I can not , DO N'T , gon na ."]),
         ("Dar-lhe-ia o dia-a-dia; deu-se-lhe.", ["Dar -lhe -ia o dia-a-dia ; deu -se -lhe ."]),
+        ("O sr. Ka, Ph.D. em Jan. 5, saiu.", ["O sr. Ka , Ph.D. em Jan. 5 , saiu ."]),
+        ("It was out. I'd've gone.", ["It was out .", "I 'd 've gone ."]),
+        ("Ka said no. I left.", ["Ka said no .", "I left ."]),
+        ("Por R$ 5 a -3 °C em www.a.example.", ["Por R$ 5 a -3 °C em www.a.example ."]),
         ("Para a.b@c.example.", ["Para a.b@c.example ."]),
         ("Com <[Bo Ltda. Sul|Place]>.", ["Com { Bo_PLACE Ltda._PLACE Sul_PLACE } ."]),
     ],
