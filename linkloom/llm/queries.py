@@ -15,6 +15,7 @@ from linkloom.llm.simhash import near_duplicate_groups
 from linkloom.llm.substring_dedup import remove_repeated_passages
 from linkloom.llm.toxicity import score_toxicity
 from linkloom.llm.url_filter import filter_urls, without_tags, word_counts
+from linkloom.storage.files import Folder
 from linkloom.storage.scratch import scratch_folder
 
 
@@ -38,9 +39,12 @@ def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     return recipe.source_mix(read(spark, folder, "documents")).usage()
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find."""
-    scanned = SecretLedger(scratch_folder(spark)).scan(read(spark, folder, "documents"))
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that the base rules find.
+
+    With the folder of an earlier run as ``ledger``, only new texts are scanned.
+    """
+    scanned = SecretLedger(Folder(spark, ledger or scratch_folder(spark))).scan(read(spark, folder, "documents"))
     base_kinds = [rule.kind for rule in BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

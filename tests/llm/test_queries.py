@@ -80,7 +80,7 @@ def test_scores_are_accurate_on_labels_they_never_saw(spark, corpus, tmp_path, q
     assert bag(query(spark, copy_corpus(corpus, tmp_path, labels=flipped))) == bag(scored)
 
 
-def test_secret_spans_match_plain_patterns(spark, corpus):
+def test_secret_spans_match_plain_patterns_also_from_a_used_ledger(spark, corpus, data_folder, tmp_path):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     expected = []
@@ -95,6 +95,9 @@ def test_secret_spans_match_plain_patterns(spark, corpus):
         counts = (sum(span[0] == kind[0] for span in found) for kind in kinds)
         expected.append((row["doc_id"], *counts, sha256(listed.encode()).hexdigest(), listed))
     assert bag(queries.secret_spans(spark, corpus)) == bag(expected) and any(row[1] for row in expected)
+    queries.secret_spans(spark, str(data_folder / "sf0.01"), str(tmp_path))
+    assert bag(queries.secret_spans(spark, corpus, str(tmp_path))) == bag(expected)
+    assert min(pq.read_table(batch).num_rows for batch in tmp_path.iterdir()) == len({row[1] or "" for row in ODD_ROWS})
 
 
 def test_near_duplicates_match_brute_force(spark, corpus):
