@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.llm.mixing import cyclic_weights, mix_sources
 from linkloom.llm.sharding import shard_documents, write_shards
 from tests.helpers import bag, final_plan
 from tests.llm.corpora import ODD_ROWS, documents, prose
@@ -67,3 +68,12 @@ def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
         assert len(files) > 1 and slots == list(range(len(slots)))
         total += len(slots)
     assert total == len(ROWS)
+
+
+def test_sharding_a_mix_by_position_gives_every_shard_the_target_proportions(spark):
+    rows = documents(spark, [(n, "w " * 10, "ab"[n % 2]) for n in range(2000)])
+    mix = mix_sources(rows, cyclic_weights(rows, (3, 1)))
+    laid = laid_out(shard_documents(mix.documents(), 5, key=F.col("position")), 5)
+    assert [row.position for row in laid] == list(range(0, 20_000, 10))
+    for _, members in groupby(laid, lambda row: row.shard):
+        assert sum(row.source == "a" for row in members) == pytest.approx(300, abs=2)
