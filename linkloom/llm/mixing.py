@@ -4,22 +4,21 @@ Each source is a queue of its shuffled documents, one epoch after another. A doc
 the words of its source up to and including it, divided by the source's target. Sorted by that time and cut at
 the budget, the documents hold the target proportions in total and in every stretch of the sequence.
 
-Only built-in functions are used. The queues are computed on narrow rows, in ranges that are even by
-construction, so a source of any size is spread over the cluster.
+Only built-in functions are used. The queues and their merge are computed on narrow rows, range by range, so
+neither one huge source nor millions of small ones that finish at the same time make a large task.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.rows import WORD, distinct_rows, row_key, text_of, unpacked
-from linkloom.operators.joins import lookup, shuffle_width
+from linkloom.llm.running_totals import with_group_total_before, with_total_before
+from linkloom.operators.joins import lookup
 from linkloom.storage.scratch import materialize
 
-_RANGES_PER_PARTITION = 8
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -87,8 +86,7 @@ def mix_sources(
     targets = _targets(sources, budget_words, max_epochs)
 
     queued = materialize(_finish_times(lookup(units, targets, "queue"), max_epochs, seed))
-    progress = F.least("finish", F.lit(2.0))
-    merged = _with_words_before(queued, [], progress, ["finish", "draw", "key", "copy"])
+    merged = with_total_before(queued, ["finish", "draw", "key", "copy"])
     within_budget = merged.where(F.col("before") + F.col("size") <= budget_words)
     return Mix(documents, units, targets, within_budget.withColumnRenamed("before", "position"))
 
@@ -96,8 +94,8 @@ def mix_sources(
 def cyclic_weights(documents: DataFrame, pattern: Sequence[float]) -> DataFrame:
     """``(source, weight)``: the pattern repeated over the different sources by code point, null last."""
     sources = documents.select(F.col("source").cast("string")).distinct()
-    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return sources.withColumn("weight", F.lit(list(pattern))[rank % len(pattern)])
+    ranked = with_total_before(sources.withColumn("size", F.lit(1)), [F.asc_nulls_last("source")])
+    return ranked.select("source", F.lit(list(pattern))[F.col("before") % len(pattern)].alias("weight"))
 
 
 def _queue() -> Column:
@@ -132,24 +130,6 @@ def _finish_times(units: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     turns = turns.where(F.col("epoch") * F.col("source_size") < F.col("target"))
     turns = turns.withColumn("draw", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "key", "copy"), 12))
     progress = F.col("epoch") + F.col("draw") / 2**52
-    queued = _with_words_before(turns, ["queue"], progress, ["epoch", "draw", "key", "copy"])
+    queued = with_group_total_before(turns, "queue", progress, ["epoch", "draw", "key", "copy"])
     finish = ((F.col("before") + F.col("size")) / F.col("target")).alias("finish")
     return queued.where(F.col("before") < F.col("target")).select("key", "copy", "epoch", "draw", "size", finish)
-
-
-def _with_words_before(rows: DataFrame, groups: list[str], progress: Column, order: list[str]) -> DataFrame:
-    """Range-sort each group and add ``before``, the total size of the rows that precede a row.
-
-    ``progress`` never falls along the order and is spread evenly, so equal steps of it make the ranges and no
-    sample is needed. A task sorts one range, and adds the total of the ranges before it.
-    """
-    ranges = _RANGES_PER_PARTITION * shuffle_width(rows.sparkSession)
-    rows, keys = rows.withColumn("range", F.floor(progress * ranges)), [*groups, "range"]
-
-    def before(partition: list[str], ordering: list[str]) -> Column:
-        so_far = Window.partitionBy(*partition).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("size").over(so_far) - F.col("size")
-
-    totals = rows.groupBy(*keys).agg(F.sum("size").alias("size"))
-    offsets = totals.select(*keys, before(groups, ["range"]).alias("offset"))
-    return rows.join(offsets, keys).withColumn("before", F.col("offset") + before(keys, order)).drop("range", "offset")
