@@ -154,7 +154,9 @@ def _probe(weights: DataFrame, ranges: set[_Range]) -> list[_Range]:
     """One pass of the histogram: the ranges divided by their next digit, in order. Each gives 18 rows at most."""
     depth = min(len(commonprefix([part.start.key, part.last])) for part in ranges)
     by_prefix = {part.start.key[:depth]: part for part in ranges}
-    inside = weights.where(F.substring("key", 1, depth).isin(*by_prefix))
+    # There is at most one prefix for each task of the exchange.
+    prefixes = F.broadcast(weights.sparkSession.range(1).select(F.explode(_array(by_prefix, "string")).alias("prefix")))
+    inside = weights.join(prefixes, F.substring("key", 1, depth) == F.col("prefix"), "left_semi")
     counted = inside.groupBy(F.substring("key", 1, depth + 1)).agg(*_summary()).collect()
     parts = []
     for prefix, bins in groupby(sorted(counted), lambda row: row[0][:depth]):
