@@ -1,5 +1,6 @@
 """Running NumPy code over the texts of Arrow batches, a bounded number of bytes at a time."""
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain
 
@@ -15,8 +16,10 @@ from xxhash import xxh3_64_intdigest
 from linkloom.llm.rows import PACKED_TEXT, packed, text_of, unpacked_with
 from linkloom.session import set_defaults
 
+BLANKS = b" \t\n\v\f\r"
 CHUNK_BYTES = 2**19
 _BYTES_PER_ROW = 64
+_BLANK = re.compile(rb"\s")
 
 Kernel = Callable[..., Mapping[str, Sequence]]
 
@@ -41,6 +44,20 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     return chunk_ranges(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
+def pieces(text: bytes) -> Iterator[bytes]:
+    """The text in at least one piece, cut at the first white space after every ``CHUNK_BYTES``."""
+    start = 0
+    while blank := _BLANK.search(text, start + CHUNK_BYTES):
+        yield text[start : blank.end()]
+        start = blank.end()
+    yield text[start:]
+
+
+def words_of(text: bytes) -> Iterator[bytes]:
+    """The words between ASCII white space. A list of them all would take ten times the memory of the text."""
+    return chain.from_iterable(map(bytes.split, pieces(text)))
+
+
 def text_function(kernel: Kernel, schema: str, chunk_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function of a text, and of any further columns, that gives a struct of the ``schema``.
 
@@ -70,11 +87,17 @@ def lengths(items: Iterable) -> np.ndarray:
     return np.fromiter(map(len, items), np.int64)
 
 
-def word_hashes(words: list[list[bytes]]) -> np.ndarray:
+def word_hashes(words: Iterable[Iterable[bytes]]) -> np.ndarray:
     """The 64-bit hashes of the words of several texts, end to end."""
     return np.fromiter(map(xxh3_64_intdigest, chain.from_iterable(words)), np.uint64)
 
 
+def hashed_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """How many words each of one or more texts has, and their ``word_hashes``."""
+    hashes = [word_hashes([words_of(text)]) for text in texts]
+    return lengths(hashes), np.concatenate(hashes)
+
+
 def starts_of(counts: np.ndarray) -> np.ndarray:
     """Where each group begins when groups of the given sizes are laid end to end."""
     return np.cumsum(counts) - counts

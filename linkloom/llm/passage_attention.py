@@ -6,17 +6,18 @@ passages that decide a label, so a bad stretch is not averaged away in a long te
 """
 
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from linkloom.llm.batches import (
+    BLANKS,
     chunk_ranges,
     combine,
     lengths,
     members_of,
+    pieces,
     starts_of,
     with_text_results,
     word_hashes,
@@ -97,36 +98,54 @@ def passage_features(texts: list[bytes], passage_words: int) -> tuple[np.ndarray
     A text is cut evenly into passages of at most ``passage_words``. The features are the square roots of five
     distributions: of bytes, hashed words, word lengths, and how far back a word or a word triple last occurred.
     """
-    words = [text.split() for text in texts]
-    counts, hashes, sizes = lengths(words), word_hashes(words), lengths(chain.from_iterable(words))
+    counts, hashes, sizes = _measured_words(texts)
     bags = np.maximum(-(-counts // passage_words), 1)
-    owners, places = members_of(counts)
-    passages = starts_of(bags)[owners] + places * bags[owners] // counts[owners]
-    triples = hashes
+    owners, numbers = members_of(bags)
+    edges = np.append(starts_of(counts)[owners] - (-numbers * counts[owners] // bags[owners]), len(hashes))
+    byte_edges = np.append(0, np.cumsum(sizes))[edges]
+    places, triples = members_of(counts)[1].astype(np.int32), hashes
     for back in (1, 2):
         triples = combine(triples, np.where(places >= back, np.roll(hashes, back), 0))
 
-    def distribution(rows: np.ndarray, bins: np.ndarray, width: int) -> np.ndarray:
-        table = np.bincount(rows * width + bins, minlength=bags.sum() * width).reshape(-1, width).astype(np.float32)
-        return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
-
-    spelling = np.frombuffer(b"".join(chain.from_iterable(words)), np.uint8)
-    blocks = [
-        distribution(np.repeat(passages, sizes), spelling, _BYTE_BINS),
-        distribution(passages, (hashes % _WORD_BINS).astype(np.int64), _WORD_BINS),
-        distribution(passages, np.minimum(sizes, _SCALE_BINS) - 1, _SCALE_BINS),
-        distribution(passages, _recency(hashes, places), _SCALE_BINS),
-        distribution(passages, _recency(triples, places), _SCALE_BINS),
-    ]
-    return np.hstack(blocks), bags
+    kinds = (
+        (np.frombuffer(b"".join(texts).translate(None, BLANKS), np.uint8), byte_edges, _BYTE_BINS),
+        ((hashes % _WORD_BINS).astype(np.uint8), edges, _WORD_BINS),
+        (np.minimum(sizes, _SCALE_BINS).astype(np.uint8) - 1, edges, _SCALE_BINS),
+        (_recency(hashes, places), edges, _SCALE_BINS),
+        (_recency(triples, places), edges, _SCALE_BINS),
+    )
+    features = np.empty((bags.sum(), FEATURES), np.float32)
+    for rows in chunk_ranges(np.diff(byte_edges)):
+        bounds = slice(rows.start, rows.stop + 1)
+        features[rows] = np.hstack([_distributions(bins, limits[bounds], width) for bins, limits, width in kinds])
+    return features, bags
+
+
+def _measured_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words each text has, and the hashes and lengths of all of them end to end."""
+    counts, hashes, sizes = np.zeros(len(texts), np.int64), [], []
+    for row, text in enumerate(texts):
+        for words in map(bytes.split, pieces(text)):
+            counts[row] += len(words)
+            hashes.append(word_hashes([words]))
+            sizes.append(np.fromiter(map(len, words), np.int32))
+    return counts, np.concatenate(hashes), np.concatenate(sizes)
+
+
+def _distributions(bins: np.ndarray, edges: np.ndarray, width: int) -> np.ndarray:
+    """For the stretch between each two edges, the square roots of the shares that its ``bins`` have."""
+    sizes = np.diff(edges)
+    cells = np.repeat(np.arange(len(sizes)) * width, sizes) + bins[edges[0] : edges[-1]]
+    table = np.bincount(cells, minlength=len(sizes) * width).reshape(-1, width).astype(np.float32)
+    return np.sqrt(table / np.maximum(table.sum(axis=1, keepdims=True), 1))
 
 
 def _recency(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The number of binary digits in the distance to the last equal value of the same text; 0 if there is none."""
-    order = np.argsort(values, kind="stable")
-    distances = np.zeros(len(values), np.int64)
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    distances = np.zeros(len(values), np.int32)
     distances[order[1:]] = np.diff(order) * (np.diff(values[order]) == 0)
-    return np.minimum(np.frexp(distances * (distances <= places))[1], _SCALE_BINS - 1)
+    return np.minimum(np.frexp(distances * (distances <= places))[1], _SCALE_BINS - 1).astype(np.uint8)
 
 
 def forward(weights: Weights, features: np.ndarray, bags: np.ndarray) -> Activations:

@@ -1,18 +1,19 @@
 """Quality filtering by fixed thresholds on text statistics and on a calibrated n-gram logistic regression."""
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from linkloom.llm.batches import combine, lengths, starts_of, with_text_results, word_hashes
+from linkloom.llm.batches import BLANKS, combine, hashed_words, lengths, starts_of, with_text_results, words_of
 from linkloom.llm.training import Calibration, SampleBound, fetch_sample, labelled_sample, sigmoid
 
 _STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _SYMBOLS = b"#*$%&|<>"
-_BLANKS_AND_CONTINUATION_BYTES = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
+_BLANKS_AND_CONTINUATION_BYTES = BLANKS + bytes(range(0x80, 0xC0))
+_NGRAMS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)
@@ -36,37 +37,48 @@ class NgramFeatures:
     character_sizes: tuple[int, ...] = (2, 3, 4)
     bits: int = 20
 
-    def blocks(self, texts: list[bytes], words: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per kind of n-gram: the buckets of all texts' n-grams end to end, and how many each text has."""
-        hashes, counts = word_hashes(words), lengths(words)
-        for size in self.word_sizes:
-            grams = combine(hashes, size)
-            for offset in range(1, size):
-                following = np.roll(hashes, -offset)
-                grams = np.where(following == hashes, offset, combine(grams, following))
-            yield self._within_texts(combine(grams, size) >> (64 - self.bits), counts, size)
-        data, counts = np.frombuffer(b"".join(texts), np.uint8), lengths(texts)
-        for size in self.character_sizes:
-            grams = np.full(len(data), size, np.uint32)
-            for offset in range(size):
-                grams *= np.uint32(0x01000193)
-                grams += np.roll(data, -offset)
-            grams *= np.uint32(0x9E3779B1)
-            yield self._within_texts(grams >> (32 - self.bits), counts, size)
+    def blocks(self, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The buckets of all texts' n-grams end to end, a bounded number of one kind at a time.
+
+        With them come two counts per text: its n-grams in this block, and all its n-grams of that kind.
+        """
+        characters = lengths(texts), np.frombuffer(b"".join(texts), np.uint8)
+        for sizes, buckets_at, (counts, symbols) in (
+            (self.word_sizes, self._word_buckets, hashed_words(texts)),
+            (self.character_sizes, self._character_buckets, characters),
+        ):
+            firsts = starts_of(counts)
+            for size, begin in product(sizes, range(0, len(symbols), _NGRAMS_AT_ONCE)):
+                totals, end = np.maximum(counts - size + 1, 0), begin + _NGRAMS_AT_ONCE
+                spans = np.diff(np.column_stack([firsts, firsts + totals, firsts + counts]).clip(begin, end))
+                within_text = np.repeat(np.tile([True, False], len(texts)), spans.ravel())
+                buckets = buckets_at(symbols[begin : end + size - 1], size)[:_NGRAMS_AT_ONCE]
+                yield buckets[within_text], spans[:, 0], totals
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """One text's buckets and their values."""
-        blocks = [buckets.astype(np.int32) for buckets, _ in self.blocks([text], [text.split()])]
-        buckets, inverse = np.unique(np.concatenate(blocks), return_inverse=True)
-        shares = np.repeat(1 / np.maximum(lengths(blocks), 1), lengths(blocks))
-        return buckets, np.bincount(inverse, shares).astype(np.float16)
-
-    @staticmethod
-    def _within_texts(buckets: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-        whole, ends = np.ones(len(buckets), bool), np.cumsum(counts)
-        for back in range(1, size):
-            whole[ends[counts >= back] - back] = False
-        return buckets[whole], np.maximum(counts - size + 1, 0)
+        found, shares = [np.empty(0, np.int32)], [np.empty(0)]
+        for block, _, (total,) in self.blocks([text]):
+            buckets, counts = np.unique(block.astype(np.int32), return_counts=True)
+            found.append(buckets)
+            shares.append(counts / total)
+        buckets, inverse = np.unique(np.concatenate(found), return_inverse=True)
+        return buckets, np.bincount(inverse, np.concatenate(shares)).astype(np.float16)
+
+    def _word_buckets(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        grams = combine(hashes, size)
+        for offset in range(1, size):
+            following = np.roll(hashes, -offset)
+            grams = np.where(following == hashes, offset, combine(grams, following))
+        return combine(grams, size) >> (64 - self.bits)
+
+    def _character_buckets(self, data: np.ndarray, size: int) -> np.ndarray:
+        grams = np.full(len(data), size, np.uint32)
+        for offset in range(size):
+            grams *= np.uint32(0x01000193)
+            grams += np.roll(data, -offset)
+        grams *= np.uint32(0x9E3779B1)
+        return grams >> (32 - self.bits)
 
 
 @dataclass(frozen=True)
@@ -78,12 +90,12 @@ class NgramModel:
     bias: float
     calibration: Calibration = Calibration()
 
-    def margins(self, texts: list[bytes], words: list[list[bytes]]) -> np.ndarray:
+    def margins(self, texts: list[bytes]) -> np.ndarray:
         margins = np.full(len(texts), self.bias)
-        for buckets, counts in self.features.blocks(texts, words):
+        for buckets, counts, totals in self.features.blocks(texts):
             filled = counts > 0
             sums = np.add.reduceat(self.weights.take(buckets), starts_of(counts)[filled], dtype=float)
-            margins[filled] += sums / counts[filled]
+            margins[filled] += sums / totals[filled]
         return margins
 
 
@@ -138,11 +150,10 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, thresholds: Thr
     """
 
     def judge(texts: list[bytes]) -> dict[str, np.ndarray]:
-        words = [text.split() for text in texts]
-        found = dict(zip(_STATISTICS, np.array(list(map(text_statistics, texts, words))).T))
+        found = dict(zip(_STATISTICS, np.array(list(map(text_statistics, texts))).T))
         repetitive = 100 * found["n_repeat_words"] > thresholds.max_repeat_percent * found["n_words"]
         failed = repetitive | (found["n_words"] < thresholds.min_words)
-        probability = model.calibration(model.margins(texts, words))
+        probability = model.calibration(model.margins(texts))
         kept = ~failed & (probability >= thresholds.min_probability)
         return found | {"base_failed": failed, "kept": kept, "probability": probability}
 
@@ -150,7 +161,7 @@ def apply_quality_rules(documents: DataFrame, model: NgramModel, thresholds: Thr
     return with_text_results(documents, judge, f"{counts}, base_failed boolean, kept boolean, probability double")
 
 
-def text_statistics(text: bytes, words: list[bytes]) -> tuple[int, int, int, int, int]:
+def text_statistics(text: bytes) -> tuple[int, int, int, int, int]:
     """Five counts of a text whose words are separated by ASCII white space.
 
     They are ``n_words``; ``word_chars``, the code points in words; ``n_symbols``, the characters of
@@ -158,11 +169,19 @@ def text_statistics(text: bytes, words: list[bytes]) -> tuple[int, int, int, int
     the words inside a triple that occurs more than once.
     """
     lines = [line for line in text.split(b"\n") if line.strip()]
-    triples, repeated = list(zip(words, words[1:], words[2:])), 0
-    occurrences = Counter(triples)
-    if len(occurrences) < len(triples):
-        starts = np.fromiter(map(occurrences.__getitem__, triples), np.int64) > 1
-        repeated = np.count_nonzero(np.convolve(starts, [1, 1, 1]))
+    # A word is numbered by the place where it first occurs.
+    words = np.fromiter(map({}.setdefault, words_of(text), count()), np.int32)
     characters = len(text.translate(None, _BLANKS_AND_CONTINUATION_BYTES))
     symbols = len(text) - len(text.translate(None, _SYMBOLS))
-    return len(words), characters, symbols, len(lines) - len(set(lines)), repeated
+    return len(words), characters, symbols, len(lines) - len(set(lines)), _words_in_repeats(words)
+
+
+def _words_in_repeats(words: np.ndarray) -> int:
+    """Sorting the triples of numbered words puts equal ones side by side."""
+    pairs, thirds = words[:-2].astype(np.int64) << 32 | words[1:-1], words[2:]
+    order = np.lexsort([thirds, pairs])
+    equals_next = (np.diff(pairs[order]) == 0) & (np.diff(thirds[order]) == 0)
+    starts, covered = np.concatenate([order[:-1][equals_next], order[1:][equals_next]]), np.zeros(len(words), bool)
+    for offset in range(3):
+        covered[starts + offset] = True
+    return np.count_nonzero(covered)

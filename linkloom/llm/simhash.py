@@ -9,9 +9,9 @@ yields only a spanning forest of its links, so a large group of near copies give
 of its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import combinations, repeat
+from itertools import chain, combinations, repeat
 from math import log2
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from linkloom.llm.batches import with_text_results
+from linkloom.llm.batches import pieces, with_text_results
 from linkloom.llm.rows import distinct_rows, row_key, unpacked
 from linkloom.operators.components import connected_components
 from linkloom.operators.joins import lookup
@@ -38,12 +38,23 @@ def with_fingerprints(documents: DataFrame, shingle_words: int = 4) -> DataFrame
     shingle. A text without words, null included, has the fingerprint 0.
     """
 
-    def kernel(texts: list[bytes]) -> dict[str, np.ndarray]:
-        return {"fingerprint": np.concatenate([_fingerprint(text, shingle_words) for text in texts])}
+    def kernel(texts: list[bytes]) -> dict[str, list[int]]:
+        return {"fingerprint": [fingerprint(text, shingle_words) for text in texts]}
 
     return with_text_results(documents, kernel, "fingerprint long")
 
 
+def fingerprint(text: bytes, shingle_words: int = 4) -> int:
+    """What ``with_fingerprints`` gives one UTF-8 text."""
+    shingles = chain.from_iterable(_shingles(text, shingle_words))
+    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _HASHES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
+    return np.packbits(2 * votes > len(hashes)).view(np.int64).item()
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per row, the last being the smallest id that links can reach.
 
@@ -118,15 +129,15 @@ def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     return lookup(members, components, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint"))
 
 
-def _fingerprint(text: bytes, shingle_words: int) -> np.ndarray:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[offset:] for offset in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.zeros(BITS, np.int64)
-    for start in range(0, len(hashes), _HASHES_AT_ONCE):
-        bits = np.unpackbits(hashes[start : start + _HASHES_AT_ONCE].view(np.uint8))
-        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-    return np.packbits(2 * votes > len(hashes)).view(np.int64)
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """The shingles that end in each piece of a text."""
+    words, has_shingle = [], False
+    for piece in pieces(text):
+        words = words[max(len(words) - size + 1, 0) :] + piece.lower().split()
+        has_shingle |= len(words) >= size
+        yield map(b" ".join, zip(*(words[offset:] for offset in range(size))))
+    if words and not has_shingle:
+        yield [b" ".join(words)]
 
 
 def _multi_index(max_distance: int, segments: int) -> tuple[Column, Column]:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.batches import chunks, lengths, limit_batches, members_of, starts_of, text_function, word_hashes
+from linkloom.llm.batches import chunks, hashed_words, limit_batches, members_of, pieces, starts_of, text_function
 from linkloom.llm.recompression import anchors, window_names
 from linkloom.llm.rows import PACKED_TEXT, WORD, content_key, packed, row_key, text_of, unpacked_with
 from linkloom.operators.joins import lookup
@@ -31,6 +31,7 @@ _RESULTS = "n_words long, n_removed long, removed array<struct<start: int, end:
 # A stretch of consecutive windows is one long: its first window, and below that the number of windows.
 _PLACE = "high long, low long, stretch long"
 _WORD_BYTES = re.compile(WORD.encode())
+_WINDOWS_AT_ONCE = 2**17
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 35) -> DataFrame:
@@ -86,23 +87,34 @@ def _fused(name: str) -> Column:
 
 def _anchor_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for part, counts, words in _tokenised(batches):
-        signatures, first, last = anchors(words, _open_windows(counts, window), window)
-        yield pa.record_batch({"name": signatures.view(np.int64), **_places(part, counts, first, last - first + 1)})
+        for offset, covered, starts in _blocks(words, _open_windows(counts, window), window):
+            signatures, first, last = anchors(covered, starts, window)
+            places = _places(part, counts, offset + first, last - first + 1)
+            yield pa.record_batch({"name": signatures.view(np.int64), **places})
 
 
 def _window_rows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for part, counts, words in _tokenised(batches):
-        starts = _open_windows(counts, window, part["unique"])
-        name, check = (window_names(words, window, salt)[starts].view(np.int64) for salt in (1, 2))
-        yield pa.record_batch({"name": name, "check": check, **_places(part, counts, starts, 1)})
+        for offset, covered, starts in _blocks(words, _open_windows(counts, window, part["unique"]), window):
+            name, check = (window_names(covered, window, salt)[starts].view(np.int64) for salt in (1, 2))
+            yield pa.record_batch({"name": name, "check": check, **_places(part, counts, offset + starts, 1)})
+
+
+def _blocks(words: np.ndarray, starts: np.ndarray, window: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """A bounded number of windows at a time: where the first starts, their words, and their starts among those.
+
+    Anchors and names depend on a window's own words only, so a long text needs no more context than that.
+    """
+    for begin in range(0, len(starts), _WINDOWS_AT_ONCE):
+        block = starts[begin : begin + _WINDOWS_AT_ONCE]
+        yield block[0], words[block[0] : block[-1] + window], block - block[0]
 
 
 def _tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """A few documents at a time, with the number of words in each and all their hashed words end to end."""
     for batch in batches:
         for rows in chunks(batch["text"]):
-            words = [text.split() for text in batch["text"][rows].to_pylist()]
-            yield batch[rows], lengths(words), word_hashes(words)
+            yield batch[rows], *hashed_words(batch["text"][rows].to_pylist())
 
 
 def _places(part: pa.RecordBatch, counts: np.ndarray, first: np.ndarray, size: np.ndarray | int) -> dict:
@@ -125,7 +137,7 @@ def _open_windows(counts: np.ndarray, window: int, unique: pa.Array | None = Non
 
 
 def _cut(texts: list[bytes], unique: pa.Array, window: int) -> dict:
-    counts = lengths(map(bytes.split, texts))
+    counts = np.array([sum(len(piece.split()) for piece in pieces(text)) for text in texts], np.int64)
     offsets, repeated = starts_of(counts), _open_windows(counts, window, unique)
     per_text = np.split(repeated, np.searchsorted(repeated, offsets[1:]))
     removed = [_covered(starts - offset, window) if len(starts) else [] for starts, offset in zip(per_text, offsets)]
@@ -146,6 +158,6 @@ def _covered(starts: np.ndarray, window: int) -> list[tuple[int, int]]:
 def _without(text: bytes, ranges: list[tuple[int, int]]) -> bytes:
     if not ranges:
         return text
-    offsets = [*(word.start() for word in _WORD_BYTES.finditer(text)), len(text)]
+    offsets = np.append(np.fromiter(map(re.Match.start, _WORD_BYTES.finditer(text)), np.int64), len(text))
     edges = [0, *(offsets[edge] for bounds in ranges for edge in bounds), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))

@@ -73,7 +73,7 @@ def test_a_score_does_not_depend_on_the_texts_beside_it(attention):
     features = NgramFeatures(bits=10)
     model = NgramModel(features, np.random.default_rng(0).normal(size=1024), 0.5)
     one_by_one = [0.5 + model.weights[buckets] @ values for buckets, values in map(features.vector, texts)]
-    assert model.margins(texts, [text.split() for text in texts]) == pytest.approx(one_by_one, abs=0.01)
+    assert model.margins(texts) == pytest.approx(one_by_one, abs=0.01)
 
 
 def test_without_labels_everything_is_a_toss_up(spark):

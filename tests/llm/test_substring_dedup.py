@@ -69,6 +69,14 @@ def test_removal_equals_counting_every_window(spark, window):
         assert re.findall(WORD, row.kept_text) == [word for place, word in enumerate(words) if place not in gone]
 
 
+def test_a_passage_is_found_at_any_place_of_a_very_long_text(spark):
+    words = [f"w{n}" for n in range(300_000)]
+    starts = [0, 2**17 - 20, 2**18 - 1, len(words) - 40]
+    rows = [(-1, " ".join(words)), *((start, " ".join(words[start : start + 40])) for start in starts)]
+    removed = dict(remove_repeated_passages(documents(spark, rows)).select("doc_id", "removed").collect())
+    assert removed == {-1: [(start, start + 40) for start in starts]} | dict.fromkeys(starts, [(0, 40)])
+
+
 def test_the_layout_of_what_stays_is_kept(spark):
     rows = documents(spark, [(1, " Title\n\nx y\tz  rest\n"), (2, "so x y z"), (3, " as\tit  is\n"), (4, None)])
     kept = dict(remove_repeated_passages(rows, 3).select("doc_id", "kept_text").collect())
