@@ -8,7 +8,7 @@ import pytest
 from linkloom.llm.kneser_ney import estimate, word_grams
 from linkloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.helpers import bag
-from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, insulting, labels, prose
+from tests.llm.corpora import ODD_ROWS, SYLLABLES, documents, insulting, labels, prose, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -85,4 +85,16 @@ def test_the_model_is_the_same_for_any_partitioning_and_keeps_its_size_bound(tra
     again = fit_toxicity(*(table.repartition(5) for table in training))
     assert again(texts)["score"].tolist() == model(texts)["score"].tolist()
     limit = len(model.classes.layers[-1].direct.keys) - 1
-    assert 0 < len(fit_toxicity(*training, max_ngrams=limit).classes.layers[-1].direct.keys) <= limit
+    sharded = fit_toxicity(*training, max_ngrams=limit).classes
+    assert 0 < len(sharded.frequent.keys) <= limit and sharded.shards.counts.count() == limit + 1
+
+
+def test_a_model_too_large_for_the_driver_gives_the_same_scores(spark, training, model):
+    rows = [(n, prose(n, 90) if n % 2 else insulting(n, 90, SYLLABLES[8:])) for n in range(1000, 1040)]
+    given = with_clashing_columns(documents(spark, [*rows, *ODD_ROWS, (1, prose(1, 400_000))]))
+    sharded = fit_toxicity(*training, max_ngrams=500)
+    assert len(sharded.classes.frequent.keys) <= 500
+    found, expected = (score_toxicity(given, one).orderBy("doc_id", "text").collect() for one in (sharded, model))
+    assert [row[:-4] for row in found] == [row[:-4] for row in expected]
+    assert np.allclose([row[-4:] for row in found], [row[-4:] for row in expected], rtol=0, atol=1e-5)
+    assert score_toxicity(documents(spark, ODD_ROWS[:3]), sharded).where("score = 0").count() == 3
