@@ -86,7 +86,7 @@ def test_secret_spans_match_plain_patterns_also_from_a_used_ledger(spark, corpus
     expected = []
     for row in stored(corpus, "documents"):
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, pattern, group, least in kinds
             for match in re.finditer(pattern, row["text"] or "")
             if len(match[group]) >= least
