@@ -98,3 +98,17 @@ def test_a_model_too_large_for_the_driver_gives_the_same_scores(spark, training,
     assert [row[:-4] for row in found] == [row[:-4] for row in expected]
     assert np.allclose([row[-4:] for row in found], [row[-4:] for row in expected], rtol=0, atol=1e-5)
     assert score_toxicity(documents(spark, ODD_ROWS[:3]), sharded).where("score = 0").count() == 3
+
+
+def test_every_labelled_text_is_counted(spark):
+    rows = spark.range(60_000).selectExpr("id AS doc_id", "string(id + 10000) AS text", "int(id % 2) AS label")
+    fitted = fit_toxicity(rows.drop("label"), rows.drop("text"))
+    expected = np.unique(word_grams([b"%d" % number for number in range(10_000, 70_000)], 6))
+    assert np.array_equal(fitted.classes.layers[-1].direct.keys, expected)
+
+
+def test_copies_count_once_and_a_toxic_label_wins(spark, training, model):
+    copies = documents(spark, [(n, insulting(n % 20 * 5, 120)) for n in range(1000, 1060)])
+    again = fit_toxicity(training[0].union(copies), training[1].union(copies.selectExpr("doc_id", "0")))
+    texts = [insulting(5000, 60).encode(), prose(5000, 60).encode()]
+    assert again(texts)["score"].tolist() == model(texts)["score"].tolist()
