@@ -10,7 +10,7 @@ from linkloom.edition import ENTITY_CLASSES, labels_of
 from linkloom.learning.disambiguation import disambiguate
 from linkloom.learning.scores import token_scores
 from linkloom.learning.tagger import Tagger, cross_validate, self_train, tag_entities
-from linkloom.learning.token_features import featurised_tokens
+from linkloom.learning.token_features import FEATURE_COLUMNS, FEATURES_PER_SHAPE, N_FEATURES, featurised_tokens
 from linkloom.operators.sentences import label_gold_documents, label_sentences
 from linkloom.queries import learning
 from linkloom.queries.annotation_sql import EXTRACT_LINKS
@@ -133,6 +133,15 @@ def test_fold_never_sees_its_own_labels(spark):
     assert set(first_fold.collect()) == {("gold", "PLACE"), ("gold_silver", "ORGANISATION")}
 
 
+def test_cross_validation_with_many_features_never_shuffles_its_tokens(spark, monkeypatch):
+    gold = tokens_of(spark, ["{ Ka_PLACE } ."] * 3)
+    features = (F.col("id").cast("int").alias(name) for name in FEATURE_COLUMNS)
+    silver = spark.range(N_FEATURES - 3 * FEATURES_PER_SHAPE, N_FEATURES).select(F.lit("O").alias("label"), *features)
+    monkeypatch.setattr("linkloom.learning.tagger.lookup", lambda *_: pytest.fail("the tokens were shuffled"))
+    tagged = cross_validate(gold, silver, LABELS).select("label", "predicted")
+    assert bag(tagged) == bag([("PLACE", "PLACE"), ("O", "O")] * 6)
+
+
 def test_tagger_without_training_data_finds_nothing(spark):
     tagged = Tagger.train(tokens_of(spark, []), LABELS).tag(tokens_of(spark, ["Ka ."]))
     assert [row.predicted for row in tagged.collect()] == ["O", "O"]
