@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.learning.holdout import is_held_out
-from linkloom.operators.joins import lookup
+from linkloom.operators.joins import lookup, probably_among
 from linkloom.storage.scratch import materialize
 
 
@@ -45,13 +45,13 @@ def disambiguate(links: DataFrame, entities: DataFrame, voting: Voting = Voting(
     held_out = is_held_out(F.col("iri"))
     training = links.where(~held_out)
     usage = materialize(training.groupBy("form", "entity", "is_example").agg(F.count_distinct("iri").alias("n")))
-    forms = _form_summaries(usage, voting.reliable_share)
+    forms = materialize(_form_summaries(usage, voting.reliable_share))
     tests = materialize(lookup(links.where(held_out), forms, "form", "left"))
     questions = tests.where(F.col("n_candidates") > 1)
 
-    cues = _cues(tests.withColumn("entity", F.col("reliable")), voting.reach).where(F.col("n_candidates") > 1)
-    cue_votes = _cue_votes(training, usage, forms, voting)
-    votes = lookup(cues.select("iri", "form", "cue").distinct(), cue_votes, ["form", "cue"])
+    cued = _with_cues(tests.withColumn("entity", F.col("reliable")), voting.reach).where(F.col("n_candidates") > 1)
+    asked = materialize(cued.select("iri", "form", F.explode("cues").alias("cue")).distinct())
+    votes = lookup(asked, _cue_votes(training, usage, forms, asked, voting), ["form", "cue"])
     default = questions.select("iri", "form", "favourite.entity", "favourite.n", F.lit(0.0).alias("vote"))
     predictions = (
         votes.drop("cue")
@@ -75,33 +75,45 @@ def _form_summaries(usage: DataFrame, reliable_share: float) -> DataFrame:
     )
 
 
-def _cues(links: DataFrame, reach: int) -> DataFrame:
-    """One row per link and ``cue``, the hash of its article's IRI or of an entity linked nearby."""
+def _with_cues(links: DataFrame, reach: int) -> DataFrame:
+    """Add each link's ``cues``, the hashes of its article's IRI and of the entities linked nearby."""
     nearby = Window.partitionBy("article_id").orderBy("link_no").rowsBetween(-reach, reach)
     entity_hash = F.when(F.col("entity").isNotNull(), F.xxhash64("entity"))
     hashed = links.withColumns({"entity_hash": entity_hash, "page_hash": F.xxhash64("iri")})
     cues = F.array_union(F.collect_list("entity_hash").over(nearby), F.array("page_hash"))
-    return hashed.withColumn("cue", cues).withColumn("cue", F.explode("cue"))
-
-
-def _cue_votes(training: DataFrame, usage: DataFrame, forms: DataFrame, voting: Voting) -> DataFrame:
-    """``(form, cue, entity, n, vote)``: the candidate that the cue favours, its uses, and the vote's weight."""
-    cue = F.col("cue")
-    cued = _cues(training, voting.reach).where((cue != F.col("entity_hash")) | (cue == F.col("page_hash")))
-    together = materialize(cued.groupBy("entity_hash", "cue").agg(F.count("*").alias("n_together")))
-    total = together.select(F.sum("n_together")).scalar()
-    pairs = together
-    for side, count in (("entity_hash", "n_entity"), ("cue", "n_cue")):
-        pairs = lookup(pairs, together.groupBy(side).agg(F.sum("n_together").alias(count)), side)
-    lift = F.col("n_together") / F.col("n_entity") * total / F.col("n_cue")
-    evidence = pairs.select("entity_hash", "cue", lift.alias("lift")).where(F.col("lift") >= voting.min_lift)
+    return hashed.withColumn("cues", cues)
+
+
+def _cue_votes(training: DataFrame, usage: DataFrame, forms: DataFrame, asked: DataFrame, voting: Voting) -> DataFrame:
+    """``(form, cue, entity, n, vote)``: the candidate that the cue favours, its uses, and the vote's weight.
+
+    The totals come from all training links. Pairs of entity and cue far outnumber those, and are formed only
+    where they can decide the vote of an ``asked`` form and cue.
+    """
+    others = F.filter("cues", lambda cue: (cue != F.col("entity_hash")) | (cue == F.col("page_hash")))
+    contexts = materialize(_with_cues(training, voting.reach).select("entity_hash", others.alias("cues")))
+    cue = F.explode("cues").alias("cue")
+    by_cue = materialize(contexts.select(cue).groupBy("cue").agg(F.count("*").alias("n_cue")))
+    by_entity = contexts.groupBy("entity_hash").agg(F.sum(F.size("cues")).alias("n_entity"))
+    total = by_cue.select(F.sum("n_cue")).scalar()
 
     candidates = lookup(usage.where("is_example"), forms.where(F.col("n_candidates") > 1), "form", "left_semi")
     candidates = lookup(candidates, usage.groupBy("entity").agg(F.sum("n").alias("n_all")), "entity")
     usual_names = candidates.where(F.col("n") >= voting.min_name_share * F.col("n_all"))
+    usual_names = lookup(usual_names, asked.select("form").distinct(), "form", "left_semi")
+    usual_names = usual_names.withColumn("entity_hash", F.xxhash64("entity"))
+    usual_names = materialize(lookup(usual_names, by_entity, "entity_hash"))
+
+    pairs = probably_among(usual_names.select("entity_hash"))(contexts).select("entity_hash", cue)
+    pairs = probably_among(asked.select("cue"))(pairs)
+    together = pairs.groupBy("entity_hash", "cue").agg(F.count("*").alias("n_together"))
+    offers = lookup(lookup(together, by_cue, "cue"), usual_names, "entity_hash")
+    lift = F.col("n_together") / F.col("n_entity") * total / F.col("n_cue")
     best = F.max(F.struct((F.col("n") * F.col("lift")).alias("vote"), "entity", "n"))
     return (
-        lookup(evidence, usual_names.withColumn("entity_hash", F.xxhash64("entity")), "entity_hash")
+        probably_among(asked.select("form", "cue"))(offers)
+        .withColumn("lift", lift)
+        .where(F.col("lift") >= voting.min_lift)
         .groupBy("cue", "form")
         .agg(best.alias("best"))
         .select("form", "cue", "best.*")

@@ -19,6 +19,7 @@ from linkloom.queries.knowledge_sql import CLASS_PRECEDENCE, REDIRECTS, SELECTED
 from linkloom.queries.markup_sql import PLAIN_ARTICLES
 from linkloom.queries.snapshot import selected_plan
 from linkloom.sources.tables import read_table
+from linkloom.storage.scratch import materialize
 from tests.helpers import assert_matches_sql, bag, connect, frame
 
 LABELS = labels_of(ENTITY_CLASSES)
@@ -219,6 +220,20 @@ def test_disambiguation_follows_context_and_not_held_out_targets(spark):
     assert bag(predictions) == bag([(first, "Bo", "town", 2, "river"), (second, "Bo", "river", 2, "town")])
 
 
+def test_disambiguation_stores_no_table_with_more_rows_than_there_are_links(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("linkloom.learning.disambiguation.materialize", recorded)
+    rows = [(n // 10, f"article{n // 10}", n % 10, f"name{n % 197 // 2}", f"entity{n % 197}") for n in range(1000)]
+    links = frame(spark, "article_id long, iri string, link_no int, form string, entity string", rows)
+    assert disambiguate(links, links.selectExpr("entity AS iri")).count() > 0
+    assert max(table.count() for table in stored) <= len(rows)
+
+
 def test_token_scores(spark):
     pairs = [("A", "A"), ("A", "B"), ("A", "O"), ("O", "A"), ("O", "O")]
     predictions = frame(spark, "label string, predicted string", pairs)
