@@ -103,6 +103,20 @@ def test_neighbouring_names_of_one_class_stay_apart(spark):
     assert dict(tagged.select("token", "begins").collect()).items() >= {"Bo": False, "Rio": True}.items()
 
 
+def test_labels_and_boundaries_are_learnt_in_one_pass(spark, monkeypatch):
+    passes = []
+
+    def recorded(rows):
+        passes.append(rows.count())
+        return featurised_tokens(rows)
+
+    monkeypatch.setattr("linkloom.learning.tagger.featurised_tokens", recorded)
+    sentences = enumerate(["{ Vila_PLACE Bo_PLACE } ."] * 9)
+    labelled = label_sentences(frame(spark, "gold_id long, sentence string", sentences), ENTITY_CLASSES)
+    assert tag_entities(labelled, labelled.where("gold_id = 0"), LABELS).where("label = 'PLACE'").count() == 2
+    assert sorted(passes) == [1, 9]
+
+
 def test_every_corpus_variant_is_scored_on_all_gold_tokens(spark, tables, silver, gold, tmp_path):
     rows = learning.corpus_variant_scores(spark, tables, str(tmp_path)).collect()
     usual = most_frequent(silver)
