@@ -14,7 +14,7 @@ import corpus_pipeline
 from linkloom.llm import queries, queries_sql, recipe
 from linkloom.storage.scratch import materialize, shared_folder
 from tests.helpers import assert_matches_sql, bag
-from tests.llm.corpora import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpora import ODD_ROWS, documents, insulting, prose, with_clashing_columns
 from tests.llm.test_simhash import linked_groups, plain_fingerprint
 
 
@@ -161,6 +161,16 @@ def test_the_pipeline_applies_the_decisions_of_every_stage(spark, data_folder):
     assert len({(row.shard, row.slot) for row in shards}) == len(shards)
 
 
+def test_the_toxicity_stage_learns_from_a_few_toxic_labels_among_very_many(spark, tmp_path):
+    ids = [row.id for row in spark.sql("SELECT id FROM range(50400) ORDER BY xxhash64(id) DESC").collect()]
+    texts = [prose(n, 120) if n % 5 else insulting(n, 120) for n in range(400)] + ["ba de"] * 50_000
+    toxic = [int(n < 400 and n % 5 == 0) for n in range(len(ids))]
+    pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), tmp_path / "labels.parquet")
+    given = documents(spark, [(1, prose(5000, 120)), (2, insulting(5001, 120))])
+    assert [row.doc_id for row in corpus_pipeline.toxicity(spark, given, str(tmp_path)).collect()] == [1]
+
+
 def test_the_pipeline_writes_shards_and_leaves_no_working_tables(spark, data_folder, tmp_path):
     before = shared_folder(spark).children()
     corpus_pipeline.write(spark, str(data_folder / "sf0.001"), str(tmp_path / "shards"))
