@@ -162,8 +162,8 @@ def test_the_pipeline_applies_the_decisions_of_every_stage(spark, data_folder):
 
 
 def test_the_toxicity_stage_learns_from_a_few_toxic_labels_among_very_many(spark, tmp_path):
-    ids = [row.id for row in spark.sql("SELECT id FROM range(50400) ORDER BY xxhash64(id) DESC").collect()]
-    texts = [prose(n, 120) if n % 5 else insulting(n, 120) for n in range(400)] + ["ba de"] * 50_000
+    ids = [row.id for row in spark.sql("SELECT id FROM range(65400) ORDER BY xxhash64(id) DESC").collect()]
+    texts = [prose(n, 120) if n % 5 else insulting(n, 120) for n in range(400)] + ["ba de"] * 65_000
     toxic = [int(n < 400 and n % 5 == 0) for n in range(len(ids))]
     pq.write_table(pa.table({"doc_id": ids, "text": texts}), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"doc_id": ids, "toxic": toxic}), tmp_path / "labels.parquet")
