@@ -4,13 +4,14 @@ import random
 import re
 
 from linkloom.edition import ENTITY_CLASSES
-from linkloom.operators.matching import match_names, name_dictionary, type_repeats
+from linkloom.operators.matching import link_rates, match_names, name_dictionary, type_repeats
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.queries.corpus import corpus_with_repeats
 from linkloom.queries.corpus_sql import CORPUS_ALL_SENTENCES
 from linkloom.queries.names_sql import REPEAT_MENTIONS
 from linkloom.queries.snapshot import whole_plan
-from tests.helpers import EDITION, bag, connect, frame, knowledge_base, type_line
+from linkloom.storage.scratch import materialize
+from tests.helpers import EDITION, bag, connect, final_plan, frame, knowledge_base, type_line
 
 
 def scan(tokens, names):
@@ -67,3 +68,13 @@ def test_tagging_repeats_adds_sentences_to_the_same_articles(spark, data_folder)
     plain = connect(folder).sql(CORPUS_ALL_SENTENCES).fetchall()
     assert {row[0] for row in enriched} == {row[0] for row in plain}
     assert len(enriched) > len(plain)
+
+
+def test_link_rates_run_compiled_and_read_no_link_targets(spark, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    articles = frame(spark, "title string, body string", [("A", "[[Vila Bo]] e [[Ka|Vila Bo]]"), ("B", "Vila Bo Vila")])
+    plan = CorpusPlan(materialize(articles), knowledge_base(spark), EDITION, filter_pages=False)
+    rates = link_rates(plan.stored, frame(spark, "name string, cls string", [("Vila Bo", "Place")]))
+    assert bag(rates) == bag([("Vila Bo", 1, 2, 0.5)])
+    steps = final_plan(rates)
+    assert "lambdafunction" not in steps and "instance" not in steps
