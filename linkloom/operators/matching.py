gazetteer_match: search the texts in one read

Symptom: Dictionary matching stored all tokens, read them back twice, scanned the dictionary five times and built every short phrase twice.
Evidence: At ten times sf0.1: 3,129,131 rows read, 17 scans, 41 stages, 731 MB shuffled, 0.57 GB of disk, 101 CPU seconds. Two stages each made the same 2.4 million phrases.
Fix: All steps share one shuffle of the texts. Short phrases are cut in place, filtered by the size-capped bitmap and shuffled once for both of their joins.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1597 -> 1563 s, shuffle 5.50 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.84 GB, longest task 46 -> 52 s, peak JVM execution memory of a task 454 -> 454 MB; at 6 GB of input CPU 7415 -> 6668 s, shuffle 36.04 -> 19.96 GB, spill 0.14 -> 0.07 GB, read 20.71 -> 11.07 GB, longest task 71 -> 72 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 1533 -> 1526 s, shuffle 5.50 -> 3.87 GB, spill 0.00 -> 0.00 GB, read 3.42 -> 1.84 GB, longest task 46 -> 51 s, peak JVM execution memory of a task 454 -> 454 MB.

@@ -1,8 +1,8 @@
 """Finding dictionary names in tokenised documents, with a dictionary of any size.
 
-The search narrows down in joins: a token finds the lengths of the names that start with it, the
-phrases of those lengths find short names or the beginnings of long ones, and only where such a
-beginning fits are long phrases built. Names of any length match, and no task needs the dictionary whole.
+The search narrows down in steps: short phrases are cut where a token may start a name, a join
+finds those that are names or the beginnings of long ones, and only where such a beginning fits
+are long phrases built. Names of any length match, and no task needs the dictionary whole.
 """
 
 from collections.abc import Sequence
@@ -43,36 +43,66 @@ def match_names(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFr
 def all_occurrences(documents: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
     """``(key, token_no, n_tokens, name, cls)`` wherever a name stands, also inside or across another.
 
-    ``documents`` has a unique ``key`` and an array ``tokens``. If the dictionary has the ``key`` column
-    too, each document is searched only for its own names. Both are read several times: store them first.
+    ``documents`` has a unique ``key`` and an array of ``tokens``, which hold no spaces. If the dictionary has the
+    ``key`` column too, each document is searched only for its own names. The documents are read once and the
+    dictionary several times: store it first.
     """
-    on = [key, "name"] if key in dictionary.columns else ["name"]
-    length = F.size(F.split("name", " "))
-    long_names = dictionary.where(length > _SHORT_NAME_TOKENS)
-
-    def beginning(width: int) -> list[Column | str]:
-        return [*on[:-1], F.substring_index("name", " ", width).alias("name")]
+    scope = [key] if key in dictionary.columns else []
+    on, length = [*scope, "name"], F.size(F.split("name", " "))
+    documents = _partitioned(documents, key)
 
     def extend(phrases: DataFrame, names: DataFrame, width: int, next_length: Column) -> DataFrame:
-        index = names.groupBy(*beginning(width)).agg(F.collect_set(next_length).alias("lengths"))
+        index = names.groupBy(*scope, _beginning(width)).agg(F.collect_set(next_length).alias("lengths"))
         return _phrases(documents, lookup(phrases, index, on), key)
 
-    may_start_name = probably_among(dictionary.select(*beginning(1)))
-    words = may_start_name(numbered(documents, "tokens", "token_no", "name", key))
-    short = extend(words, dictionary, 1, F.least(length, F.lit(_SHORT_NAME_TOKENS)))
-    long = extend(short, long_names, _SHORT_NAME_TOKENS, length)
-    return lookup(short, dictionary, on).union(lookup(long, long_names, on))
+    words = numbered(documents, "tokens", "token_no", "name", key, "tokens")
+    if scope:
+        # Names per document grow with the corpus until they fill any bitmap, so a join confirms each first token.
+        may_start_name = probably_among(dictionary.select(key, _beginning(1)))
+        short = extend(may_start_name(words.drop("tokens")), dictionary, 1, F.least(length, F.lit(_SHORT_NAME_TOKENS)))
+    else:
+        short = _likely_short_phrases(words, dictionary, key)
+    long = extend(short, dictionary.where(length > _SHORT_NAME_TOKENS), _SHORT_NAME_TOKENS, length)
+    # With n_tokens on this side, both joins of the short phrases need the same columns and share one shuffle.
+    names = dictionary.withColumn("n_tokens", length)
+    return lookup(short, names, on).union(lookup(long, names, on))
+
+
+def _partitioned(documents: DataFrame, key: str) -> DataFrame:
+    """The documents filtered and shuffled as the join in ``_phrases`` needs them, so that all steps share one read.
+
+    The tokens travel as one string, which takes less than half the bytes of an array.
+    """
+    texts = documents.where(F.col(key).isNotNull()).select(key, F.array_join("tokens", " ", "").alias("text"))
+    return texts.repartition(key).select(key, F.split("text", " ").alias("tokens"))
+
+
+def _beginning(width: int) -> Column:
+    return F.substring_index("name", " ", width).alias("name")
+
+
+def _likely_short_phrases(words: DataFrame, dictionary: DataFrame, key: str) -> DataFrame:
+    """The phrases that are a short name or begin a long one, and a few others, found without a shuffle."""
+    beginnings = (F.struct(F.lit(width).alias("width"), _beginning(width)) for width in (1, _SHORT_NAME_TOKENS))
+    may_begin_name = probably_among(dictionary.select(F.inline(F.array(*beginnings))))
+    starts = may_begin_name(words.withColumn("width", F.lit(1)))
+    phrases = _cut_phrases(starts.withColumn("lengths", F.sequence(F.lit(1), F.lit(_SHORT_NAME_TOKENS))), key)
+    return may_begin_name(phrases.withColumn("width", F.lit(_SHORT_NAME_TOKENS))).drop("width")
 
 
 def _phrases(documents: DataFrame, starts: DataFrame, key: str) -> DataFrame:
-    """The phrase of each of the ``lengths`` at each ``token_no``, as far as the document goes."""
-    tokens, token_no, n_tokens = F.col("tokens"), F.col("token_no"), F.col("n_tokens")
+    """``_cut_phrases`` for starts that have to be brought to their documents first."""
     per_document = starts.groupBy(key).agg(F.collect_list(F.struct("token_no", "lengths")).alias("starts"))
-    joined = attach(documents.select(key, tokens), per_document, key)
+    return _cut_phrases(attach(documents, per_document, key).select(key, "tokens", F.inline("starts")), key)
+
+
+def _cut_phrases(starts: DataFrame, key: str) -> DataFrame:
+    """The phrase of each of the ``lengths`` at each ``token_no``, as far as the ``tokens`` go."""
+    tokens, token_no, n_tokens = F.col("tokens"), F.col("token_no"), F.col("n_tokens")
     # Unlike array lambdas, generators are compiled, and hand the tokens on without copying them.
-    spans = joined.select(key, tokens, F.inline("starts")).withColumn("n_tokens", F.explode("lengths"))
+    spans = starts.withColumn("n_tokens", F.explode("lengths"))
     phrase = F.when(token_no + n_tokens - 1 <= F.size(tokens), F.array_join(F.slice(tokens, token_no, n_tokens), " "))
-    return with_computed(spans, "name", phrase).select(key, token_no, n_tokens, "name").dropna(subset="name")
+    return with_computed(spans, "name", phrase).select(key, token_no, "name").where(F.col("name") != "")
 
 
 def _leftmost_longest(matches: DataFrame, key: str) -> DataFrame:
@@ -97,7 +127,7 @@ def _leftmost_longest(matches: DataFrame, key: str) -> DataFrame:
 
 
 def _running_tokens(articles: DataFrame) -> DataFrame:
-    return materialize(articles.select("article_id", tokens_of(running_text()).alias("tokens")))
+    return articles.select("article_id", tokens_of(running_text()).alias("tokens"))
 
 
 def names_in_articles(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -110,8 +140,8 @@ def names_in_articles(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
 
 def link_rates(articles: DataFrame, dictionary: DataFrame) -> DataFrame:
     """``(name, n_linked, n_articles, link_rate)``: the IRIs of stored articles that link a name, and that use it."""
-    dictionary = materialize(dictionary)
-    found = all_occurrences(_running_tokens(articles), dictionary, "article_id").select("article_id", "name").distinct()
+    dictionary, documents = materialize(dictionary), materialize(_running_tokens(articles))
+    found = all_occurrences(documents, dictionary, "article_id").select("article_id", "name").distinct()
     used = found.join(articles.select("article_id", "iri"), "article_id").select("name", "iri", F.lit(False))
     forms = _spelled(articles.select("iri", F.explode_outer(F.array_distinct("links.form")).alias("name")))
     linked = lookup(forms, dictionary, "name", "left_semi").select("name", "iri", F.lit(True).alias("linked"))

@@ -3,8 +3,17 @@
 import random
 import re
 
+import pytest
+
 from linkloom.edition import ENTITY_CLASSES
-from linkloom.operators.matching import link_rates, match_names, name_dictionary, type_repeats
+from linkloom.operators.matching import (
+    all_occurrences,
+    link_rates,
+    match_names,
+    name_dictionary,
+    names_in_articles,
+    type_repeats,
+)
 from linkloom.plans.corpus import CorpusPlan
 from linkloom.queries.corpus import corpus_with_repeats
 from linkloom.queries.corpus_sql import CORPUS_ALL_SENTENCES
@@ -12,6 +21,18 @@ from linkloom.queries.names_sql import REPEAT_MENTIONS
 from linkloom.queries.snapshot import whole_plan
 from linkloom.storage.scratch import materialize
 from tests.helpers import EDITION, bag, connect, final_plan, frame, knowledge_base, type_line
+from tests.odd_rows import iri
+
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
+
+
+def stored_articles(spark, rows):
+    articles = materialize(frame(spark, "title string, body string", rows))
+    return CorpusPlan(articles, knowledge_base(spark), EDITION, filter_pages=False).stored
+
+
+def n_scans(steps, column):
+    return len(re.findall(rf"ReadSchema: .*\b{column}:", steps))
 
 
 def scan(tokens, names):
@@ -33,6 +54,33 @@ def test_overlapping_names_of_all_lengths(spark):
     assert bag(matches) == bag((number, *match) for number, tokens in documents for match in scan(tokens, names))
 
 
+@pytest.mark.parametrize("bitmap_words", [2**21, 1], ids=["sparse bitmap", "full bitmap"])
+@pytest.mark.parametrize("own_names", [False, True], ids=["shared names", "own names"])
+def test_occurrences_in_odd_documents_with_odd_names(spark, monkeypatch, own_names, bitmap_words):
+    monkeypatch.setattr("linkloom.operators.joins._BITMAP_WORDS", bitmap_words)
+    rows = [(1, [*"abcde"]), (2, [*"xabcd"]), (3, []), (4, None), (5, [None, "e"]), (None, [*"abcde"])]
+    names = [("a b c d e", "Place"), ("b c d", None), ("e", "Person"), ("e", "Person"), ("", "Place"), (None, "Place")]
+    dictionary = frame(spark, "name string, cls string", names + [(f"n{number}", "Place") for number in range(500)])
+    if own_names:
+        dictionary = dictionary.crossJoin(frame(spark, "id int", rows))
+    found = all_occurrences(frame(spark, "id int, tokens array<string>", rows), dictionary, "id")
+    assert bag(found.select("id", "token_no", "n_tokens", "name", "cls")) == bag(
+        [(1, 1, 5, "a b c d e", "Place"), (1, 2, 3, "b c d", None), (2, 3, 3, "b c d", None)]
+        + [(1, 5, 1, "e", "Person"), (5, 2, 1, "e", "Person")] * 2
+    )
+
+
+def test_matching_reads_the_texts_once_and_cuts_short_and_long_phrases_once_each(spark, configure):
+    configure(AS_IF_LARGE)
+    articles = stored_articles(spark, [("A", "Ka de Vila Bo do Sul e [[Ka]]")] * 2 + [("B", None), ("C", "")])
+    dictionary = frame(spark, "name string, cls string", [("Ka", "Person"), ("Ka de Vila Bo do Sul", "Place")])
+    matches = names_in_articles(articles, dictionary)
+    assert bag(matches) == bag([(iri("A"), 1, "Ka de Vila Bo do Sul", "Place"), (iri("A"), 8, "Ka", "Person")] * 2)
+    steps = final_plan(matches)
+    assert (n_scans(steps, "gaps"), n_scans(steps, "tokens"), n_scans(steps, "name")) == (1, 0, 3)
+    assert steps.count("array_join(slice(tokens") == 2
+
+
 def test_names_with_equal_tokens_share_their_strongest_class(spark):
     entries = frame(spark, "name string, cls string", [("Bo (sul)", "Place"), ("Bo( sul )", "Person"), (" ", "Place")])
     assert bag(name_dictionary(entries, ENTITY_CLASSES)) == bag([("Bo ( sul )", "Person")])
