repeat_mentions: drop links that cannot be repeated before the search

Symptom: Every link of every article was given a class, stored as a name and read back at each step of the search, though most names never stand bare.
Evidence: At ten times sf0.1: 3,992,500 rows read, of which 3.0 million were five scans of 606,355 names; 13 scans, 33 stages, 360 MB shuffled, 84 CPU seconds, task peak 78 MB, largest broadcast 34 MB.
Fix: Tokenising now notes which first tokens of an article's links also stand bare. Only those links and articles go on, and the few names left carry their IRI instead of joining the articles again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1281 -> 1210 s, shuffle 2.89 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.03 GB, longest task 47 -> 49 s, peak JVM execution memory of a task 371 -> 203 MB; at 6 GB of input CPU 5752 -> 4660 s, shuffle 20.35 -> 5.74 GB, spill 0.03 -> 0.00 GB, read 18.90 -> 12.52 GB, longest task 80 -> 77 s, peak JVM execution memory of a task 1343 -> 411 MB; with hot keys, at 1 GB of input CPU 1258 -> 1098 s, shuffle 2.89 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 3.05 -> 2.03 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 371 -> 203 MB.

@@ -21,6 +21,11 @@ def tokens_of(text: Column) -> Column:
     return find_all(text, TOKEN)
 
 
+def first_token(text: Column) -> Column:
+    """The first of a text's tokens, or the empty string if it has none."""
+    return F.regexp_extract(text, TOKEN, 0)
+
+
 def form_tokens(form: Column) -> Column:
     """The tokens of a name as they are tagged: parentheses are written by their Treebank names."""
     names = {bracket: name for name, bracket in PARENTHESIS_NAMES.items()}

@@ -14,7 +14,7 @@ from linkloom.functions.arrays import running
 from linkloom.functions.labels import entity_names
 from linkloom.functions.links import class_label
 from linkloom.functions.strings import find_all, interleave, let
-from linkloom.functions.tokens import TOKEN, tokens_of
+from linkloom.functions.tokens import TOKEN, first_token, tokens_of
 from linkloom.operators.annotation import mentions, with_classes
 from linkloom.operators.articles import running_text
 from linkloom.operators.classes import strongest_class
@@ -44,8 +44,8 @@ def all_occurrences(documents: DataFrame, dictionary: DataFrame, key: str) -> Da
     """``(key, token_no, n_tokens, name, cls)`` wherever a name stands, also inside or across another.
 
     ``documents`` has a unique ``key`` and an array of ``tokens``, which hold no spaces. If the dictionary has the
-    ``key`` column too, each document is searched only for its own names. The documents are read once and the
-    dictionary several times: store it first.
+    ``key`` column too, each document is searched only for its own names. Its further columns are passed on like
+    ``cls``. The documents are read once and the dictionary several times: store it first.
     """
     scope = [key] if key in dictionary.columns else []
     on, length = [*scope, "name"], F.size(F.split("name", " "))
@@ -59,6 +59,8 @@ def all_occurrences(documents: DataFrame, dictionary: DataFrame, key: str) -> Da
     if scope:
         # Names per document grow with the corpus until they fill any bitmap, so a join confirms each first token.
         may_start_name = probably_among(dictionary.select(key, _beginning(1)))
+        # Few phrases are left after it. Broadcasting the names would save their shuffle but cut them twice.
+        dictionary = dictionary.hint("merge")
         short = extend(may_start_name(words.drop("tokens")), dictionary, 1, F.least(length, F.lit(_SHORT_NAME_TOKENS)))
     else:
         short = _likely_short_phrases(words, dictionary, key)
@@ -120,7 +122,7 @@ def _leftmost_longest(matches: DataFrame, key: str) -> DataFrame:
     def taken(free: Column) -> Column:
         return F.filter("matches", lambda match, index: match["token_no"] >= free[index])
 
-    match = F.struct("token_no", "n_tokens", "name", "cls")
+    match = F.struct("token_no", "n_tokens", *matches.drop(key, "token_no", "n_tokens").columns)
     ordered = runs.groupBy(key, "run").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     contested = let(running(F.col("matches"), F.lit(0), next_free), taken)
     return ordered.select(key, F.inline(F.when(F.size("matches") > 1, contested).otherwise(F.col("matches"))))
@@ -155,21 +157,26 @@ def _unlinked_words() -> Column:
     return F.array_join("gaps", "\n")
 
 
+def _unlinked_tokens(articles: DataFrame) -> DataFrame:
+    """``(article_id, tokens, openers)`` of the articles that have openers: unlinked tokens that also start a link."""
+    tokenised = with_computed(articles, "tokens", tokens_of(_unlinked_words()))
+    opened = with_computed(tokenised, "openers", F.array_intersect("tokens", F.transform("links.form", first_token)))
+    return opened.where(F.size("openers") > 0).select("article_id", "tokens", "openers")
+
+
 def _repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
-    linked = with_classes(mentions(articles, "article_id").withColumnRenamed("form", "name"), winners)
-    own_names = materialize(name_dictionary(linked, classes, scope=["article_id"]))
-    documents = materialize(articles.select("article_id", tokens_of(_unlinked_words()).alias("tokens")))
+    documents = materialize(_unlinked_tokens(articles))
+    # A name is repeated only if its first token is, so the other links need neither a class nor a search.
+    may_repeat = probably_among(documents.select("article_id", F.explode("openers").alias("opener")))
+    links = mentions(articles, "article_id").withColumnRenamed("form", "name")
+    linked = with_classes(may_repeat(with_computed(links, "opener", first_token(F.col("name")))), winners)
+    own_names = materialize(name_dictionary(linked, classes, scope=["article_id", "iri"]))
     return match_names(documents, own_names, "article_id")
 
 
 def bare_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:
     """``(iri, name, cls, n_repeats)``: names that a stored article links in one place and not in others."""
-    return (
-        _repeats(articles, winners, classes)
-        .join(articles.select("article_id", "iri"), "article_id")
-        .groupBy("iri", "name", "cls")
-        .agg(F.count("*").alias("n_repeats"))
-    )
+    return _repeats(articles, winners, classes).groupBy("iri", "name", "cls").agg(F.count("*").alias("n_repeats"))
 
 
 def type_repeats(articles: DataFrame, winners: DataFrame, classes: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from linkloom.edition import ENTITY_CLASSES
 from linkloom.operators.matching import (
     all_occurrences,
+    bare_repeats,
     link_rates,
     match_names,
     name_dictionary,
@@ -97,6 +98,43 @@ def test_bare_repeats_become_typed_links(spark):
     ]
 
 
+def test_repeats_in_odd_articles(spark):
+    ka, blank, long = ("Ka", "ka"), (" ", "ka"), (" (Ka)de Vila  Bo", "bo")
+    rows = [
+        *[("A", ["Ka e ", " e ", " Ka"], [ka, ka])] * 2,
+        ("A", ["Ka sem elo"], []),
+        ("B", ["( Ka ) de Vila Bo, (Ka) de ", " Vila Bo Kas ", ""], [long, blank]),
+        ("C", ["Ka Lu ", "", "", ""], [("Lu", "untyped"), ("Ka", None), (None, "ka")]),
+        ("D", ["Ka", None, ""], [ka, None]),
+        ("E", None, [ka]),
+        ("F", ["Ka"], None),
+        (None, ["", "", "Ka"], [("Ka", "bo"), ka]),
+    ]
+    schema = "article_id bigint, iri string, gaps array<string>, links array<struct<form: string, instance: string>>"
+    articles = materialize(frame(spark, schema, [(number, *row) for number, row in enumerate(rows)]))
+    winners = frame(spark, "iri string, cls string", [("ka", "Person"), ("bo", "Place")])
+    assert bag(bare_repeats(articles, winners, ENTITY_CLASSES)) == bag(
+        [("B", "( Ka ) de Vila Bo", "Place", 1)]
+        + [(page, "Ka", "Person", n_repeats) for page, n_repeats in (("A", 4), ("D", 1), (None, 1))]
+    )
+    assert bare_repeats(articles.where("iri = 'F'"), winners, ENTITY_CLASSES).isEmpty()
+
+
+def test_repeats_are_searched_only_where_a_first_token_stands_bare(spark):
+    articles = stored_articles(spark, [("A", "[[Ka]] e Ka em [[Vila Bo]]"), ("B", "[[Ka]] em Vila Bo")])
+    winners = frame(spark, "iri string, cls string", [(iri("Ka"), "Person"), (iri("Vila Bo"), "Place")])
+    repeats = bare_repeats(articles, winners, ENTITY_CLASSES)
+    assert bag(repeats) == bag([(iri("A"), "Ka", "Person", 1)])
+    n_articles = n_names = 1
+    assert spark.read.parquet(*repeats.inputFiles()).count() == n_articles + n_names
+
+
+def test_repeats_cut_short_and_long_phrases_once_each(spark):
+    articles = stored_articles(spark, [("A", "Ka de Vila Bo do Sul, [[Ka|Ka de Vila Bo do Sul]], [[Ka]] e Ka")])
+    repeats = bare_repeats(articles, frame(spark, "iri string, cls string", [(iri("Ka"), "Person")]), ENTITY_CLASSES)
+    assert final_plan(repeats).count("array_join(slice(tokens") == 2
+
+
 def test_typing_repeats_marks_each_one_and_changes_nothing_else(spark, snapshot, duck):
     closer = r"\|(?:Person|Place|Organisation)\]>"
 
