@@ -32,6 +32,11 @@ def stored_articles(spark, rows):
     return CorpusPlan(articles, knowledge_base(spark), EDITION, filter_pages=False).stored
 
 
+def cut_articles(spark, rows):
+    schema = "article_id bigint, iri string, gaps array<string>, links array<struct<form: string, instance: string>>"
+    return materialize(frame(spark, schema, [(number, *row) for number, row in enumerate(rows)]))
+
+
 def n_scans(steps, column):
     return len(re.findall(rf"ReadSchema: .*\b{column}:", steps))
 
@@ -110,8 +115,7 @@ def test_repeats_in_odd_articles(spark):
         ("F", ["Ka"], None),
         (None, ["", "", "Ka"], [("Ka", "bo"), ka]),
     ]
-    schema = "article_id bigint, iri string, gaps array<string>, links array<struct<form: string, instance: string>>"
-    articles = materialize(frame(spark, schema, [(number, *row) for number, row in enumerate(rows)]))
+    articles = cut_articles(spark, rows)
     winners = frame(spark, "iri string, cls string", [("ka", "Person"), ("bo", "Place")])
     assert bag(bare_repeats(articles, winners, ENTITY_CLASSES)) == bag(
         [("B", "( Ka ) de Vila Bo", "Place", 1)]
@@ -164,3 +168,31 @@ def test_link_rates_run_compiled_and_read_no_link_targets(spark, configure):
     assert bag(rates) == bag([("Vila Bo", 1, 2, 0.5)])
     steps = final_plan(rates)
     assert "lambdafunction" not in steps and "instance" not in steps
+
+
+def test_link_rates_share_the_phrases_and_the_dictionary_between_their_joins(spark, configure):
+    configure(AS_IF_LARGE)
+    articles = stored_articles(spark, [("A", "Ka de Vila Bo do Sul e [[Ka]]")])
+    dictionary = frame(spark, "name string, cls string", [("Ka", "Person"), ("Ka de Vila Bo do Sul", "Place")])
+    steps = final_plan(link_rates(articles, dictionary))
+    assert (n_scans(steps, "tokens"), n_scans(steps, "name"), n_scans(steps, "iri")) == (1, 3, 1)
+    assert steps.count("array_join(slice(tokens") == 2
+
+
+def test_link_rates_of_odd_articles(spark):
+    ka = ("Ka", "ka")
+    rows = [
+        *[("A", ["Ka e ", " e ", ""], [ka, (" Ka ", None)])] * 2,
+        ("A", ["Ka em Vila Bo"], []),
+        ("B", ["os ", "s"], [ka]),
+        ("C", ["Ka Ka ", "", ""], [(None, "ka"), (" ", "ka")]),
+        ("D", None, [("Vila  Bo", "bo")]),
+        ("E", None, None),
+        (None, ["", " Bo"], [ka]),
+        (None, ["Ka"], []),
+    ]
+    names = [("Ka", "Person"), ("Ka", "Place"), ("Vila Bo", None), ("Bo", "Place"), ("Lu", "Place"), (None, "Place")]
+    dictionary = frame(spark, "name string, cls string", names)
+    rates = link_rates(cut_articles(spark, rows), dictionary)
+    assert bag(rates) == bag([("Ka", 3, 4, 0.75), ("Vila Bo", 1, 2, 0.5), ("Bo", 0, 2, 0.0)])
+    assert link_rates(cut_articles(spark, []), dictionary).isEmpty()
